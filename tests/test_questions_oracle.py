@@ -1,0 +1,32 @@
+"""The questions agree with their DuckDB reference queries on the stored tables."""
+
+import pytest
+
+from sirenlake.plans import questions as q
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+
+CASES = [
+    (q.call_types_in_year, q.CALL_TYPES_IN_YEAR_SQL),
+    (q.call_types_in_year_text, q.CALL_TYPES_IN_YEAR_TEXT_SQL),
+    (q.busiest_month_all, q.BUSIEST_MONTH_ALL_SQL),
+    (q.busiest_month_fire, q.BUSIEST_MONTH_FIRE_SQL),
+    (q.busiest_month_fire_text, q.BUSIEST_MONTH_FIRE_TEXT_SQL),
+    (q.top_neighborhood_all, q.TOP_NEIGHBORHOOD_ALL_SQL),
+    (q.top_neighborhood_fire_aliases, q.TOP_NEIGHBORHOOD_FIRE_ALIASES_SQL),
+    (q.top_neighborhood_fire, q.TOP_NEIGHBORHOOD_FIRE_SQL),
+    (q.top_neighborhood_tiebreak, q.TOP_NEIGHBORHOOD_ALL_SQL),
+    (q.slowest_response_2018, q.SLOWEST_RESPONSE_SQL),
+    (q.busiest_week_all, q.BUSIEST_WEEK_ALL_SQL),
+    (q.busiest_week_fire, q.BUSIEST_WEEK_FIRE_SQL),
+    (q.distinct_cities, q.DISTINCT_CITIES_SQL),
+    (q.call_type_frequency_all, q.CALL_TYPE_FREQUENCY_SQL),
+    (q.alarms_delay_corr, q.ALARMS_DELAY_CORR_SQL),
+    (q.numeric_corr_matrix, q.NUMERIC_CORR_MATRIX_SQL),
+    (q.numeric_corr_matrix_drop_nulls, q.NUMERIC_CORR_MATRIX_DROP_NULLS_SQL),
+    (q.flagship_fire_neighborhoods, q.FLAGSHIP_FIRE_NEIGHBORHOODS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_duckdb(spark, sf001, fn, sql):
+    assert_same_rows(spark_rows(fn(spark, sf001)), duck_rows(sql, sf001))
