@@ -8,6 +8,7 @@ machine-local temporary folder would lose data when an executor goes away.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,8 +28,10 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: writing jobs need a folder every executor
-    can reach, and guessing a local one would not survive a lost executor.
+    In local mode, where every executor shares one machine, an unset folder
+    is replaced by a fresh temporary one.  On a cluster an unset folder
+    raises: writing jobs need a folder every executor can reach, and a
+    machine-local guess would not survive a lost executor.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -36,8 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
     if not conf_dir:
         set_dir = spark.sparkContext.getCheckpointDir()
         if set_dir:
-            # getCheckpointDir() adds a per-context folder below the one set.
+            # getCheckpointDir() adds a per-context folder below the one set,
+            # and the one set here for local mode ends in rdd-checkpoints.
             conf_dir = set_dir.rsplit("/", 1)[0]
+            if conf_dir.endswith("/rdd-checkpoints"):
+                conf_dir = conf_dir[: -len("/rdd-checkpoints")]
+    if not conf_dir and spark.sparkContext.master.startswith("local"):
+        # Local mode runs every executor in one process, so a local folder is
+        # shared by all of them.  Keep it for the rest of the session.
+        conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(f"{conf_dir}/rdd-checkpoints")
     if not conf_dir:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; writing jobs need a shared folder "

@@ -64,6 +64,10 @@ def read_calls_csv_inferred(
     )
 
 
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def field_count(line: str = "line", sep: str = ","):
     """Number of fields in a CSV record: separators outside quoted fields, plus one."""
     unquoted = F.regexp_replace(F.col(line), _QUOTED_FIELD, "")
@@ -90,7 +94,7 @@ def split_call_records(
         file_col, line_no_col, line_col, field_count(line_col).alias("n_fields")
     )
     good = records.where(F.col("n_fields") == width).select(
-        F.from_csv(F.col(line_col), schema.simpleString()[len("struct<"):-1], CSV_OPTIONS).alias("r")
+        F.from_csv(F.col(line_col), _ddl(schema), CSV_OPTIONS).alias("r")
     )
     rows = good.select(*[F.col("r")[c].alias(c) for c in schema.fieldNames()])
     quarantine = records.where(F.col("n_fields") != width).select(

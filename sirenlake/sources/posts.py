@@ -37,15 +37,38 @@ def _string_list(v: Column, key: str) -> Column:
     return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(sub, "$", "array<string>"))
 
 
+def _string_entries(v: Column, key: str) -> Column:
+    """The string entries of a list, whatever else the list holds."""
+    sub = F.try_variant_get(v, f"$.{key}", "variant")
+    items = F.try_variant_get(sub, "$", "array<variant>")
+    strings = F.filter(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.transform(strings, lambda x: F.try_variant_get(x, "$", "string"))
+
+
 def parse_post(line: Column) -> Column:
-    """Struct of the post fields plus ``_is_object`` for one JSON line."""
+    """Struct of the post fields for one JSON line.
+
+    ``_is_object`` tells whether the line is one complete JSON object, and
+    ``_campaign_entries`` holds the string entries of the Campaigns list even
+    when the list also holds values of other types.
+    """
     v = F.try_parse_json(line)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fields = [_field(v, k, kind, tgt).alias(k) for k, (kind, tgt) in _KINDS.items()]
     fields.append(_string_list(v, "Campaigns").alias("Campaigns"))
+    fields.append(_string_entries(v, "Campaigns").alias("_campaign_entries"))
     return F.struct(*fields, is_object.alias("_is_object"))
 
 
+def parse_post_lines(
+    lines: DataFrame, file_col: str = "source_file", line_no_col: str = "line_no", line_col: str = "line"
+) -> DataFrame:
+    """Non-empty lines with their parsed struct ``p``."""
+    return lines.where(~is_blank(line_col)).select(
+        file_col, line_no_col, line_col, parse_post(F.col(line_col)).alias("p")
+    )
+
+
 def _posts(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         *[
@@ -59,9 +82,7 @@ def split_post_lines(
     lines: DataFrame, file_col: str = "source_file", line_no_col: str = "line_no", line_col: str = "line"
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(posts, quarantine)``: objects become rows, other non-empty lines are set aside."""
-    parsed = lines.where(~is_blank(line_col)).select(
-        file_col, line_no_col, line_col, parse_post(F.col(line_col)).alias("p")
-    )
+    parsed = parse_post_lines(lines, file_col, line_no_col, line_col)
     posts = _posts(parsed.where(F.col("p._is_object")))
     quarantine = parsed.where(~F.col("p._is_object")).select(
         F.col(file_col).alias("source_file"), F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line")
