@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 CALL_DATE_FORMAT = "MM/dd/yyyy"
 
 # A 12-hour timestamp such as ``01/01/2014 08:22:28 AM``.
-_TIMESTAMP_12H = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+TIMESTAMP_12H_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+_TIMESTAMP_12H = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
 # Month/day with one or two digits, four-digit year, as blog posts are dated.
 _LOOSE_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
@@ -34,28 +35,15 @@ def parse_date(c, fmt: str = CALL_DATE_FORMAT) -> Column:
 def parse_12h_timestamp(c) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` to ``timestamp_ntz``.
 
-    12 AM is midnight and 12 PM is noon.  The wall-clock value is kept exactly:
-    it is built from its fields, so no time zone or daylight-saving gap can
-    shift it.  Any other form or an impossible value gives NULL.
+    12 AM is midnight and 12 PM is noon.  The text is first checked for the
+    exact shape (hour 01-12, minute and second 00-59) and a real calendar
+    date, and only then parsed, so the parse never raises under ANSI mode and
+    any other form gives NULL.  ``timestamp_ntz`` keeps the wall-clock value:
+    no time zone or daylight-saving gap can shift it.
     """
     c = _col(c)
-
-    def part(i):
-        return F.regexp_extract(c, _TIMESTAMP_12H, i)
-
-    matched = c.rlike(_TIMESTAMP_12H)
-    hour12 = part(4).cast("int")
-    hour24 = F.when(part(7) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    valid = matched & hour12.between(1, 12)
-    built = F.try_make_timestamp_ntz(
-        part(3).cast("int"),
-        part(1).cast("int"),
-        part(2).cast("int"),
-        hour24,
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-    )
-    return F.when(valid, built)
+    shaped = c.rlike(_TIMESTAMP_12H) & parse_date(F.substring(c, 1, 10)).isNotNull()
+    return F.when(shaped, F.to_timestamp_ntz(c, F.lit(TIMESTAMP_12H_FORMAT)))
 
 
 def parse_loose_mdy_date(c) -> Column:

@@ -20,11 +20,21 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One-pass correlation matrices carry a few buffers per column pair;
+    # above 100 fields Spark would give up whole-stage code generation.
+    "spark.sql.codegen.maxFields": "1000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def apply_recommended_conf(builder):
+    """Add ``RECOMMENDED_CONF`` to a ``SparkSession.Builder`` and return it."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

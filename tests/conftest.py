@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from sirenlake.session import apply_recommended_conf
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -31,7 +33,7 @@ def scratch() -> str:
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = (
-        SparkSession.builder.master("local[8]")
+        apply_recommended_conf(SparkSession.builder).master("local[8]")
         .appName("sirenlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
