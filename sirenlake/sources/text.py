@@ -24,7 +24,7 @@ def lines_of_files(files: DataFrame, name_col: str = "file_name") -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str, name_col: str = "file_name") -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the text files under ``path``."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return lines_of_files(files.select("value", "_metadata"), name_col)
 
 

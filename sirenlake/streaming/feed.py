@@ -20,10 +20,10 @@ from sirenlake.streaming.common import BATCH_COL, run_until_drained
 
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New feed files as a stream of whole files (``value`` plus ``_metadata``)."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select("value", "_metadata")
+    return reader.text(folder, wholetext=True).select("value", "_metadata")
 
 
 def ingest_feed_stream(
