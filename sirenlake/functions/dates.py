@@ -83,6 +83,20 @@ def in_year(date_col: Column, year: int) -> Column:
     return (date_col >= F.lit(start)) & (date_col < F.lit(end))
 
 
+def call_in_year(df: DataFrame, year: int, column: str = "CallDate") -> Column:
+    """The call date of ``df`` falls in calendar ``year``.
+
+    On raw text the condition starts with an exact, cheap test: a strict
+    ``MM/dd/yyyy`` date of year Y ends in ``/Y``.  Rows of other years fail
+    it before any date is parsed, and Spark hands it to the scan as a pushed
+    string filter.  On a stored date it is a plain date range.
+    """
+    d = call_date(df, column)
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return F.col(column).endswith(f"/{year:04d}") & in_year(d, year)
+    return in_year(d, year)
+
+
 def with_calendar(
     df: DataFrame,
     column: str = "CallDate",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.dates import call_date, in_year, parse_12h_timestamp, parse_date
+from sirenlake.functions.dates import call_date, call_in_year, parse_12h_timestamp, parse_date
 from sirenlake.functions.predicates import FIRE_PATTERN, city_in, is_fire
 from sirenlake.operators.approx import (
     approx_distinct_per_group,
@@ -158,13 +158,13 @@ def top_call_types_per_neighborhood(spark: SparkSession, tables_dir: str) -> Dat
 def max_delay_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest 2018 Delay per neighborhood for 'San Francisco'."""
     calls = _calls(spark, tables_dir)
-    return max_delay(calls.where(in_year(call_date(calls), YEAR) & city_in("San Francisco")))
+    return max_delay(calls.where(call_in_year(calls, YEAR) & city_in("San Francisco")))
 
 
 def mean_delay_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 2018 Delay per neighborhood over the three San Francisco spellings."""
     calls = _calls(spark, tables_dir)
-    kept = calls.where(in_year(call_date(calls), YEAR) & city_in(["SF", "San Francisco", "SAN FRANCISCO"]))
+    kept = calls.where(call_in_year(calls, YEAR) & city_in(["SF", "San Francisco", "SAN FRANCISCO"]))
     return delay_stats_by_neighborhood(kept)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.dates import call_date, in_year, parse_12h_timestamp, parse_date, with_calendar
+from sirenlake.functions.dates import call_date, call_in_year, parse_12h_timestamp, parse_date, with_calendar
 from sirenlake.functions.predicates import FIRE_PATTERN, city_in, is_fire
 from sirenlake.operators.ranking import group_count, top_rows, with_global_position, with_small_position
 from sirenlake.operators.rows import drop_duplicate_rows as _drop_duplicate_rows
@@ -53,7 +53,7 @@ def calls_by_delay(calls: DataFrame) -> DataFrame:
 
 def neighborhoods_ranked(calls: DataFrame, year: int = YEAR) -> DataFrame:
     """Neighborhood counts of ``year`` with a total-order position (count desc, name asc, NULL first)."""
-    counts = group_count(calls.where(in_year(call_date(calls), year)), "Neighborhood")
+    counts = group_count(calls.where(call_in_year(calls, year)), "Neighborhood")
     ranked = with_global_position(counts, [F.desc("n"), F.asc_nulls_first("Neighborhood")])
     return ranked.select("Neighborhood", "n", F.col("position").cast("int").alias("position"))
 
@@ -61,7 +61,7 @@ def neighborhoods_ranked(calls: DataFrame, year: int = YEAR) -> DataFrame:
 def top_delays(calls: DataFrame, year: int = YEAR, k: int = 10) -> DataFrame:
     """The k calls of ``year`` with the largest Delay, with positions 1..k."""
     order = [F.desc_nulls_last("Delay"), F.asc_nulls_first("Neighborhood"), F.asc_nulls_first("RowID")]
-    kept = calls.where(in_year(call_date(calls), year)).select("RowID", "Neighborhood", "Delay")
+    kept = calls.where(call_in_year(calls, year)).select("RowID", "Neighborhood", "Delay")
     return with_small_position(top_rows(kept, order, k), order).select(
         "RowID", "Neighborhood", "Delay", F.col("position").cast("int").alias("position")
     )
@@ -82,7 +82,7 @@ def keep_where(calls: DataFrame, year: int | None = None, type_like: str | None
     """Conjunction of the optional year, call-type pattern and city predicates."""
     cond = F.lit(True)
     if year is not None:
-        cond = cond & in_year(call_date(calls), year)
+        cond = cond & call_in_year(calls, year)
     if type_like is not None:
         cond = cond & is_fire(type_like)
     if cities is not None:

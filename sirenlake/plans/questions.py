@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.dates import call_date, in_year
+from sirenlake.functions.dates import call_date, call_in_year
 from sirenlake.functions.predicates import FIRE_PATTERN, city_in, is_fire, text_contains
 from sirenlake.functions.stats import pearson
 from sirenlake.operators.correlation import corr_matrix
@@ -29,7 +29,7 @@ SF_ALIASES = ("SF", "San Francisco")
 
 def _year_condition(calls: DataFrame, year: int, year_match: str):
     if year_match == "date":
-        return in_year(call_date(calls), year)
+        return call_in_year(calls, year)
     if year_match == "text":
         return text_contains("CallDate", str(year))
     raise ValueError(f"year_match must be 'date' or 'text', not {year_match!r}")
@@ -71,7 +71,7 @@ def busiest_neighborhood(
     k: int = 1,
 ) -> DataFrame:
     """``Neighborhood, n``: the neighborhood(s) with most calls in ``year`` for the given city spellings."""
-    cond = in_year(call_date(calls), year) & city_in(cities)
+    cond = call_in_year(calls, year) & city_in(cities)
     if type_like:
         cond = cond & is_fire(type_like)
     return top_groups(calls.where(cond).select("Neighborhood"), "Neighborhood", k)
@@ -85,7 +85,7 @@ def slowest_response(
     NaN ranks above every number and NULL below; equal delays go to the NULL
     neighborhood first, then the smallest name.
     """
-    kept = calls.where(in_year(call_date(calls), year) & city_in(cities)).select("Neighborhood", "Delay")
+    kept = calls.where(call_in_year(calls, year) & city_in(cities)).select("Neighborhood", "Delay")
     return top_rows(kept, [F.desc_nulls_last("Delay"), F.asc_nulls_first("Neighborhood")], k)
 
 
@@ -96,7 +96,7 @@ def busiest_week(calls: DataFrame, year: int = YEAR, type_like: str | None = Non
     December can count in week 1 together with early January.
     """
     d = call_date(calls)
-    cond = in_year(d, year)
+    cond = call_in_year(calls, year)
     if type_like:
         cond = cond & is_fire(type_like)
     return top_groups(calls.where(cond).select(F.weekofyear(d).alias("Week")), "Week", k)

@@ -69,3 +69,9 @@ def test_year_filter_reaches_scan_on_stored_dates(spark, tables, scratch):
     text = plan(busiest_month(spark.read.parquet(path), 2018))
     pushed = text[text.index("PushedFilters"):].split("\n")[0]
     assert "GreaterThanOrEqual(CallDate" in pushed and "LessThan(CallDate" in pushed
+
+
+def test_year_guard_reaches_scan_on_text_dates(spark, tables):
+    text = plan(questions.busiest_week_all(spark, tables))
+    pushed = text[text.index("PushedFilters"):].split("\n")[0]
+    assert "StringEndsWith(CallDate,/2018)" in pushed
