@@ -16,6 +16,9 @@ Scale notes
   a group holding a third of all rows still sends only n values per task.
   ``dense_rank_in_group`` derives ranks from global positions, so a hot group
   is split across many range partitions instead of one task.
+* Ranks are joined back to the rows with ``join_bounded``: the ranked pairs
+  are checkpointed and counted, and broadcast only when the count is small,
+  so the full table is not shuffled to meet them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenlake.operators.joins import join_bounded
+
 _PID = "_sl_pid"
 _MID = "_sl_mid"
 _OFF = "_sl_off"
@@ -89,7 +94,8 @@ def _join_ranks(df: DataFrame, ranks: DataFrame, group: str, value: str, name: s
         F.col(group).alias("_sl_g"), F.col(value).alias("_sl_v"), F.col(name).alias("_sl_rank")
     )
     cond = F.col(group).eqNullSafe(F.col("_sl_g")) & F.col(value).eqNullSafe(F.col("_sl_v"))
-    return df.join(ranks, cond).select(*[F.col(c) for c in df.columns], F.col("_sl_rank").alias(name))
+    joined = join_bounded(df, ranks, cond)
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_sl_rank").alias(name))
 
 
 def dense_rank_top_n(
@@ -101,10 +107,16 @@ def dense_rank_top_n(
     after all numbers; a NULL group is one group.  Every qualifying row is
     kept, repeated rows included.
     """
+    return _join_ranks(df, top_n_pairs(df, group, value, n, name, descending), group, value, name)
+
+
+def top_n_pairs(
+    df: DataFrame, group: str, value: str, n: int, name: str = "rank", descending: bool = True
+) -> DataFrame:
+    """The distinct (group, value) pairs with dense rank at most ``n`` within their group."""
     pairs = df.select(group, value).distinct()
     w = Window.partitionBy(group).orderBy(_value_order(value, descending))
-    top = pairs.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= n)
-    return _join_ranks(df, top, group, value, name)
+    return pairs.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= n)
 
 
 def dense_rank_in_group(

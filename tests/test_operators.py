@@ -126,6 +126,7 @@ def test_approximations_within_their_bounds(spark, data_root):
             assert key in got
         if key in got:
             assert count <= got[key] <= count + 0.001 * n_total + 1e-9
+    calls.unpersist()
 
 
 def test_duplicate_and_unit_reports(spark):
@@ -135,3 +136,16 @@ def test_duplicate_and_unit_reports(spark):
     assert rep == {"r1": (3, 2)}
     dist = {r["units"]: r["n_calls"] for r in units_per_call(df, "CallNumber").collect()}
     assert dist == {2: 1, 1: 2}
+
+
+def test_join_bounded_broadcasts_only_small_sides(spark):
+    from sirenlake.operators.joins import join_bounded
+
+    big = spark.range(0, 1000).select((F.col("id") % 10).alias("k"), "id")
+    small = spark.range(0, 10).select(F.col("id").alias("k2"), (F.col("id") * 2).alias("v"))
+    cond = F.col("k") == F.col("k2")
+    fast = join_bounded(big, small, cond)
+    slow = join_bounded(big, small, cond, max_rows=5)
+    assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(fast.collect()) == sorted(slow.collect())
+    assert fast.count() == 1000

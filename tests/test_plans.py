@@ -5,6 +5,7 @@ import os
 import pytest
 
 from sirenlake.functions.dates import with_calendar
+from sirenlake.operators.ranking import top_n_pairs
 from sirenlake.plans import breakdowns, primitives, questions, revenue
 from sirenlake.plans.questions import busiest_month
 from sirenlake.session import read_table
@@ -21,7 +22,9 @@ def final_plan(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def tables(data_root):
+def tables(spark, data_root):
+    # Cached tables from other tests would replace the scans under test.
+    spark.catalog.clearCache()
     return os.path.join(data_root, "sf0.01")
 
 
@@ -52,7 +55,8 @@ def test_top_k_is_take_ordered(spark, tables):
 
 
 def test_top_n_ranks_limit_before_shuffle(spark, tables):
-    text = final_plan(revenue.dense_rank_top_n(spark, tables))
+    products = read_table(spark, tables, "product_revenue")
+    text = final_plan(top_n_pairs(products, "category", "revenue", 2))
     assert "WindowGroupLimit" in text
 
 
