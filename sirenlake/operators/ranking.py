@@ -6,9 +6,10 @@ Scale notes
   plans as ``TakeOrderedAndProject``: each task keeps k rows, no full sort.
 * ``with_global_position`` numbers rows of a total order without moving every
   row into one task (what ``row_number()`` over an unpartitioned window does):
-  a range-partitioned sort spreads the rows, each partition counts its rows,
-  and the per-partition offsets (one row per partition, a proven bound) are
-  broadcast back.
+  a range-partitioned sort spreads the rows, the sorted rows are stored once
+  with their partition and index, each partition's size is counted from the
+  stored files, and the per-partition offsets (one row per partition, a
+  proven bound) are broadcast back.
 * Dense ranks rank the *distinct* (group, value) pairs, which collapses
   repeated values before any shuffle, then join the ranks back to the rows.
   ``dense_rank_top_n`` relies on Spark's ``WindowGroupLimit``, which keeps at
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.operators.joins import join_bounded
+from sirenlake.session import new_output_path
 
 _PID = "_sl_pid"
 _MID = "_sl_mid"
@@ -67,19 +69,28 @@ def with_small_position(df: DataFrame, order: Sequence[Column], name: str = "pos
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1, 2, 3, ... along ``order``, computed in parallel.
 
-    Equal sort keys receive consecutive positions in an unspecified order.
+    The sorted rows are tagged with their partition and in-partition index
+    and written once as Parquet below the shared folder.  Partition sizes
+    (one narrow column) and the final positions are both read from those
+    stored files, so they agree even if tasks are retried or executors lost;
+    two separate sorts could sample different range bounds.  Equal sort keys
+    receive consecutive positions in an unspecified order.
     """
-    tagged = df.orderBy(*order).select(
+    spark = df.sparkSession
+    path = new_output_path(spark, "positions")
+    df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_MID),
-    )
+    ).write.parquet(path)
+    tagged = spark.read.parquet(path)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_sl_cnt"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_sl_cnt").over(before), F.lit(0)).alias(_OFF))
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index within its partition in the lower 33 bits.
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
+    # One offset per sort partition: a proven bound for the broadcast.
     return tagged.join(F.broadcast(offsets), _PID).select(
         *[F.col(c) for c in df.columns], (F.col(_OFF) + local + 1).alias(name)
     )
