@@ -79,3 +79,13 @@ def test_year_guard_reaches_scan_on_text_dates(spark, tables):
     text = plan(questions.busiest_week_all(spark, tables))
     pushed = text[text.index("PushedFilters"):].split("\n")[0]
     assert "StringEndsWith(CallDate,/2018)" in pushed
+
+
+def test_job_counting_questions_share_one_scan(spark, tables):
+    from sirenlake.plans import jobs
+
+    calls = read_table(spark, tables, "fire_calls")
+    # One scan for every counting question, one for the slowest response,
+    # one for the correlation matrix.
+    assert final_plan(jobs.declared_questions(calls)).count("FileScan") == 3
+    assert final_plan(jobs.inferred_questions(calls)).count("FileScan") == 2
