@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.dates import call_date
@@ -42,13 +42,27 @@ def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str)
     return latest_per_key(calls.sparkSession, out, keys, ["n"])
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of the row's JSON form: equal rows, equal fingerprints.
+
+    The JSON form of a row under a fixed schema is one-to-one (a NULL field
+    is left out, NaN is written as NaN), and SHA-256 collisions are not
+    expected at any data size, so the fingerprint identifies the full row.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct full row once across the whole stream.
 
-    Seen rows are kept in the state store (RocksDB is recommended for large
-    state); the file sink makes each emitted batch exactly-once.
+    The state store remembers the 32-byte fingerprint of every row seen,
+    not the row itself, which keeps state a small fraction of the data
+    (RocksDB is recommended for large state).  The emitted rows are whole;
+    the file sink makes each emitted batch exactly-once.
     """
-    writer = calls.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append")
+    keyed = calls.withColumn("_sl_row_key", row_fingerprint(calls))
+    distinct = keyed.dropDuplicates(["_sl_row_key"]).drop("_sl_row_key")
+    writer = distinct.writeStream.format("parquet").option("path", out).outputMode("append")
     run_until_drained(writer, checkpoint)
     return calls.sparkSession.read.parquet(out)
 

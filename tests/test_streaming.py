@@ -94,3 +94,14 @@ def test_feed_ingest_matches_batch_validation(spark, scratch):
     q = spark.read.parquet(f"{out}/q").collect()
     assert [(r["file_name"], r["line_no"], r["n_fields"]) for r in q] == [("calls-1.csv", 3, 2)]
     assert rows.where(F.col("Delay") == 1.5).count() == 3
+
+
+def test_row_fingerprint_separates_null_positions(spark):
+    from sirenlake.streaming.calls import row_fingerprint
+
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("x", "y", float("nan")), ("x", "y", float("nan")),
+            ("a ", None, 1.0)]
+    df = spark.createDataFrame(rows, "p string, q string, v double")
+    keys = [r[0] for r in df.select(row_fingerprint(df)).collect()]
+    assert len(set(keys)) == 4
+    assert keys[0] == keys[2] and keys[3] == keys[4] and keys[0] != keys[1] and keys[0] != keys[5]
