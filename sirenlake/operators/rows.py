@@ -3,23 +3,40 @@
 Whole-row equality is Spark's grouping equality: NULL equals NULL and NaN
 equals NaN; text compares exactly.  Grouping on all columns hashes the full
 row, so even a row repeated a billion times is collapsed map-side by the
-partial aggregate before it is shuffled.
+partial aggregate before it is shuffled.  Reports that only count distinct
+rows per key group by the key and a row fingerprint instead, so the
+shuffle carries 32 bytes per row rather than every column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of the row's JSON form: equal rows, equal fingerprints.
+
+    The JSON form of a row under a fixed schema is one-to-one (a NULL field
+    is left out, NaN is written as NaN), and SHA-256 collisions are not
+    expected at any data size, so the fingerprint identifies the full row
+    in 32 bytes.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Each distinct full row once."""
     return df.dropDuplicates()
 
 
-def row_versions(df: DataFrame) -> DataFrame:
-    """Distinct full rows with ``_sl_copies``, the number of times each occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_sl_copies"))
+def row_versions(df: DataFrame, key: str) -> DataFrame:
+    """``key``, row fingerprint and ``_sl_copies`` for each distinct full row.
+
+    Only the key and the fingerprint are shuffled, not the full rows.
+    """
+    keyed = df.select(F.col(key), row_fingerprint(df).alias("_sl_row"))
+    return keyed.groupBy(key, "_sl_row").agg(F.count(F.lit(1)).alias("_sl_copies"))
 
 
 def duplicate_key_report(df: DataFrame, key: str = "RowID") -> DataFrame:
@@ -28,7 +45,7 @@ def duplicate_key_report(df: DataFrame, key: str = "RowID") -> DataFrame:
     ``n_versions = 1`` means exact repeats; more means conflicting versions.
     NULL keys are ignored.
     """
-    versions = row_versions(df.where(F.col(key).isNotNull()))
+    versions = row_versions(df.where(F.col(key).isNotNull()), key)
     return (
         versions.groupBy(key)
         .agg(F.sum("_sl_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
@@ -42,8 +59,7 @@ def units_per_call(df: DataFrame, call: str = "CallNumber") -> DataFrame:
     Returns ``units`` (rows of one call) and ``n_calls`` (calls with that many).
     """
     per_call = (
-        df.dropDuplicates()
-        .where(F.col(call).isNotNull())
+        row_versions(df.where(F.col(call).isNotNull()), call)
         .groupBy(call)
         .agg(F.count(F.lit(1)).alias("units"))
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.dates import call_date
 from sirenlake.functions.predicates import FIRE_PATTERN, is_fire
+from sirenlake.operators.rows import row_fingerprint
 from sirenlake.session import new_output_path
 from sirenlake.streaming.common import (
     latest_per_key,
@@ -42,16 +43,6 @@ def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str)
     return latest_per_key(calls.sparkSession, out, keys, ["n"])
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """SHA-256 of the row's JSON form: equal rows, equal fingerprints.
-
-    The JSON form of a row under a fixed schema is one-to-one (a NULL field
-    is left out, NaN is written as NaN), and SHA-256 collisions are not
-    expected at any data size, so the fingerprint identifies the full row.
-    """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
 def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct full row once across the whole stream.
 

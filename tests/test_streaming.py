@@ -97,7 +97,7 @@ def test_feed_ingest_matches_batch_validation(spark, scratch):
 
 
 def test_row_fingerprint_separates_null_positions(spark):
-    from sirenlake.streaming.calls import row_fingerprint
+    from sirenlake.operators.rows import row_fingerprint
 
     rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("x", "y", float("nan")), ("x", "y", float("nan")),
             ("a ", None, 1.0)]
