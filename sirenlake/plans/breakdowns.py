@@ -19,7 +19,7 @@ from sirenlake.operators.approx import (
     count_min_heavy_hitters,
 )
 from sirenlake.operators.correlation import corr_by_group, corr_matrix, least_squares
-from sirenlake.operators.ranking import dense_rank_top_n, group_count
+from sirenlake.operators.ranking import dense_rank_top_n, exact_percentiles, group_count
 from sirenlake.operators.rows import duplicate_key_report, units_per_call as _units_per_call
 from sirenlake.plans.sql import CALL_DAYS
 from sirenlake.schema import CALL_COLUMNS
@@ -224,6 +224,21 @@ def delay_least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delay_percentiles_by_battalion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of response delay per battalion and year.
+
+    Service-level reporting needs exact figures, not sketches.  Uses calls
+    whose date parses and whose Delay is a number (NULL and NaN skipped);
+    percentiles are nearest-rank.
+    """
+    calls = _calls(spark, tables_dir)
+    d = call_date(calls)
+    used = calls.where(d.isNotNull() & ~F.isnan("Delay")).select(
+        "Battalion", F.year(d).alias("Year"), "Delay")
+    return exact_percentiles(used, ["Battalion", "Year"], "Delay", [0.5, 0.9], ["p50", "p90"]).select(
+        "Battalion", "Year", "n", "p50", "p90")
+
+
 # ------------------------------------------------- DuckDB reference queries
 
 NEIGHBORHOOD_CALL_COUNTS_SQL = "SELECT Neighborhood, count(*) AS n FROM fire_calls GROUP BY 1"
@@ -326,3 +341,16 @@ SELECT units, count(*) AS n_calls FROM (
   WHERE CallNumber IS NOT NULL GROUP BY CallNumber)
 GROUP BY units
 """
+
+# Nearest-rank percentiles: the value at rank ceil(p * n), ascending.
+DELAY_PERCENTILES_BY_BATTALION_SQL = CALL_DAYS + """
+, used AS (
+  SELECT Battalion, CAST(year(call_day) AS INT) AS Year, Delay,
+         row_number() OVER (PARTITION BY Battalion, year(call_day) ORDER BY Delay) AS r,
+         count(*) OVER (PARTITION BY Battalion, year(call_day)) AS n
+  FROM calls WHERE call_day IS NOT NULL AND Delay IS NOT NULL AND NOT isnan(Delay))
+SELECT Battalion, Year, max(n) AS n,
+       max(Delay) FILTER (WHERE r = greatest(1, ceil(n * 0.5))) AS p50,
+       max(Delay) FILTER (WHERE r = greatest(1, ceil(n * 0.9))) AS p90
+FROM used GROUP BY Battalion, Year
+"""

@@ -149,3 +149,25 @@ def test_join_bounded_broadcasts_only_small_sides(spark):
     assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
     assert sorted(fast.collect()) == sorted(slow.collect())
     assert fast.count() == 1000
+
+
+def test_exact_percentiles_match_nearest_rank(spark):
+    from sirenlake.operators.ranking import exact_percentiles
+
+    rnd = random.Random(9)
+    # Invented delays: group "hot" holds most rows, with NULL groups and values.
+    rows = [("hot" if i % 4 else rnd.choice(["a", "b", None]), rnd.choice([1, 2]),
+             None if rnd.random() < 0.02 else float(rnd.randint(0, 50)) / 4) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, y int, v double").repartition(9)
+    got = {(r["g"], r["y"]): (r["n"], r["p50"], r["p90"])
+           for r in exact_percentiles(df, ["g", "y"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+    groups = {}
+    for g, y, v in rows:
+        if v is not None:
+            groups.setdefault((g, y), []).append(v)
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        want = (n, vals[max(1, math.ceil(n * 0.5)) - 1], vals[max(1, math.ceil(n * 0.9)) - 1])
+        assert got[key] == want

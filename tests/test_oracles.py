@@ -55,6 +55,7 @@ CASES = [
     (breakdowns.calls_quality_report, breakdowns.CALLS_QUALITY_REPORT_SQL),
     (breakdowns.duplicate_rowid_report, breakdowns.DUPLICATE_ROWID_REPORT_SQL),
     (breakdowns.units_per_call, breakdowns.UNITS_PER_CALL_SQL),
+    (breakdowns.delay_percentiles_by_battalion, breakdowns.DELAY_PERCENTILES_BY_BATTALION_SQL),
     (revenue.dense_rank_top_n, revenue.DENSE_RANK_TOP_N_SQL),
     (revenue.revenue_rank_job, revenue.REVENUE_RANK_JOB_SQL),
     (revenue.revenue_rank_summary, revenue.REVENUE_RANK_SUMMARY_SQL),
