@@ -6,7 +6,8 @@
 * ``approx_quantiles_per_group``: Greenwald-Khanna summaries (``percentile_approx``);
   ``accuracy`` a bounds the rank error by n / a.
 * ``count_min_heavy_hitters``: a count-min sketch built with Spark aggregates.
-  Its size is fixed by (eps, delta), not by the data: ``depth x width`` cells.
+  Its size is fixed by (eps, delta), not by the data: ``depth x width`` cells;
+  candidate keys are the few keys heavy within some partition.
 """
 
 from __future__ import annotations
@@ -46,6 +47,30 @@ def approx_quantiles_per_group(
     )
 
 
+def _partition_heavy_keys(key: str, share: float):
+    """A ``mapInPandas`` function: keys above ``share`` of their own partition's rows."""
+
+    def heavy(batches):
+        import pandas as pd
+
+        counts: dict = {}
+        rows = 0
+        nulls = 0
+        for pdf in batches:
+            col = pdf[key]
+            rows += len(col)
+            nulls += int(col.isna().sum())
+            for k, c in col.dropna().value_counts().items():
+                counts[k] = counts.get(k, 0) + int(c)
+        keys = [k for k, c in counts.items() if c > share * rows]
+        if nulls > share * rows:
+            keys.append(None)
+        if keys:
+            yield pd.DataFrame({key: keys})
+
+    return heavy
+
+
 def count_min_heavy_hitters(
     df: DataFrame,
     key: str,
@@ -60,8 +85,13 @@ def count_min_heavy_hitters(
     ``eps * N`` with probability ``1 - delta`` (N = number of rows).  The
     sketch has ``ceil(ln(1/delta))`` rows of ``ceil(e/eps)`` counters, built by
     one partial-then-final aggregation, and is broadcast: its size is fixed by
-    ``eps`` and ``delta``.  Candidate keys are the distinct keys, each probed
-    against the sketch.  A NULL key is one key.
+    ``eps`` and ``delta``, not by the data.
+
+    Candidates are bounded too: a key holding more than ``share`` of all rows
+    holds more than ``share`` of at least one partition, so each partition
+    names at most ``1/share`` locally heavy keys (counted with pandas inside
+    the task) and only those are probed against the sketch.  A NULL key is
+    one key.
     """
     depth = max(1, math.ceil(math.log(1.0 / delta)))
     width = max(1, math.ceil(math.e / eps))
@@ -87,8 +117,9 @@ def count_min_heavy_hitters(
     )
     # Every sketch row sums to N, the number of rows counted.
     sketch = sketch.withColumn("_sl_total", F.sum("_sl_cnt").over(Window.partitionBy("_sl_row")))
-    keys = df.select(F.col(key)).distinct()
-    probes = keys.select(F.col(key), cells(F.col(key))).select(key, "_sl_cell.*")
+    keyed = df.select(key)
+    candidates = keyed.mapInPandas(_partition_heavy_keys(key, share), keyed.schema).distinct()
+    probes = candidates.select(F.col(key), cells(F.col(key))).select(key, "_sl_cell.*")
     est = (
         probes.join(F.broadcast(sketch), ["_sl_row", "_sl_col"])
         .groupBy(key)

@@ -171,3 +171,14 @@ def test_exact_percentiles_match_nearest_rank(spark):
         n = len(vals)
         want = (n, vals[max(1, math.ceil(n * 0.5)) - 1], vals[max(1, math.ceil(n * 0.9)) - 1])
         assert got[key] == want
+
+
+def test_heavy_hitters_on_high_cardinality_keys(spark):
+    # Invented keys: two heavy keys (one NULL) among thousands of rare ones.
+    rows = [("heavy",)] * 900 + [(None,)] * 300 + [(f"k{i}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string").repartition(16)
+    got = {r["k"]: r["n"] for r in count_min_heavy_hitters(df, "k", share=0.01).collect()}
+    n = len(rows)
+    assert 900 <= got["heavy"] <= 900 + 0.001 * n
+    assert 300 <= got[None] <= 300 + 0.001 * n
+    assert all(v > 0.01 * n for v in got.values())

@@ -33,7 +33,7 @@ LAZY_QUERIES = [
     questions.busiest_week_fire, questions.call_type_frequency_all, questions.numeric_corr_matrix,
     questions.numeric_corr_matrix_drop_nulls, primitives.calls_sorted_by_delay, primitives.parse_date_fields,
     primitives.top_rows_by_delay, breakdowns.monthly_fire_counts_by_year, breakdowns.calls_quality_report,
-    breakdowns.approx_fire_neighborhood_counts, breakdowns.delay_least_squares_fit, revenue.dense_rank_top_n,
+    breakdowns.delay_least_squares_fit, revenue.dense_rank_top_n,
 ]
 
 
