@@ -139,7 +139,7 @@ def dense_rank_in_group(
     positioned = with_global_position(pairs, order, "_sl_pos")
     starts = positioned.groupBy(group).agg(F.min("_sl_pos").alias("_sl_start"))
     starts = starts.select(F.col(group).alias("_sl_sg"), "_sl_start")
-    ranked = positioned.join(starts, F.col(group).eqNullSafe(F.col("_sl_sg"))).select(
+    ranked = join_bounded(positioned, starts, F.col(group).eqNullSafe(F.col("_sl_sg"))).select(
         group, value, (F.col("_sl_pos") - F.col("_sl_start") + 1).cast("int").alias(name)
     )
     return _join_ranks(df, ranked, group, value, name)
@@ -154,8 +154,9 @@ def exact_percentiles(
     ascending order (at least 1).  Values are numbered along (groups, value)
     by ``with_global_position``, whose range-partitioned sort splits a large
     group across many tasks; each group's first position and size come from
-    one aggregate, and the wanted ranks are picked by position.  NULL values
-    are skipped.  Returns the groups, ``n`` and one column per name.
+    one aggregate, and the wanted values are fetched by their global
+    position, a unique key, so no group skews the join.  NULL values are
+    skipped.  Returns the groups, ``n`` and one column per name.
     """
     used = df.where(F.col(value).isNotNull()).select(*groups, value)
     order = [F.asc_nulls_first(g) for g in groups] + [F.asc(value)]
@@ -163,24 +164,14 @@ def exact_percentiles(
     bounds = positioned.groupBy(*groups).agg(
         F.min("_sl_pos").alias("_sl_start"), F.count(F.lit(1)).alias("n")
     )
-    wanted = bounds.select(
-        *groups, "n",
-        *[(F.col("_sl_start") - 1 + F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p)))).alias(f"_sl_at{i}")
-          for i, p in enumerate(probs)],
+    at = [F.col("_sl_start") - 1 + F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p))) for p in probs]
+    wanted = bounds.select(*groups, "n", F.posexplode(F.array(*at)).alias("_sl_i", "_sl_at"))
+    picked = join_bounded(
+        positioned.select(F.col("_sl_pos"), F.col(value).alias("_sl_value")),
+        wanted,
+        F.col("_sl_pos") == F.col("_sl_at"),
     )
-    cond = None
-    for g in groups:
-        c = F.col(g).eqNullSafe(F.col(f"_sl_w_{g}"))
-        cond = c if cond is None else cond & c
-    renamed = wanted.select(*[F.col(g).alias(f"_sl_w_{g}") for g in groups], "n",
-                            *[f"_sl_at{i}" for i in range(len(probs))])
-    at_any = None
-    for i in range(len(probs)):
-        c = F.col("_sl_pos") == F.col(f"_sl_at{i}")
-        at_any = c if at_any is None else at_any | c
-    picked = join_bounded(positioned, renamed, cond & at_any)
     return picked.groupBy(*groups).agg(
         F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_sl_pos") == F.col(f"_sl_at{i}"), F.col(value))).alias(name)
-          for i, name in enumerate(names)],
+        *[F.max(F.when(F.col("_sl_i") == i, F.col("_sl_value"))).alias(name) for i, name in enumerate(names)],
     )
