@@ -7,6 +7,7 @@ from sirenlake.functions.dates import (
     parse_date,
     parse_loose_mdy_date,
     parse_12h_timestamp,
+    parse_timestamp,
     with_calendar,
 )
 from sirenlake.functions.predicates import FIRE_PATTERN, city_in, is_fire, text_contains
@@ -22,6 +23,7 @@ __all__ = [
     "parse_12h_timestamp",
     "parse_date",
     "parse_loose_mdy_date",
+    "parse_timestamp",
     "pearson",
     "text_contains",
     "with_calendar",

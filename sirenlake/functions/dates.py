@@ -32,6 +32,15 @@ def parse_date(c, fmt: str = CALL_DATE_FORMAT) -> Column:
     return F.try_to_date(_col(c), fmt)
 
 
+def parse_timestamp(c, fmt: str = CALL_DATE_FORMAT) -> Column:
+    """Parse text to a timestamp (session time zone) with a Spark pattern; NULL when it does not parse.
+
+    With a date-only pattern the time is midnight; ``F.to_date`` of the
+    result gives the date back.
+    """
+    return F.try_to_timestamp(_col(c), F.lit(fmt))
+
+
 def parse_12h_timestamp(c) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` to ``timestamp_ntz``.
 

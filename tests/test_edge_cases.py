@@ -1,6 +1,7 @@
 """The dispatch questions on eleven invented calls that separate the definitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.functions.dates import with_calendar
 from sirenlake.operators.correlation import corr_matrix
@@ -105,3 +106,18 @@ def test_enriched_archive_uses_stored_date(spark, calls):
     enriched = with_calendar(calls, parsed=None, week=False)
     assert rows(q.busiest_month(enriched, 2018)) == [(7, 4)]
     assert dict(enriched.dtypes)["CallDate"] == "date"
+
+
+def test_timestamp_parsing(spark):
+    import datetime
+
+    from sirenlake.functions.dates import parse_12h_timestamp, parse_timestamp
+
+    rows = [("01/01/2014 12:08:50 AM",), ("01/01/2014 12:08:50 PM",), ("02/30/2014 01:00:00 PM",),
+            ("01/01/2014 13:08:50 PM",), ("1/1/2014 08:22:28 AM",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r[0] for r in df.select(parse_12h_timestamp("s")).collect()]
+    assert got[:2] == [datetime.datetime(2014, 1, 1, 0, 8, 50), datetime.datetime(2014, 1, 1, 12, 8, 50)]
+    assert got[2:] == [None, None, None, None]
+    day = df.select(parse_timestamp(F.lit("03/05/2018")).alias("t")).first()["t"]
+    assert (day.year, day.month, day.day, day.hour) == (2018, 3, 5, 0)
