@@ -5,7 +5,7 @@ equals NaN; text compares exactly.  Grouping on all columns hashes the full
 row, so even a row repeated a billion times is collapsed map-side by the
 partial aggregate before it is shuffled.  Reports that only count distinct
 rows per key group by the key and a row fingerprint instead, so the
-shuffle carries 32 bytes per row rather than every column.
+shuffle carries 16 bytes per row rather than every column.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """SHA-256 of the row's JSON form: equal rows, equal fingerprints.
+    """A 128-bit fingerprint of the whole row: equal rows, equal fingerprints.
 
-    The JSON form of a row under a fixed schema is one-to-one (a NULL field
-    is left out, NaN is written as NaN), and SHA-256 collisions are not
-    expected at any data size, so the fingerprint identifies the full row
-    in 32 bytes.
+    Two 64-bit xxHash values with different leading seeds, each over every
+    column followed by its NULL flag (a NULL value is otherwise skipped by the
+    hash, so ``(a, NULL)`` and ``(NULL, a)`` would meet).  Doubles are hashed by
+    their canonical bits, so all NaNs agree.  With 10^12 distinct rows the
+    chance that any two share a fingerprint is about 10^-15.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    parts = []
+    for c in df.columns:
+        parts += [F.col(c), F.isnull(F.col(c))]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str)
 def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Emit each distinct full row once across the whole stream.
 
-    The state store remembers the 32-byte fingerprint of every row seen,
+    The state store remembers the 16-byte fingerprint of every row seen,
     not the row itself, which keeps state a small fraction of the data
     (RocksDB is recommended for large state).  The emitted rows are whole;
     the file sink makes each emitted batch exactly-once.
