@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 # The 28 columns of a dispatched-unit call record, in the order the dispatch
 # system exports them.  A declared CSV schema binds fields by position, so the
-# order is part of the contract of the feed.
+# order is part of the feed format.
 CALLS_SCHEMA = T.StructType(
     [
         T.StructField("CallNumber", T.IntegerType()),
