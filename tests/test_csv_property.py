@@ -20,7 +20,7 @@ def _encode(fields):
     return buf.getvalue()
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(RECORD, min_size=150, max_size=150))
 def test_field_count_and_values(spark, records):
     lines = [_encode(r) for r in records]
