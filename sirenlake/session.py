@@ -35,6 +35,14 @@ def apply_recommended_conf(builder):
     return builder
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -43,22 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
     raises: writing jobs need a folder every executor can reach, and a
     machine-local guess would not survive a lost executor.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        set_dir = spark.sparkContext.getCheckpointDir()
-        if set_dir:
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not conf_dir and sc is not None:
+        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf_dir and sc.getCheckpointDir():
             # getCheckpointDir() adds a per-context folder below the one set,
             # and the one set here for local mode ends in rdd-checkpoints.
-            conf_dir = set_dir.rsplit("/", 1)[0]
+            conf_dir = sc.getCheckpointDir().rsplit("/", 1)[0]
             if conf_dir.endswith("/rdd-checkpoints"):
                 conf_dir = conf_dir[: -len("/rdd-checkpoints")]
-    if not conf_dir and spark.sparkContext.master.startswith("local"):
-        # Local mode runs every executor in one process, so a local folder is
-        # shared by all of them.  Keep it for the rest of the session.
-        conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.sparkContext.setCheckpointDir(f"{conf_dir}/rdd-checkpoints")
+        if not conf_dir and sc.master.startswith("local"):
+            # Local mode runs every executor in one process, so a local folder
+            # is shared by all of them.  Keep it for the rest of the session.
+            conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            sc.setCheckpointDir(f"{conf_dir}/rdd-checkpoints")
     if not conf_dir:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; writing jobs need a shared folder "
@@ -74,8 +81,10 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/sirenlake/rdd-checkpoints")
+    folder = shared_dir(spark)
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{folder}/sirenlake/rdd-checkpoints")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
