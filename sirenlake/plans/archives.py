@@ -52,6 +52,17 @@ def ingest_call_lines(lines: DataFrame, archive_path: str, quarantine_path: str)
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "parquet_scan",
+    "parquet_write_new",
+    "parquet_write_overwrite",
+    "parquet_roundtrip_enriched",
+    "parquet_roundtrip_raw",
+    "calls_archive_by_year",
+    "calls_csv_ingest",
+)
+
 
 def _calls(spark, tables_dir):
     return read_table(spark, tables_dir, "fire_calls")

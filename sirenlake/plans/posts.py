@@ -44,6 +44,13 @@ def ingest_posts(lines: DataFrame, posts_path: str, quarantine_path: str) -> Dat
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "blog_json_ingest",
+    "blog_campaign_counts",
+    "blog_posts_per_year",
+)
+
 
 def _lines(spark, tables_dir):
     return read_table(spark, tables_dir, "post_json_lines")

@@ -92,6 +92,25 @@ def keep_where(calls: DataFrame, year: int | None = None, type_like: str | None
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "select_columns",
+    "select_numeric_columns",
+    "filter_sql_year",
+    "filter_city_equals",
+    "filter_city_in",
+    "filter_fire_like",
+    "filter_year_and_fire",
+    "filter_call_type_not_null",
+    "drop_duplicate_rows",
+    "calls_sorted_by_delay",
+    "neighborhoods_by_count_then_name",
+    "top_rows_by_delay",
+    "limit_preview",
+    "derive_calendar_columns",
+    "parse_date_fields",
+)
+
 
 def _calls(spark, tables_dir):
     return read_table(spark, tables_dir, "fire_calls")

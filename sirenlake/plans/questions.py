@@ -121,6 +121,28 @@ def correlation(calls: DataFrame, x: str = "NumAlarms", y: str = "Delay", nulls:
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "call_types_in_year",
+    "call_types_in_year_text",
+    "busiest_month_all",
+    "busiest_month_fire",
+    "busiest_month_fire_text",
+    "top_neighborhood_all",
+    "top_neighborhood_fire_aliases",
+    "top_neighborhood_fire",
+    "top_neighborhood_tiebreak",
+    "slowest_response_2018",
+    "busiest_week_all",
+    "busiest_week_fire",
+    "distinct_cities",
+    "call_type_frequency_all",
+    "alarms_delay_corr",
+    "numeric_corr_matrix",
+    "numeric_corr_matrix_drop_nulls",
+    "flagship_fire_neighborhoods",
+)
+
 
 def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fire_calls")

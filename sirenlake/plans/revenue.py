@@ -34,6 +34,13 @@ def store_ranked(products: DataFrame, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "dense_rank_top_n",
+    "revenue_rank_job",
+    "revenue_rank_summary",
+)
+
 
 def _products(spark, tables_dir):
     return read_table(spark, tables_dir, "product_revenue")

@@ -91,6 +91,15 @@ def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str =
 
 # ---------------------------------------------------------------- entries
 
+# The analyses of this module that take (spark, tables_dir).
+ENTRIES = (
+    "stream_calls_archive",
+    "stream_fire_month_counts",
+    "stream_call_type_frequency",
+    "stream_distinct_rows",
+    "stream_weekly_fire_windows",
+)
+
 
 def _stream(spark, tables_dir):
     return stream_stored_table(spark, tables_dir, "fire_calls")
