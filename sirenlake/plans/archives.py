@@ -52,16 +52,6 @@ def ingest_call_lines(lines: DataFrame, archive_path: str, quarantine_path: str)
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "parquet_scan",
-    "parquet_write_new",
-    "parquet_write_overwrite",
-    "parquet_roundtrip_enriched",
-    "parquet_roundtrip_raw",
-    "calls_archive_by_year",
-    "calls_csv_ingest",
-)
 
 
 def _calls(spark, tables_dir):
@@ -142,3 +132,14 @@ SELECT CallNumber, CallType, CallDate, City, Neighborhood, RowID, Delay,
        CAST(weekofyear(call_day) AS INT) AS Week
 FROM calls WHERE year(call_day) = 2018
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "parquet_scan": parquet_scan,
+    "parquet_write_new": parquet_write_new,
+    "parquet_write_overwrite": parquet_write_overwrite,
+    "parquet_roundtrip_enriched": parquet_roundtrip_enriched,
+    "parquet_roundtrip_raw": parquet_roundtrip_raw,
+    "calls_archive_by_year": calls_archive_by_year,
+    "calls_csv_ingest": calls_csv_ingest,
+}

@@ -101,29 +101,6 @@ def quality_report(calls: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "neighborhood_call_counts",
-    "city_spelling_counts",
-    "weekly_call_counts",
-    "call_type_year_counts",
-    "monthly_fire_counts_by_year",
-    "busiest_week_fire_by_year",
-    "neighborhood_fire_rank_by_year",
-    "top_call_types_per_neighborhood",
-    "max_delay_by_neighborhood",
-    "mean_delay_by_neighborhood",
-    "alarms_delay_corr_by_year",
-    "calls_quality_report",
-    "duplicate_rowid_report",
-    "units_per_call",
-    "approx_distinct_neighborhoods_per_call_type",
-    "approx_delay_quantiles_by_neighborhood",
-    "approx_fire_neighborhood_counts",
-    "sampled_corr_matrix",
-    "delay_least_squares_fit",
-    "delay_percentiles_by_battalion",
-)
 
 
 def _calls(spark, tables_dir):
@@ -378,3 +355,27 @@ SELECT Battalion, Year, max(n) AS n,
        max(Delay) FILTER (WHERE r = greatest(1, ceil(n * 0.9))) AS p90
 FROM used GROUP BY Battalion, Year
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "neighborhood_call_counts": neighborhood_call_counts,
+    "city_spelling_counts": city_spelling_counts,
+    "weekly_call_counts": weekly_call_counts,
+    "call_type_year_counts": call_type_year_counts,
+    "monthly_fire_counts_by_year": monthly_fire_counts_by_year,
+    "busiest_week_fire_by_year": busiest_week_fire_by_year,
+    "neighborhood_fire_rank_by_year": neighborhood_fire_rank_by_year,
+    "top_call_types_per_neighborhood": top_call_types_per_neighborhood,
+    "max_delay_by_neighborhood": max_delay_by_neighborhood,
+    "mean_delay_by_neighborhood": mean_delay_by_neighborhood,
+    "alarms_delay_corr_by_year": alarms_delay_corr_by_year,
+    "calls_quality_report": calls_quality_report,
+    "duplicate_rowid_report": duplicate_rowid_report,
+    "units_per_call": units_per_call,
+    "approx_distinct_neighborhoods_per_call_type": approx_distinct_neighborhoods_per_call_type,
+    "approx_delay_quantiles_by_neighborhood": approx_delay_quantiles_by_neighborhood,
+    "approx_fire_neighborhood_counts": approx_fire_neighborhood_counts,
+    "sampled_corr_matrix": sampled_corr_matrix,
+    "delay_least_squares_fit": delay_least_squares_fit,
+    "delay_percentiles_by_battalion": delay_percentiles_by_battalion,
+}

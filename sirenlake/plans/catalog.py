@@ -17,6 +17,5 @@ def analyses() -> dict[str, Analysis]:
     modules = [questions, primitives, breakdowns, revenue, posts, archives, streaming_calls]
     found: dict[str, Analysis] = {}
     for module in modules:
-        for name in getattr(module, "ENTRIES", ()):
-            found[name] = getattr(module, name)
+        found.update(module.ENTRIES)
     return found

@@ -44,12 +44,6 @@ def ingest_posts(lines: DataFrame, posts_path: str, quarantine_path: str) -> Dat
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "blog_json_ingest",
-    "blog_campaign_counts",
-    "blog_posts_per_year",
-)
 
 
 def _lines(spark, tables_dir):
@@ -71,3 +65,10 @@ def blog_posts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per publication year."""
     posts, _ = split_post_lines(_lines(spark, tables_dir))
     return posts_per_year(posts)
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "blog_json_ingest": blog_json_ingest,
+    "blog_campaign_counts": blog_campaign_counts,
+    "blog_posts_per_year": blog_posts_per_year,
+}

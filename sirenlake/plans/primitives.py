@@ -92,24 +92,6 @@ def keep_where(calls: DataFrame, year: int | None = None, type_like: str | None
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "select_columns",
-    "select_numeric_columns",
-    "filter_sql_year",
-    "filter_city_equals",
-    "filter_city_in",
-    "filter_fire_like",
-    "filter_year_and_fire",
-    "filter_call_type_not_null",
-    "drop_duplicate_rows",
-    "calls_sorted_by_delay",
-    "neighborhoods_by_count_then_name",
-    "top_rows_by_delay",
-    "limit_preview",
-    "derive_calendar_columns",
-    "parse_date_fields",
-)
 
 
 def _calls(spark, tables_dir):
@@ -266,3 +248,22 @@ SELECT RowID,
        THEN try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') END AS AvailableAt
 FROM fire_calls
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "select_columns": select_columns,
+    "select_numeric_columns": select_numeric_columns,
+    "filter_sql_year": filter_sql_year,
+    "filter_city_equals": filter_city_equals,
+    "filter_city_in": filter_city_in,
+    "filter_fire_like": filter_fire_like,
+    "filter_year_and_fire": filter_year_and_fire,
+    "filter_call_type_not_null": filter_call_type_not_null,
+    "drop_duplicate_rows": drop_duplicate_rows,
+    "calls_sorted_by_delay": calls_sorted_by_delay,
+    "neighborhoods_by_count_then_name": neighborhoods_by_count_then_name,
+    "top_rows_by_delay": top_rows_by_delay,
+    "limit_preview": limit_preview,
+    "derive_calendar_columns": derive_calendar_columns,
+    "parse_date_fields": parse_date_fields,
+}

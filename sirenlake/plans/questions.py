@@ -121,27 +121,6 @@ def correlation(calls: DataFrame, x: str = "NumAlarms", y: str = "Delay", nulls:
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "call_types_in_year",
-    "call_types_in_year_text",
-    "busiest_month_all",
-    "busiest_month_fire",
-    "busiest_month_fire_text",
-    "top_neighborhood_all",
-    "top_neighborhood_fire_aliases",
-    "top_neighborhood_fire",
-    "top_neighborhood_tiebreak",
-    "slowest_response_2018",
-    "busiest_week_all",
-    "busiest_week_fire",
-    "distinct_cities",
-    "call_type_frequency_all",
-    "alarms_delay_corr",
-    "numeric_corr_matrix",
-    "numeric_corr_matrix_drop_nulls",
-    "flagship_fire_neighborhoods",
-)
 
 
 def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,3 +334,25 @@ SELECT Neighborhood, count(*) AS n FROM calls
 WHERE year(call_day) = 2018 AND CallType LIKE '%Fire%' AND City IN ('SF', 'San Francisco')
 GROUP BY 1 ORDER BY n DESC, Neighborhood ASC NULLS FIRST LIMIT 5
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "call_types_in_year": call_types_in_year,
+    "call_types_in_year_text": call_types_in_year_text,
+    "busiest_month_all": busiest_month_all,
+    "busiest_month_fire": busiest_month_fire,
+    "busiest_month_fire_text": busiest_month_fire_text,
+    "top_neighborhood_all": top_neighborhood_all,
+    "top_neighborhood_fire_aliases": top_neighborhood_fire_aliases,
+    "top_neighborhood_fire": top_neighborhood_fire,
+    "top_neighborhood_tiebreak": top_neighborhood_tiebreak,
+    "slowest_response": slowest_response_2018,
+    "busiest_week_all": busiest_week_all,
+    "busiest_week_fire": busiest_week_fire,
+    "distinct_cities": distinct_cities,
+    "call_type_frequency": call_type_frequency_all,
+    "alarms_delay_corr": alarms_delay_corr,
+    "numeric_corr_matrix": numeric_corr_matrix,
+    "numeric_corr_matrix_drop_nulls": numeric_corr_matrix_drop_nulls,
+    "flagship_fire_neighborhoods": flagship_fire_neighborhoods,
+}

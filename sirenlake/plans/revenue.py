@@ -34,12 +34,6 @@ def store_ranked(products: DataFrame, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "dense_rank_top_n",
-    "revenue_rank_job",
-    "revenue_rank_summary",
-)
 
 
 def _products(spark, tables_dir):
@@ -83,3 +77,10 @@ SELECT category, count(*) AS n,
        max(revenue) AS top_revenue
 FROM product_revenue GROUP BY category
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "dense_rank_top_n": dense_rank_top_n,
+    "revenue_rank_job": revenue_rank_job,
+    "revenue_rank_summary": revenue_rank_summary,
+}

@@ -91,14 +91,6 @@ def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str =
 
 # ---------------------------------------------------------------- entries
 
-# The analyses of this module that take (spark, tables_dir).
-ENTRIES = (
-    "stream_calls_archive",
-    "stream_fire_month_counts",
-    "stream_call_type_frequency",
-    "stream_distinct_rows",
-    "stream_weekly_fire_windows",
-)
 
 
 def _stream(spark, tables_dir):
@@ -165,3 +157,12 @@ STREAM_DISTINCT_ROWS_SQL = """
 SELECT CallNumber, CallType, CallDate, CallFinalDisposition, City, Neighborhood, RowID, Delay
 FROM (SELECT DISTINCT * FROM fire_calls)
 """
+
+# The analyses of this module that take (spark, tables_dir), by name.
+ENTRIES = {
+    "stream_calls_archive": stream_calls_archive,
+    "stream_fire_month_counts": stream_fire_month_counts,
+    "stream_call_type_frequency": stream_call_type_frequency,
+    "stream_distinct_rows": stream_distinct_rows,
+    "stream_weekly_fire_windows": stream_weekly_fire_windows,
+}
