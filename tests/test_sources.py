@@ -5,7 +5,6 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from sirenlake.schema import CALL_COLUMNS, CALLS_SCHEMA
 from sirenlake.sources.calls import field_count, read_calls_csv, split_call_records
