@@ -131,3 +131,19 @@ def test_year_partitions_prune(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Year" in plan
     assert os.path.isdir(os.path.join(path, "Year=__HIVE_DEFAULT_PARTITION__"))
+
+
+def test_calls_round_trip_through_csv_and_parquet(spark, data_root, scratch):
+    from sirenlake.session import read_table
+    from sirenlake.sources.calls import CSV_OPTIONS
+
+    calls = read_table(spark, os.path.join(data_root, "odd"), "fire_calls")
+    csv_dir = os.path.join(scratch, f"rt-csv-{uuid.uuid4().hex}")
+    (calls.write.options(**CSV_OPTIONS).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_dir))
+    back = read_calls_csv(spark, csv_dir)
+    assert back.schema == calls.schema
+    assert back.exceptAll(calls).count() == 0 and calls.exceptAll(back).count() == 0
+
+    pq = write_overwrite(calls, os.path.join(scratch, f"rt-pq-{uuid.uuid4().hex}"))
+    assert pq.exceptAll(calls).count() == 0 and calls.exceptAll(pq).count() == 0
