@@ -57,7 +57,12 @@ def test_top_k_is_take_ordered(spark, tables):
 def test_top_n_ranks_limit_before_shuffle(spark, tables):
     products = read_table(spark, tables, "product_revenue")
     text = final_plan(top_n_pairs(products, "category", "revenue", 2))
-    assert "WindowGroupLimit" in text
+    lines = text.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    final = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line]
+    exchange = [i for i, line in enumerate(lines) if "hashpartitioning(category" in line]
+    # Printed top-down: the final limit sits above the shuffle, the partial one below it.
+    assert partial and final and exchange and final[0] < exchange[0] < partial[0]
 
 
 def test_scan_reads_only_needed_columns(spark, tables):
