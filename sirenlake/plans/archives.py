@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sirenlake.functions.dates import call_date, with_calendar
 from sirenlake.schema import CALL_COLUMNS
 from sirenlake.session import new_output_path, read_table
-from sirenlake.sources.calls import split_call_records
+from sirenlake.sources.calls import field_count, split_call_records
+from sirenlake.sources.text import is_blank
 from sirenlake.sources.parquet import read_parquet, read_year, write_by_year, write_new, write_overwrite
 
 YEAR = 2018
@@ -50,6 +51,22 @@ def ingest_call_lines(lines: DataFrame, archive_path: str, quarantine_path: str)
     return write_overwrite(rows, archive_path)
 
 
+def feed_file_report(lines: DataFrame, width: int = len(CALL_COLUMNS), header_lines: int = 1) -> DataFrame:
+    """Per feed file: lines, blank lines, good records and records that would be quarantined.
+
+    A record is good when it has exactly ``width`` fields.  One aggregate over
+    the lines; a file's counts satisfy n_lines = header + blank + good + bad.
+    """
+    record = (F.col("line_no") > header_lines) & ~is_blank("line")
+    nf = field_count("line")
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if((F.col("line_no") > header_lines) & is_blank("line")).alias("n_blank"),
+        F.count_if(record & (nf == width)).alias("n_good"),
+        F.count_if(record & (nf != width)).alias("n_bad"),
+    )
+
+
 # ---------------------------------------------------------------- entries
 
 
@@ -101,6 +118,11 @@ def calls_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_call_lines(lines, f"{base}/calls", f"{base}/quarantine").select(*CALL_COLUMNS)
 
 
+def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of each file of the CSV calls feed: blank, good and malformed records."""
+    return feed_file_report(read_table(spark, tables_dir, "call_csv_lines"))
+
+
 # ------------------------------------------------- DuckDB reference queries
 
 PARQUET_SCAN_SQL = """
@@ -142,4 +164,20 @@ ENTRIES = {
     "parquet_roundtrip_raw": parquet_roundtrip_raw,
     "calls_archive_by_year": calls_archive_by_year,
     "calls_csv_ingest": calls_csv_ingest,
+    "feed_quality_by_file": feed_quality_by_file,
 }
+
+# Fields are counted as commas outside double-quoted fields, plus one.
+FEED_QUALITY_BY_FILE_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_matches(line, '^\\s*$') AS blank,
+         length(regexp_replace(line, '"([^"]|"")*"', '', 'g'))
+           - length(replace(regexp_replace(line, '"([^"]|"")*"', '', 'g'), ',', '')) + 1 AS nf
+  FROM call_csv_lines)
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE line_no > 1 AND blank) AS n_blank,
+       count(*) FILTER (WHERE line_no > 1 AND NOT blank AND nf = 28) AS n_good,
+       count(*) FILTER (WHERE line_no > 1 AND NOT blank AND nf <> 28) AS n_bad
+FROM l GROUP BY file_name
+"""

@@ -65,6 +65,7 @@ CASES = [
     (archives.parquet_roundtrip_enriched, archives.PARQUET_ROUNDTRIP_ENRICHED_SQL),
     (archives.parquet_roundtrip_raw, archives.PARQUET_ROUNDTRIP_RAW_SQL),
     (archives.calls_archive_by_year, archives.CALLS_ARCHIVE_BY_YEAR_SQL),
+    (archives.feed_quality_by_file, archives.FEED_QUALITY_BY_FILE_SQL),
     (streaming_calls.stream_calls_archive, streaming_calls.STREAM_CALLS_ARCHIVE_SQL),
     (streaming_calls.stream_fire_month_counts, streaming_calls.STREAM_FIRE_MONTH_COUNTS_SQL),
     (streaming_calls.stream_call_type_frequency, streaming_calls.STREAM_CALL_TYPE_FREQUENCY_SQL),
