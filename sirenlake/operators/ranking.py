@@ -74,12 +74,17 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     (one narrow column) and the final positions are both read from those
     stored files, so they agree even if tasks are retried or executors lost;
     two separate sorts could sample different range bounds.  Equal sort keys
-    receive consecutive positions in an unspecified order.
+    receive consecutive positions in an unspecified order, and a row number
+    as the final sort key keeps a heavily repeated key from landing in one
+    task.
     """
     spark = df.sparkSession
     path = new_output_path(spark, "positions")
-    df.orderBy(*order).select(
-        "*",
+    # The last sort key numbers the input rows, so even one value shared by a
+    # third of all rows is split by the range bounds over many tasks.
+    sequenced = df.select("*", F.monotonically_increasing_id().alias("_sl_seq"))
+    sequenced.orderBy(*order, F.col("_sl_seq")).select(
+        *[F.col(c) for c in df.columns],
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_MID),
     ).write.parquet(path)

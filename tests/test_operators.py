@@ -182,3 +182,11 @@ def test_heavy_hitters_on_high_cardinality_keys(spark):
     assert 900 <= got["heavy"] <= 900 + 0.001 * n
     assert 300 <= got[None] <= 300 + 0.001 * n
     assert all(v > 0.01 * n for v in got.values())
+
+
+def test_global_position_splits_a_repeated_key(spark):
+    # Invented input where most rows share one sort key.
+    df = spark.range(0, 6000).select(F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id")).alias("v"))
+    got = with_global_position(df.repartition(12), [F.asc("v")]).toPandas().sort_values("position")
+    assert list(got["position"]) == list(range(1, 6001))
+    assert list(got["v"]) == sorted(got["v"])
