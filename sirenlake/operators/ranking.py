@@ -1,4 +1,4 @@
-"""Frequencies, top-k, global positions and dense ranks.
+"""Frequencies, top-k, global positions, dense ranks and exact percentiles.
 
 Scale notes
 -----------
@@ -20,6 +20,8 @@ Scale notes
 * Ranks are joined back to the rows with ``join_bounded``: the ranked pairs
   are checkpointed and counted, and broadcast only when the count is small,
   so the full table is not shuffled to meet them.
+* ``exact_percentiles`` finds each group's nearest-rank values by their
+  global position, so no group is ever gathered into one task.
 """
 
 from __future__ import annotations
