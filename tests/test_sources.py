@@ -147,3 +147,14 @@ def test_calls_round_trip_through_csv_and_parquet(spark, data_root, scratch):
 
     pq = write_overwrite(calls, os.path.join(scratch, f"rt-pq-{uuid.uuid4().hex}"))
     assert pq.exceptAll(calls).count() == 0 and calls.exceptAll(pq).count() == 0
+
+
+def test_ingest_rerun_leaves_one_copy(spark, scratch):
+    from sirenlake.plans.archives import ingest_call_lines
+
+    lines = _lines(spark, [_record(), _record(RowID="2-E1"), "x,y", ""])
+    base = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
+    first = sorted(tuple(r) for r in ingest_call_lines(lines, f"{base}/calls", f"{base}/q").collect())
+    again = sorted(tuple(r) for r in ingest_call_lines(lines, f"{base}/calls", f"{base}/q").collect())
+    assert first == again and len(again) == 2
+    assert spark.read.parquet(f"{base}/q").count() == 1
