@@ -55,6 +55,26 @@ def top_key_per_group(counts: DataFrame, group: str, key: str) -> DataFrame:
     return counts.withColumn("_sl_rn", F.row_number().over(w)).where("_sl_rn = 1").drop("_sl_rn")
 
 
+def monthly_by_priority(calls: DataFrame, priorities=(2, 3)) -> DataFrame:
+    """Calls per (Year, Month) with one count column per final priority, plus the rest.
+
+    The pivot values are given, so Spark makes no extra pass to find them;
+    priorities outside the list (and NULL) are counted in ``other``.
+    """
+    d = call_date(calls)
+    dated = calls.where(d.isNotNull()).select(
+        F.year(d).alias("Year"), F.month(d).alias("Month"),
+        F.when(F.col("FinalPriority").isin(list(priorities)), F.col("FinalPriority").cast("string"))
+        .otherwise(F.lit("other")).alias("_sl_priority"),
+    )
+    labels = [str(p) for p in priorities] + ["other"]
+    wide = dated.groupBy("Year", "Month").pivot("_sl_priority", labels).agg(F.count(F.lit(1)))
+    return wide.select(
+        "Year", "Month",
+        *[F.coalesce(F.col(v), F.lit(0)).cast("bigint").alias(f"priority_{v}") for v in labels],
+    )
+
+
 def delay_stats_by_neighborhood(calls: DataFrame) -> DataFrame:
     """Per neighborhood: mean of non-NULL delays, their count, and the rows."""
     return calls.groupBy("Neighborhood").agg(
@@ -225,6 +245,11 @@ def delay_least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_calls_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per year and month split by final priority (2, 3, other), for staffing reviews."""
+    return monthly_by_priority(_calls(spark, tables_dir))
+
+
 def delay_percentiles_by_battalion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 90th percentile of response delay per battalion and year.
 
@@ -378,4 +403,13 @@ ENTRIES = {
     "sampled_corr_matrix": sampled_corr_matrix,
     "delay_least_squares_fit": delay_least_squares_fit,
     "delay_percentiles_by_battalion": delay_percentiles_by_battalion,
+    "monthly_calls_by_priority": monthly_calls_by_priority,
 }
+
+MONTHLY_CALLS_BY_PRIORITY_SQL = CALL_DAYS + """
+SELECT CAST(year(call_day) AS INT) AS Year, CAST(month(call_day) AS INT) AS Month,
+       count(*) FILTER (WHERE FinalPriority = 2) AS priority_2,
+       count(*) FILTER (WHERE FinalPriority = 3) AS priority_3,
+       count(*) FILTER (WHERE FinalPriority IS NULL OR FinalPriority NOT IN (2, 3)) AS priority_other
+FROM calls WHERE call_day IS NOT NULL GROUP BY 1, 2
+"""

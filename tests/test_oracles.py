@@ -56,6 +56,7 @@ CASES = [
     (breakdowns.duplicate_rowid_report, breakdowns.DUPLICATE_ROWID_REPORT_SQL),
     (breakdowns.units_per_call, breakdowns.UNITS_PER_CALL_SQL),
     (breakdowns.delay_percentiles_by_battalion, breakdowns.DELAY_PERCENTILES_BY_BATTALION_SQL),
+    (breakdowns.monthly_calls_by_priority, breakdowns.MONTHLY_CALLS_BY_PRIORITY_SQL),
     (revenue.dense_rank_top_n, revenue.DENSE_RANK_TOP_N_SQL),
     (revenue.revenue_rank_job, revenue.REVENUE_RANK_JOB_SQL),
     (revenue.revenue_rank_summary, revenue.REVENUE_RANK_SUMMARY_SQL),
