@@ -18,13 +18,23 @@ def _fresh(scratch, name):
     return os.path.join(scratch, f"{name}-{uuid.uuid4().hex}")
 
 
+_ARRIVALS = iter(range(1_700_000_000, 1_800_000_000, 10))
+
+
 def _drop_file(df, folder, name):
-    """Write one Parquet file into the stream's source folder."""
+    """Write one Parquet file into the stream's source folder.
+
+    Each file gets a later modification time than the one before, so the
+    stream takes files in the order they were dropped.
+    """
     tmp = folder + "-staging-" + name
     df.coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
-    os.rename(os.path.join(tmp, part), os.path.join(folder, f"{name}.parquet"))
+    target = os.path.join(folder, f"{name}.parquet")
+    os.rename(os.path.join(tmp, part), target)
+    arrival = next(_ARRIVALS)
+    os.utime(target, (arrival, arrival))
 
 
 def test_restarts_neither_lose_nor_repeat(spark, scratch):
