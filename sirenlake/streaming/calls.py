@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.functions.dates import call_date
 from sirenlake.functions.predicates import FIRE_PATTERN, is_fire
@@ -19,32 +20,41 @@ from sirenlake.streaming.common import (
 LISTED = ["CallNumber", "CallType", "CallDate", "City", "Neighborhood", "RowID", "Delay"]
 
 
-def archive_stream(calls: DataFrame, archive: str, checkpoint: str) -> DataFrame:
-    """Append every arriving row to a Parquet archive; return the archive.
+def archive_writer(calls: DataFrame, archive: str) -> DataStreamWriter:
+    """A stream writer appending every arriving row to a Parquet archive.
 
     The file sink records each committed batch in its log, and readers of
     the folder see only committed files, so a restart repeats nothing.
+    Start it with a checkpoint location and any trigger.
     """
-    writer = calls.writeStream.format("parquet").option("path", archive).outputMode("append")
-    run_until_drained(writer, checkpoint)
+    return calls.writeStream.format("parquet").option("path", archive).outputMode("append")
+
+
+def archive_stream(calls: DataFrame, archive: str, checkpoint: str) -> DataFrame:
+    """Drain the stream into the archive; return the archive."""
+    run_until_drained(archive_writer(calls, archive), checkpoint)
     return calls.sparkSession.read.parquet(archive)
 
 
-def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str) -> DataFrame:
-    """Running row counts per key, kept in checkpointed state.
+def running_counts_writer(calls: DataFrame, keys: list[str], out: str) -> DataStreamWriter:
+    """A stream writer keeping running row counts per key in checkpointed state.
 
     Each micro-batch emits only the keys it changed (update mode) into its
-    own folder; the current totals are the latest emitted value per key.
-    No watermark: late rows always count.
+    own folder, which a replay overwrites; ``latest_per_key`` reads the
+    current totals.  No watermark: late rows always count.
     """
     counts = calls.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch_folder(out))
-    run_until_drained(writer, checkpoint)
+    return counts.writeStream.outputMode("update").foreachBatch(write_batch_folder(out))
+
+
+def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str) -> DataFrame:
+    """Drain the stream into running counts; return the current totals."""
+    run_until_drained(running_counts_writer(calls, keys, out), checkpoint)
     return latest_per_key(calls.sparkSession, out, keys, ["n"])
 
 
-def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Emit each distinct full row once across the whole stream.
+def distinct_writer(calls: DataFrame, out: str) -> DataStreamWriter:
+    """A stream writer emitting each distinct full row once across the whole stream.
 
     The state store remembers the 16-byte fingerprint of every row seen,
     not the row itself, which keeps state a small fraction of the data
@@ -53,14 +63,18 @@ def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """
     keyed = calls.withColumn("_sl_row_key", row_fingerprint(calls))
     distinct = keyed.dropDuplicates(["_sl_row_key"]).drop("_sl_row_key")
-    writer = distinct.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_until_drained(writer, checkpoint)
+    return distinct.writeStream.format("parquet").option("path", out).outputMode("append")
+
+
+def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Drain the stream through the dedup; return the distinct rows emitted."""
+    run_until_drained(distinct_writer(calls, out), checkpoint)
     return calls.sparkSession.read.parquet(out)
 
 
-def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str = "14 days",
-                   type_like: str | None = FIRE_PATTERN) -> DataFrame:
-    """Fire calls per Monday-to-Sunday week of the call date, closed after ``lateness``.
+def weekly_windows_writer(calls: DataFrame, out: str, lateness: str = "14 days",
+                          type_like: str | None = FIRE_PATTERN) -> DataStreamWriter:
+    """A stream writer of fire calls per Monday-to-Sunday week, closed after ``lateness``.
 
     Event time is the call date at midnight UTC.  A week is emitted once the
     watermark (latest date seen minus ``lateness``) passes its end; rows for
@@ -84,8 +98,13 @@ def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str =
             "n",
         )
     )
-    writer = weeks.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_until_drained(writer, checkpoint)
+    return weeks.writeStream.format("parquet").option("path", out).outputMode("append")
+
+
+def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str = "14 days",
+                   type_like: str | None = FIRE_PATTERN) -> DataFrame:
+    """Drain the stream into closed weekly counts; return the weeks emitted so far."""
+    run_until_drained(weekly_windows_writer(calls, out, lateness, type_like), checkpoint)
     return calls.sparkSession.read.parquet(out)
 
 

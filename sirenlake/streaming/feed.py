@@ -11,6 +11,7 @@ every good line exactly once however often the job restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.schema import CALL_COLUMNS
 from sirenlake.sources.calls import split_call_records
@@ -26,15 +27,18 @@ def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.text(folder, wholetext=True).select("value", "_metadata")
 
 
-def ingest_feed_stream(
+def feed_ingest_writer(
     spark: SparkSession,
     source: str,
     archive: str,
     quarantine: str,
-    checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Run the feed ingest until every present file is taken; return the archive."""
+) -> DataStreamWriter:
+    """A stream writer validating new feed files into the archive and quarantine.
+
+    Start it with a checkpoint location and any trigger (a processing-time
+    trigger for a standing ingest).
+    """
     files = read_feed_stream(spark, source, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +46,20 @@ def ingest_feed_stream(
         bad.write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COL}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{archive}/{BATCH_COL}={batch_id}")
 
-    run_until_drained(files.writeStream.foreachBatch(store), checkpoint)
+    return files.writeStream.foreachBatch(store)
+
+
+def ingest_feed_stream(
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    quarantine: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the feed ingest until every present file is taken; return the archive."""
+    writer = feed_ingest_writer(spark, source, archive, quarantine, max_files_per_trigger)
+    run_until_drained(writer, checkpoint)
     return read_feed_archive(spark, archive)
 
 

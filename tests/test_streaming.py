@@ -115,3 +115,19 @@ def test_row_fingerprint_separates_null_positions(spark):
     keys = [r[0] for r in df.select(row_fingerprint(df)).collect()]
     assert len(set(keys)) == 4
     assert keys[0] == keys[2] and keys[3] == keys[4] and keys[0] != keys[1] and keys[0] != keys[5]
+
+
+def test_standing_archive_with_processing_time_trigger(spark, scratch):
+    from sirenlake.streaming.calls import archive_writer
+
+    calls = calls_from(spark, EDGE_ROWS)
+    src, out = _fresh(scratch, "live"), _fresh(scratch, "liveout")
+    _drop_file(calls, src, "f0")
+    stream = read_parquet_stream(spark, src, calls.schema)
+    query = (archive_writer(stream, f"{out}/archive").option("checkpointLocation", f"{out}/ck")
+             .trigger(processingTime="1 second").start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{out}/archive").count() == len(EDGE_ROWS)
