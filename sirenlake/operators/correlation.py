@@ -25,11 +25,13 @@ def corr_matrix(
     df: DataFrame,
     cols: Sequence[str] | None = None,
     nulls: str = "zero",
+    with_count: bool = False,
 ) -> DataFrame:
     """Pearson coefficient of every unordered pair of ``cols`` (schema order, no diagonal).
 
     ``cols`` defaults to the 32-bit integer and float columns.  Returns
     ``col_a, col_b, corr``; NULL where undefined, NaN when a NaN is used.
+    With ``with_count`` a column ``n`` gives the rows each coefficient uses.
     """
     cols = list(cols) if cols is not None else columns_of_type(df)
     pairs = _pairs(cols)
@@ -41,19 +43,28 @@ def corr_matrix(
         x = {c: as_double(c, "zero") for c in cols}
         spread = [F.regr_sxx(x[c], x[c]).alias(f"_v{i}") for i, c in enumerate(cols)]
         co = [F.regr_sxy(x[a], x[b]).alias(f"_c{j}") for j, (a, b) in enumerate(pairs)]
-        moments = df.agg(*spread, *co)
+        counts = [F.count(F.lit(1)).alias("_n")] if with_count else []
+        moments = df.agg(*spread, *co, *counts)
         idx = {c: i for i, c in enumerate(cols)}
         exprs = [
             pearson_from_moments(F.col(f"_c{j}"), F.col(f"_v{idx[a]}"), F.col(f"_v{idx[b]}"))
             for j, (a, b) in enumerate(pairs)
         ]
+        ns = [F.col("_n")] * len(pairs)
         row = moments
     else:
-        row = df.agg(*[pearson(a, b, nulls).alias(f"_r{j}") for j, (a, b) in enumerate(pairs)])
+        aggs = [pearson(a, b, nulls).alias(f"_r{j}") for j, (a, b) in enumerate(pairs)]
+        if with_count:
+            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"_n{j}") for j, (a, b) in enumerate(pairs)]
+        row = df.agg(*aggs)
         exprs = [F.col(f"_r{j}") for j in range(len(pairs))]
+        ns = [F.col(f"_n{j}") for j in range(len(pairs))]
     structs = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), e.alias("corr"))
-        for (a, b), e in zip(pairs, exprs)
+        F.struct(
+            F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), e.alias("corr"),
+            *([n.cast("bigint").alias("n")] if with_count else []),
+        )
+        for (a, b), e, n in zip(pairs, exprs, ns)
     ]
     return row.select(F.inline(F.array(*structs)))
 

@@ -230,12 +230,12 @@ def approx_fire_neighborhood_counts(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def sampled_corr_matrix(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """The numeric correlation matrix on a Bernoulli sample of the calls.
+    """The numeric correlation matrix on a Bernoulli sample of the calls, with the rows sampled.
 
     Sampling is per row inside each scan task (no shuffle), so the cost falls
-    with ``fraction`` while the estimate stays unbiased in expectation.
+    with ``fraction``; ``n`` tells how many rows each coefficient rests on.
     """
-    return corr_matrix(_calls(spark, tables_dir).sample(fraction=fraction, seed=seed))
+    return corr_matrix(_calls(spark, tables_dir).sample(fraction=fraction, seed=seed), with_count=True)
 
 
 def delay_least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,3 +121,12 @@ def test_timestamp_parsing(spark):
     assert got[2:] == [None, None, None, None]
     day = df.select(parse_timestamp(F.lit("03/05/2018")).alias("t")).first()["t"]
     assert (day.year, day.month, day.day, day.hour) == (2018, 3, 5, 0)
+
+
+def test_matrix_counts_rows_per_pair(spark, calls):
+    got = {(r["col_a"], r["col_b"]): (r["corr"], r["n"])
+           for r in corr_matrix(calls, ["NumAlarms", "Delay"], nulls="drop", with_count=True).collect()}
+    corr, n = got[("NumAlarms", "Delay")]
+    assert n == 8 and round(corr, 6) == 0.730462
+    zero = corr_matrix(calls, ["NumAlarms", "Delay"], with_count=True).collect()
+    assert zero[0]["n"] == 11

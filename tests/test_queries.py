@@ -63,6 +63,8 @@ def test_least_squares_fit_matches_numpy(spark, tables):
 def test_sampled_matrix_shape(spark, tables):
     got = breakdowns.sampled_corr_matrix(spark, tables).collect()
     assert len(got) == 21
+    total = read_table(spark, tables, "fire_calls").count()
+    assert len({r["n"] for r in got}) == 1 and 0.05 * total < got[0]["n"] < 0.15 * total
     for r in got:
         assert r["corr"] is None or math.isnan(r["corr"]) or -1.0 - 1e-9 <= r["corr"] <= 1.0 + 1e-9
 
