@@ -1,9 +1,10 @@
-"""Single-operator analyses: projections, filters, sorts and derived columns.
+"""Projections, filters, sorts and derived columns.
 
-These are thin on purpose: each is one or two Spark operators with the
-dispatch semantics spelled out (exact text, NULL never matches, strict
-dates), so they compose with ``DataFrame.transform`` and Catalyst can push
-filters and column pruning into the scan.
+Most are one or two Spark operators with the dispatch semantics spelled out
+(exact text, NULL never matches, strict dates), so they compose with
+``DataFrame.transform`` and Catalyst can push filters and column pruning
+into the scan.  Positions along a sort use the distributed numbering of
+``sirenlake.operators.ranking``.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ def select_by_name(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def filter_sql(df: DataFrame, predicate: str) -> DataFrame:
-    """Rows for which a SQL predicate string is true (NULL drops the row)."""
+    """Rows for which a SQL predicate string is true (NULL drops the row).
+
+    Column names in the predicate resolve as the session resolves them:
+    without regard to case under Spark's default ``spark.sql.caseSensitive``.
+    """
     return df.where(predicate)
 
 
