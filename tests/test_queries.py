@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.plans import breakdowns, posts, primitives
 from sirenlake.session import read_table
@@ -127,3 +128,47 @@ def test_blog_ingest_brute_force(spark, tables):
     assert len(stored) == len(objs)
     want = Counter(o.get("Id") if _is_int(o.get("Id")) else None for o in objs)
     assert Counter(r["Id"] for r in stored) == want
+
+
+def test_sampled_matrix_matches_numpy_on_the_same_sample(spark, tables):
+    calls = read_table(spark, tables, "fire_calls")
+    cols = ["CallNumber", "IncidentNumber", "Zipcode", "FinalPriority", "NumAlarms",
+            "UnitSequenceInCallDispatch", "Delay"]
+    # NULL becomes 0 in Spark, where it stays distinct from NaN; pandas would merge them.
+    sample = calls.sample(fraction=0.1, seed=7).select(
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols]).toPandas()
+    got = {(r["col_a"], r["col_b"]): r for r in breakdowns.sampled_corr_matrix(spark, tables).collect()}
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            x, y = sample[a].to_numpy(), sample[b].to_numpy()
+            row = got[(a, b)]
+            assert row["n"] == len(sample)
+            if np.isnan(x).any() or np.isnan(y).any():
+                assert row["corr"] is not None and math.isnan(row["corr"])
+            elif x.std() == 0 or y.std() == 0:
+                assert row["corr"] is None
+            else:
+                assert math.isclose(row["corr"], float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_weekly_windows_on_the_table_match_exact_weeks(spark, tables):
+    from sirenlake.streaming.calls import stream_weekly_fire_windows
+
+    got = {r["week_start"]: (r["week_end"], r["n"]) for r in stream_weekly_fire_windows(spark, tables).collect()}
+    pdf = read_table(spark, tables, "fire_calls").select("CallType", "CallDate").toPandas()
+    counts = Counter()
+    for ctype, text in zip(pdf["CallType"], pdf["CallDate"]):
+        if ctype is None or "Fire" not in ctype or text is None or not re.fullmatch(r"\d{2}/\d{2}/\d{4}", text):
+            continue
+        try:
+            day = datetime.date(int(text[6:]), int(text[:2]), int(text[3:5]))
+        except ValueError:
+            continue
+        counts[day - datetime.timedelta(days=day.weekday())] += 1
+    assert got, "no week was closed"
+    # One batch holds the whole table, so every closed week holds all of its rows.
+    for start, (end, n) in got.items():
+        assert start.weekday() == 0 and end == start + datetime.timedelta(days=6)
+        assert n == counts[start]
+    latest = max(counts)
+    assert set(counts) - set(got) <= {w for w in counts if w > latest - datetime.timedelta(days=21)}
