@@ -61,6 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
             conf_dir = sc.getCheckpointDir().rsplit("/", 1)[0]
             if conf_dir.endswith("/rdd-checkpoints"):
                 conf_dir = conf_dir[: -len("/rdd-checkpoints")]
+            # A local folder comes back as a file: URI; keep the plain path.
+            if conf_dir.startswith("file://"):
+                conf_dir = conf_dir[len("file://"):]
+            elif conf_dir.startswith("file:"):
+                conf_dir = conf_dir[len("file:"):]
         if not conf_dir and sc.master.startswith("local"):
             # Local mode runs every executor in one process, so a local folder
             # is shared by all of them.  Keep it for the rest of the session.
