@@ -29,8 +29,14 @@ def as_double(c, nulls: str = "zero") -> Column:
 
 
 def pearson_from_moments(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Coefficient from co-moments; NULL when a variance is zero."""
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    """Coefficient from co-moments.
+
+    NULL when either variance is exactly zero (a constant column, or fewer
+    than two rows), even if the other column holds a NaN; otherwise a NaN
+    input gives NaN.
+    """
+    undefined = (sxx == F.lit(0.0)) | (syy == F.lit(0.0))
+    return F.when(undefined, F.lit(None).cast("double")).otherwise(F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
 def pearson(x, y, nulls: str = "zero") -> Column:

@@ -130,3 +130,16 @@ def test_matrix_counts_rows_per_pair(spark, calls):
     assert n == 8 and round(corr, 6) == 0.730462
     zero = corr_matrix(calls, ["NumAlarms", "Delay"], with_count=True).collect()
     assert zero[0]["n"] == 11
+
+
+def test_constant_column_wins_over_nan(spark):
+    # Invented rows: FinalPriority is constant, Delay holds a NaN.
+    t = calls_from(spark, [
+        ("a", "X", "01/02/2018", "SF", "N", 1, 3, float("nan")),
+        ("b", "X", "01/03/2018", "SF", "N", 2, 3, 1.0),
+        ("c", "X", "01/04/2018", "SF", "N", 3, 3, 2.0),
+    ])
+    m = {(r["col_a"], r["col_b"]): r["corr"] for r in corr_matrix(t, ["FinalPriority", "NumAlarms", "Delay"]).collect()}
+    assert m[("FinalPriority", "Delay")] is None
+    assert m[("FinalPriority", "NumAlarms")] is None
+    assert m[("NumAlarms", "Delay")] != m[("NumAlarms", "Delay")]
