@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_fingerprint(df: DataFrame) -> Column:
@@ -19,13 +20,18 @@ def row_fingerprint(df: DataFrame) -> Column:
 
     Two 64-bit xxHash values with different leading seeds, each over every
     column followed by its NULL flag (a NULL value is otherwise skipped by the
-    hash, so ``(a, NULL)`` and ``(NULL, a)`` would meet).  Doubles are hashed by
-    their canonical bits, so all NaNs agree.  With 10^12 distinct rows the
+    hash, so ``(a, NULL)`` and ``(NULL, a)`` would meet).  Floating values are
+    hashed by their canonical bits with -0.0 taken as 0.0, so equality is
+    Spark's grouping equality: all NaNs agree, and so do both zeros.  With 10^12 distinct rows the
     chance that any two share a fingerprint is about 10^-15.
     """
     parts = []
-    for c in df.columns:
-        parts += [F.col(c), F.isnull(F.col(c))]
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            # Spark's grouping counts -0.0 and 0.0 as equal; hash them alike.
+            c = F.when(c == F.lit(0.0), F.lit(0.0).cast(field.dataType)).otherwise(c)
+        parts += [c, F.isnull(F.col(field.name))]
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 

@@ -131,3 +131,12 @@ def test_standing_archive_with_processing_time_trigger(spark, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(f"{out}/archive").count() == len(EDGE_ROWS)
+
+
+def test_row_fingerprint_follows_grouping_equality(spark):
+    from sirenlake.operators.rows import row_fingerprint
+
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (float("nan"), "a")], "v double, s string")
+    keys = [r[0] for r in df.select(row_fingerprint(df)).collect()]
+    assert keys[0] == keys[1] != keys[2]
+    assert df.distinct().count() == len(set(keys))
