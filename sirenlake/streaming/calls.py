@@ -12,6 +12,7 @@ from sirenlake.operators.rows import row_fingerprint
 from sirenlake.session import new_output_path
 from sirenlake.streaming.common import (
     latest_per_key,
+    read_output,
     run_until_drained,
     stream_stored_table,
     write_batch_folder,
@@ -33,7 +34,7 @@ def archive_writer(calls: DataFrame, archive: str) -> DataStreamWriter:
 def archive_stream(calls: DataFrame, archive: str, checkpoint: str) -> DataFrame:
     """Drain the stream into the archive; return the archive."""
     run_until_drained(archive_writer(calls, archive), checkpoint)
-    return calls.sparkSession.read.parquet(archive)
+    return read_output(calls.sparkSession, archive, calls.schema)
 
 
 def running_counts_writer(calls: DataFrame, keys: list[str], out: str) -> DataStreamWriter:
@@ -49,8 +50,10 @@ def running_counts_writer(calls: DataFrame, keys: list[str], out: str) -> DataSt
 
 def running_counts(calls: DataFrame, keys: list[str], out: str, checkpoint: str) -> DataFrame:
     """Drain the stream into running counts; return the current totals."""
-    run_until_drained(running_counts_writer(calls, keys, out), checkpoint)
-    return latest_per_key(calls.sparkSession, out, keys, ["n"])
+    writer = running_counts_writer(calls, keys, out)
+    run_until_drained(writer, checkpoint)
+    schema = calls.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).schema
+    return latest_per_key(calls.sparkSession, out, keys, ["n"], schema)
 
 
 def distinct_writer(calls: DataFrame, out: str) -> DataStreamWriter:
@@ -69,7 +72,7 @@ def distinct_writer(calls: DataFrame, out: str) -> DataStreamWriter:
 def distinct_stream(calls: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain the stream through the dedup; return the distinct rows emitted."""
     run_until_drained(distinct_writer(calls, out), checkpoint)
-    return calls.sparkSession.read.parquet(out)
+    return read_output(calls.sparkSession, out, calls.schema)
 
 
 def weekly_windows_writer(calls: DataFrame, out: str, lateness: str = "14 days",
@@ -105,7 +108,7 @@ def weekly_windows(calls: DataFrame, out: str, checkpoint: str, lateness: str =
                    type_like: str | None = FIRE_PATTERN) -> DataFrame:
     """Drain the stream into closed weekly counts; return the weeks emitted so far."""
     run_until_drained(weekly_windows_writer(calls, out, lateness, type_like), checkpoint)
-    return calls.sparkSession.read.parquet(out)
+    return read_output(calls.sparkSession, out, "week_start date, week_end date, n bigint")
 
 
 # ---------------------------------------------------------------- entries

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,8 +55,20 @@ def write_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream's output folder, or an empty table of ``schema`` if no batch ever wrote one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str], schema=None) -> DataFrame:
     """Compact update-mode output: for each key, the values of its latest batch."""
-    updates = spark.read.parquet(path)
+    if schema is not None:
+        empty = spark.createDataFrame([], schema)
+        updates = read_output(spark, path, empty.withColumn(BATCH_COL, F.lit(0)).schema)
+    else:
+        updates = spark.read.parquet(path)
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_sl_latest")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_sl_latest.{v}").alias(v) for v in values])

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sirenlake.schema import CALL_COLUMNS
+from sirenlake.schema import CALL_COLUMNS, CALLS_SCHEMA
 from sirenlake.sources.calls import split_call_records
 from sirenlake.sources.text import lines_of_files
-from sirenlake.streaming.common import BATCH_COL, run_until_drained
+from sirenlake.streaming.common import BATCH_COL, read_output, run_until_drained
 
 
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,5 +64,5 @@ def ingest_feed_stream(
 
 
 def read_feed_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The ingested calls, without the batch folders' column."""
-    return spark.read.parquet(archive).select(*CALL_COLUMNS)
+    """The ingested calls, without the batch folders' column (empty before any file arrives)."""
+    return read_output(spark, archive, CALLS_SCHEMA).select(*CALL_COLUMNS)

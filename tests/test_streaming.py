@@ -140,3 +140,16 @@ def test_row_fingerprint_follows_grouping_equality(spark):
     keys = [r[0] for r in df.select(row_fingerprint(df)).collect()]
     assert keys[0] == keys[1] != keys[2]
     assert df.distinct().count() == len(set(keys))
+
+
+def test_drained_empty_sources_give_empty_results(spark, scratch):
+    calls = calls_from(spark, EDGE_ROWS)
+    src, out = _fresh(scratch, "empty"), _fresh(scratch, "emptyout")
+    os.makedirs(src)
+    stream = read_parquet_stream(spark, src, calls.schema)
+    assert archive_stream(stream, f"{out}/a", f"{out}/ck-a").count() == 0
+    counts = running_counts(stream.select("CallType"), ["CallType"], f"{out}/c", f"{out}/ck-c")
+    assert counts.columns == ["CallType", "n"] and counts.count() == 0
+    assert weekly_windows(stream, f"{out}/w", f"{out}/ck-w").columns == ["week_start", "week_end", "n"]
+    rows = ingest_feed_stream(spark, src, f"{out}/f", f"{out}/q", f"{out}/ck-f")
+    assert rows.columns == CALL_COLUMNS and rows.count() == 0
