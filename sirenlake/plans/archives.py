@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.dates import call_date, with_calendar
-from sirenlake.schema import CALL_COLUMNS
+from sirenlake.schema import CALL_COLUMNS, CALLS_SCHEMA
 from sirenlake.session import new_output_path, read_table
 from sirenlake.sources.calls import field_count, split_call_records
 from sirenlake.sources.text import is_blank
 from sirenlake.sources.parquet import read_parquet, read_year, write_by_year, write_new, write_overwrite
+from sirenlake.streaming.common import BATCH_COL, read_output, read_parquet_stream, run_until_drained
 
 YEAR = 2018
 LISTED = ["CallNumber", "CallType", "CallDate", "City", "Neighborhood", "RowID", "Delay"]
@@ -40,11 +41,11 @@ def archive_by_year(calls: DataFrame, path: str, year: int) -> DataFrame:
 
 
 def ingest_call_lines(lines: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:
-    """Validate raw CSV lines and store good rows and quarantined lines.
+    """Validate raw CSV lines in one batch and store good rows and quarantined lines.
 
     Both folders are overwritten, so re-running the job after a stop leaves
-    exactly one copy of every line: the result does not depend on restarts.
-    Task failures and lost executors are retried by Spark inside the job.
+    exactly one copy of every line.  ``ingest_call_lines_incremental`` is
+    the resumable form for large feeds.
     """
     rows, quarantine = split_call_records(lines)
     write_overwrite(quarantine, quarantine_path)
@@ -67,6 +68,36 @@ def feed_file_report(lines: DataFrame, width: int = len(CALL_COLUMNS), header_li
     )
 
 
+def ingest_call_lines_incremental(
+    spark: SparkSession,
+    folder: str,
+    archive: str,
+    quarantine: str,
+    checkpoint: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Validate the raw-line files of ``folder`` incrementally; return the archive.
+
+    The line files are read as a stream that processes what is present and
+    stops.  Its checkpoint records which files are done, so a stopped job
+    resumes with the files it had not finished; each batch writes its good
+    rows and quarantined lines to folders named by batch id, which a
+    replayed batch overwrites.  Lines are independent (each carries its
+    file and line number), so any split of the files gives the same result.
+    """
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder).schema
+    lines = read_parquet_stream(spark, folder, schema, glob, max_files_per_trigger)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = split_call_records(batch)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COL}={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{archive}/{BATCH_COL}={batch_id}")
+
+    run_until_drained(lines.writeStream.foreachBatch(store), checkpoint)
+    return read_output(spark, archive, CALLS_SCHEMA).select(*CALL_COLUMNS)
+
+
 # ---------------------------------------------------------------- entries
 
 
@@ -112,10 +143,12 @@ def calls_archive_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calls_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw CSV calls feed validated into a typed archive, bad lines quarantined."""
+    """The raw CSV calls feed validated into a typed archive, bad lines quarantined; resumable."""
     base = new_output_path(spark, "calls-ingest")
-    lines = read_table(spark, tables_dir, "call_csv_lines")
-    return ingest_call_lines(lines, f"{base}/calls", f"{base}/quarantine").select(*CALL_COLUMNS)
+    return ingest_call_lines_incremental(
+        spark, tables_dir, f"{base}/calls", f"{base}/quarantine", f"{base}/checkpoint",
+        glob="call_csv_lines.parquet",
+    )
 
 
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,3 +158,28 @@ def test_ingest_rerun_leaves_one_copy(spark, scratch):
     again = sorted(tuple(r) for r in ingest_call_lines(lines, f"{base}/calls", f"{base}/q").collect())
     assert first == again and len(again) == 2
     assert spark.read.parquet(f"{base}/q").count() == 1
+
+
+def test_incremental_ingest_resumes_by_file(spark, scratch):
+    from sirenlake.plans.archives import ingest_call_lines_incremental
+
+    folder = os.path.join(scratch, f"lines-{uuid.uuid4().hex}")
+    texts = [_record(), _record(RowID="2-E1"), "x,y", "", _record(RowID="3-E1")]
+    everything = _lines(spark, texts)
+    # The lines table split into three files, the last arriving after a stop.
+    for i, part in enumerate(everything.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        staging = os.path.join(scratch, f"stage-{uuid.uuid4().hex}")
+        part.coalesce(1).write.parquet(staging)
+        name = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.rename(os.path.join(staging, name), os.path.join(folder, f"lines-{i}.parquet"))
+        os.utime(os.path.join(folder, f"lines-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+        if i == 1:
+            out = os.path.join(scratch, f"inc-{uuid.uuid4().hex}")
+            ingest_call_lines_incremental(spark, folder, f"{out}/calls", f"{out}/q", f"{out}/ck",
+                                          max_files_per_trigger=1)
+    got = ingest_call_lines_incremental(spark, folder, f"{out}/calls", f"{out}/q", f"{out}/ck",
+                                        max_files_per_trigger=1)
+    want, bad = split_call_records(everything)
+    assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{out}/q").count() == bad.count() == 1
