@@ -96,8 +96,10 @@ def weekly_windows_writer(calls: DataFrame, out: str, lateness: str = "14 days",
         .groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(
-            F.to_date(F.col("w.start")).alias("week_start"),
-            F.date_sub(F.to_date(F.col("w.end")), 1).alias("week_end"),
+            # From epoch seconds, not to_date(), which would read the UTC
+            # midnight in the session time zone and could shift the day.
+            F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("week_start"),
+            F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int") + 6).alias("week_end"),
             "n",
         )
     )

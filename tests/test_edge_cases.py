@@ -143,3 +143,19 @@ def test_constant_column_wins_over_nan(spark):
     assert m[("FinalPriority", "Delay")] is None
     assert m[("FinalPriority", "NumAlarms")] is None
     assert m[("NumAlarms", "Delay")] != m[("NumAlarms", "Delay")]
+
+
+def test_wall_clock_survives_session_time_zone(spark):
+    import datetime
+
+    from sirenlake.functions.dates import parse_12h_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 02:30 on 11 March 2018 does not exist in Los Angeles (clocks jump to 03:00).
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("03/11/2018 02:30:00 AM",), ("11/04/2018 01:30:00 AM",)], "s string")
+        got = [r[0] for r in df.select(parse_12h_timestamp("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [datetime.datetime(2018, 3, 11, 2, 30), datetime.datetime(2018, 11, 4, 1, 30)]

@@ -153,3 +153,18 @@ def test_drained_empty_sources_give_empty_results(spark, scratch):
     assert weekly_windows(stream, f"{out}/w", f"{out}/ck-w").columns == ["week_start", "week_end", "n"]
     rows = ingest_feed_stream(spark, src, f"{out}/f", f"{out}/q", f"{out}/ck-f")
     assert rows.columns == CALL_COLUMNS and rows.count() == 0
+
+
+def test_weekly_windows_ignore_session_time_zone(spark, scratch):
+    rows = [(f"a{i}", "Structure Fire", "01/02/2018", "SF", "N", 1, 3, 1.0) for i in range(2)]
+    calls = calls_from(spark, rows + [("z", "Outside Fire", "03/01/2018", "SF", "N", 1, 3, 1.0)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        src, out = _fresh(scratch, "tz"), _fresh(scratch, "tzout")
+        _drop_file(calls, src, "f0")
+        got = weekly_windows(read_parquet_stream(spark, src, calls.schema), f"{out}/w", f"{out}/ck")
+        weeks = {str(r["week_start"]): (str(r["week_end"]), r["n"]) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert weeks["2018-01-01"] == ("2018-01-07", 2)
