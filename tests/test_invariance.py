@@ -1,4 +1,4 @@
-"""Answers do not depend on ANSI mode or on how the input is partitioned."""
+"""Answers do not depend on ANSI mode, the session time zone or how the input is partitioned."""
 
 import os
 
@@ -42,3 +42,10 @@ def test_same_under_ansi_and_partitioning(spark, calls, name):
     reshuffled = spark_rows(fn(calls.repartition(7)))
     assert_same_rows(lenient, strict)
     assert_same_rows(reshuffled, strict)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert_same_rows(spark_rows(fn(calls)), strict)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
