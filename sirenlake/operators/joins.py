@@ -5,7 +5,8 @@ shared checkpoint folder, so it survives lost executors and its lineage is
 cut), counts it, and broadcasts it only when the count proves it small.
 Otherwise it falls back to a shuffle join, where adaptive execution splits
 skewed keys.  The large side is then never shuffled just to meet a side
-that turned out to be tiny.
+that turned out to be tiny, and either way the derived side is computed
+once: the join reads it from the checkpoint instead of recomputing it.
 """
 
 from __future__ import annotations
