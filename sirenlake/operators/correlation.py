@@ -21,22 +21,44 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return list(itertools.combinations(cols, 2))
 
 
+# Aggregate buffer fields per co-moment: count, two means and the co-moment.
+_FIELDS_PER_COMOMENT = 4
+
+
+def _session_field_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.codegen.maxFields", "100"))
+
+
 def corr_matrix(
     df: DataFrame,
     cols: Sequence[str] | None = None,
     nulls: str = "zero",
     with_count: bool = False,
+    layout: str | None = None,
 ) -> DataFrame:
     """Pearson coefficient of every unordered pair of ``cols`` (schema order, no diagonal).
 
     ``cols`` defaults to the 32-bit integer and float columns.  Returns
     ``col_a, col_b, corr``; NULL where undefined, NaN when a NaN is used.
     With ``with_count`` a column ``n`` gives the rows each coefficient uses.
+
+    Both layouts read the data once.  ``"wide"`` keeps every pair's buffers
+    in one aggregate row; ``"long"`` turns each row into one entry per pair
+    and aggregates by pair, which stays inside whole-stage code generation
+    however many pairs there are.  By default the wide layout is used when
+    its buffers fit the session's ``spark.sql.codegen.maxFields``.
     """
     cols = list(cols) if cols is not None else columns_of_type(df)
     pairs = _pairs(cols)
     if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
+        schema = "col_a string, col_b string, corr double" + (", n bigint" if with_count else "")
+        return df.sparkSession.createDataFrame([], schema)
+    if layout is None:
+        per_pair = 1 if nulls == "zero" else 3
+        fields = _FIELDS_PER_COMOMENT * per_pair * len(pairs) + (3 * len(cols) if nulls == "zero" else 0)
+        layout = "wide" if fields <= _session_field_limit(df) else "long"
+    if layout == "long":
+        return _corr_matrix_long(df, cols, pairs, nulls, with_count)
     if nulls == "zero":
         # No NULL survives coalesce, so each column's spread is the same for
         # every pair: compute it once per column, and one co-moment per pair.
@@ -69,6 +91,30 @@ def corr_matrix(
     return row.select(F.inline(F.array(*structs)))
 
 
+def _corr_matrix_long(df: DataFrame, cols, pairs, nulls: str, with_count: bool) -> DataFrame:
+    entries = F.array(*[
+        F.struct(
+            F.lit(j).alias("pair"), as_double(a, nulls).alias("x"), as_double(b, nulls).alias("y")
+        )
+        for j, (a, b) in enumerate(pairs)
+    ])
+    per_pair = df.select(F.inline(entries)).groupBy("pair").agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"),
+    )
+    names = F.element_at(
+        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs]), F.col("pair") + 1
+    )
+    return per_pair.select(
+        names["a"].alias("col_a"),
+        names["b"].alias("col_b"),
+        pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("corr"),
+        *([F.col("n").cast("bigint").alias("n")] if with_count else []),
+    )
+
+
 def corr_by_group(
     df: DataFrame, group, x: str, y: str, nulls: str = "zero", name: str = "corr"
 ) -> DataFrame:
