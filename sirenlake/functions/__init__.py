@@ -3,6 +3,7 @@
 from sirenlake.functions.dates import (
     CALL_DATE_FORMAT,
     call_date,
+    call_in_year,
     in_year,
     parse_date,
     parse_loose_mdy_date,
@@ -17,6 +18,7 @@ __all__ = [
     "CALL_DATE_FORMAT",
     "FIRE_PATTERN",
     "call_date",
+    "call_in_year",
     "city_in",
     "in_year",
     "is_fire",

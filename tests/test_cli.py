@@ -18,3 +18,11 @@ def test_list_and_run(spark, data_root, scratch, capsys):
     out = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
     assert main(["flagship_fire_neighborhoods", os.path.join(data_root, "sf0.01"), "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["Neighborhood", "n"]
+
+
+def test_unknown_analysis_is_refused(capsys):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["no_such_analysis", "/nowhere"])
+    assert "unknown analysis" in capsys.readouterr().err
