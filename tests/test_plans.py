@@ -94,3 +94,18 @@ def test_job_counting_questions_share_one_scan(spark, tables):
     # one for the correlation matrix.
     assert final_plan(jobs.declared_questions(calls)).count("FileScan") == 3
     assert final_plan(jobs.inferred_questions(calls)).count("FileScan") == 2
+
+
+def test_correlation_matrix_keeps_codegen_under_default_limit(spark, tables):
+    from sirenlake.operators.correlation import corr_matrix
+
+    calls = read_table(spark, tables, "fire_calls")
+    before = spark.conf.get("spark.sql.codegen.maxFields")
+    try:
+        spark.conf.set("spark.sql.codegen.maxFields", "100")
+        text = final_plan(corr_matrix(calls, nulls="drop"))
+    finally:
+        spark.conf.set("spark.sql.codegen.maxFields", before)
+    aggregates = [line for line in text.splitlines() if "HashAggregate" in line]
+    assert aggregates and all("*(" in line for line in aggregates)
+    assert text.count("FileScan") == 1
