@@ -22,8 +22,10 @@ from sirenlake.session import RECOMMENDED_CONF
 
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("sirenlake").getOrCreate()
+    launched = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None and spark.conf.isModifiable(key):
+        # Keys the launch configuration sets are left as they are.
+        if not launched.contains(key) and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 
