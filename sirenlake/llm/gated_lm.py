@@ -105,9 +105,18 @@ class Vocabulary:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Take the most frequent words, a bounded number, and sum up the rest by ending."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toArrow()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    endings = top["ending"].to_numpy()
+    # How many words reach each count, by steps of a few percent, tells where to cut without a sort.
+    step = F.floor(F.log2("n") * 16)
+    least, room = None, SHARED_COUNTS
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    top = counts.where(step >= (least if least is not None else 1 << 20)).toArrow()
+    words, n, endings = (top[c].to_numpy() for c in ("word", "n", "ending"))
+    order = np.lexsort((words, -n))
+    words, n, endings = words[order].view(np.uint64), n[order], endings[order]
     numbers = np.full(len(words), -1, dtype=np.int64)
     frequent = np.flatnonzero(words != END)[:FREQUENT_WORDS]
     numbers[frequent] = np.arange(len(frequent))

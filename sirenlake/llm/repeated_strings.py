@@ -356,9 +356,14 @@ def remove_repeated_strings(docs: DataFrame, large_bucket: int = LARGE_BUCKET) -
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut from ``text``; a character cut in half goes whole."""
-    left = F.decode("kept", F.lit("UTF-8"))
-    return remove_repeated_strings(docs).withColumn("text", left).select(docs.columns)
+    """``docs`` with repeated strings cut from ``text``; a character cut in half goes whole.
+
+    In texts that lose something, replacement characters (U+FFFD) go as well.
+    """
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = remove_repeated_strings(docs.withColumnRenamed("n_removed", "__n") if "n_removed" in docs.columns else docs)
+    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
+    return cut.withColumn("text", text).select(*[F.col("__n").alias(c) if c == "n_removed" else c for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

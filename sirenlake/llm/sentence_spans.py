@@ -20,7 +20,7 @@ from sirenlake.llm.common import identified, store
 from sirenlake.session import read_table
 
 SPAN_SENTENCES = 3
-# Spans with fewer words (such as "Yes. No. Why?") repeat by chance and don't count.
+# Spans of fewer words (such as "Yes. No. Why?") repeat by chance, so they grow until they have as many.
 MIN_WORDS = 10
 # Longer sentences are cut after so many words, so that a passage of a few long ones has spans too.
 MAX_SENTENCE_WORDS = 16
@@ -34,42 +34,59 @@ def split_sentences(text: str) -> list[str]:
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, at a line
     break, or after ``MAX_SENTENCE_WORDS`` words.
     """
-    return _SENTENCE.findall(text) or ([text] if text else [])
+    if not text.strip():
+        return [text] if text else []
+    return _SENTENCE.findall(text)
+
+
+def span_bounds(words: np.ndarray) -> list[tuple[int, int]]:
+    """First sentence and end of every span, given the number of words of each sentence.
+
+    There is one that starts with, and one that ends with, each sentence, as
+    short as the limits allow; mostly they coincide.
+    """
+    n = len(words)
+    total = np.append(0, np.cumsum(words))
+    first = np.arange(n)
+    end = np.maximum(first + SPAN_SENTENCES, np.searchsorted(total, total[:-1] + MIN_WORDS))
+    start = np.minimum(first + 1 - SPAN_SENTENCES, np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1)
+    ahead, behind = end <= n, start >= 0
+    return sorted({*zip(first[ahead].tolist(), end[ahead].tolist(), strict=True),
+                   *zip(start[behind].tolist(), (first[behind] + 1).tolist(), strict=True)})
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        h1, h2, row, at = [], [], [], []
+        h1, h2, row, at, size = [], [], [], [], []
         for i, text in enumerate(batch.column("text")):
             sentences = [" ".join(s.split()) for s in split_sentences(text.as_py())]
-            words = np.array([s.count(" ") + 1 for s in sentences])
-            for j in range(len(sentences) - SPAN_SENTENCES + 1):
-                if words[j : j + SPAN_SENTENCES].sum() >= MIN_WORDS:
-                    digest = xxhash.xxh3_128_intdigest("\n".join(sentences[j : j + SPAN_SENTENCES]))
-                    h1.append(digest >> 64)
-                    h2.append(digest & (2**64 - 1))
-                    row.append(i)
-                    at.append(j)
+            for start, end in span_bounds(np.array([s.count(" ") + 1 for s in sentences], dtype=np.int64)):
+                digest = xxhash.xxh3_128_intdigest("\n".join(sentences[start:end]))
+                h1.append(digest >> 64)
+                h2.append(digest & (2**64 - 1))
+                row.append(i)
+                at.append(start)
+                size.append(end - start)
         rows = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays([
             *(pa.array(np.array(h, dtype=np.uint64).view(np.int64)) for h in (h1, h2)),
-            batch.column("doc").take(rows), batch.column("text_hash").take(rows), pa.array(at, pa.int32()),
-        ], names=["h1", "h2", "doc", "text_hash", "at"])
+            batch.column("doc").take(rows), batch.column("text_hash").take(rows), pa.array(at, pa.int32()), pa.array(size, pa.int32()),
+        ], names=["h1", "h2", "doc", "text_hash", "at", "size"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans that also occur earlier: ``doc, text_hash, at`` (number of the first sentence, from 0).
+    """Spans that also occur earlier: ``doc, text_hash, at, size`` (first sentence, from 0, and how many).
 
     ``docs`` comes from :func:`identified`.
     """
     spans = store(
-        docs.select("doc", "text_hash", "text").mapInArrow(_spans, "h1 long, h2 long, doc long, text_hash long, at int"),
+        docs.select("doc", "text_hash", "text").mapInArrow(_spans, "h1 long, h2 long, doc long, text_hash long, at int, size int"),
         "sentence-spans")
     position = F.struct("doc", "at")
     firsts = store(
         spans.groupBy("h1", "h2").agg(F.min(position).alias("first"), F.max(position).alias("last"))
         .where("first <> last").drop("last"), "repeated-spans")
-    return spans.join(firsts, ["h1", "h2"]).where(position > F.col("first")).select("doc", "text_hash", "at")
+    return spans.join(firsts, ["h1", "h2"]).where(position > F.col("first")).select("doc", "text_hash", "at", "size")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -83,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     own = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
     keyed = identified(docs)
     key = ["doc", "text_hash"]
-    found = repeated_spans(keyed).groupBy(key).agg(F.collect_list("at").alias("__spans"))
+    found = repeated_spans(keyed).groupBy(key).agg(F.collect_list(F.struct("at", "size")).alias("__spans"))
     joined = keyed.select(*own, *key).join(found, key, "left").select(*own, "__spans")
     schema = joined.drop("__spans").withColumns({"n_sentences": F.lit(0), "n_removed": F.lit(0)}).schema
     text_at, spans_at = own.index("text"), len(own)
@@ -93,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             texts, totals, removed = [], [], []
             for text, spans in zip(batch.column(text_at), batch.column(spans_at), strict=True):
                 sentences = split_sentences(text.as_py())
-                drop = {at + i for at in spans.as_py() or () for i in range(SPAN_SENTENCES)}
+                drop = {i for span in spans.as_py() or () for i in range(span["at"], span["at"] + span["size"])}
                 texts.append("".join(s for i, s in enumerate(sentences) if i not in drop))
                 totals.append(len(sentences))
                 removed.append(len(drop))
