@@ -18,9 +18,9 @@ CALL_DATE_FORMAT = "MM/dd/yyyy"
 
 # A 12-hour timestamp such as ``01/01/2014 08:22:28 AM``.
 TIMESTAMP_12H_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-_TIMESTAMP_12H = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
+_TIMESTAMP_12H = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 # Month/day with one or two digits, four-digit year, as blog posts are dated.
-_LOOSE_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_LOOSE_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def _col(c) -> Column:

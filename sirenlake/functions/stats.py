@@ -28,14 +28,24 @@ def as_double(c, nulls: str = "zero") -> Column:
     raise ValueError(f"nulls must be 'zero' or 'drop', not {nulls!r}")
 
 
-def pearson_from_moments(sxy: Column, sxx: Column, syy: Column) -> Column:
+def is_constant(x: Column, used: Column | None = None) -> Column:
+    """Whether all (``used``) values are one number, as an aggregate expression.
+
+    Merged variances of a constant column can differ from zero by rounding;
+    its least and greatest value can't.  A column of NaN isn't constant.
+    """
+    x = x if used is None else F.when(used, x)
+    return (F.min(x) == F.max(x)) & ~F.isnan(F.min(x))
+
+
+def pearson_from_moments(sxy: Column, sxx: Column, syy: Column, constant: Column) -> Column:
     """Coefficient from co-moments.
 
-    NULL when either variance is exactly zero (a constant column, or fewer
-    than two rows), even if the other column holds a NaN; otherwise a NaN
-    input gives NaN.
+    NULL when either column is ``constant`` (or there are fewer than two
+    rows), even if the other column holds a NaN; otherwise a NaN input gives
+    NaN.
     """
-    undefined = (sxx == F.lit(0.0)) | (syy == F.lit(0.0))
+    undefined = constant | (sxx == F.lit(0.0)) | (syy == F.lit(0.0))
     return F.when(undefined, F.lit(None).cast("double")).otherwise(F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
@@ -46,4 +56,6 @@ def pearson(x, y, nulls: str = "zero") -> Column:
     ``nulls="drop"`` uses only rows where both values are present.
     """
     a, b = as_double(x, nulls), as_double(y, nulls)
-    return pearson_from_moments(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a))
+    both = a.isNotNull() & b.isNotNull()
+    constant = is_constant(a, both) | is_constant(b, both)
+    return pearson_from_moments(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), constant)

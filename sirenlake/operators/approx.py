@@ -47,26 +47,29 @@ def approx_quantiles_per_group(
     )
 
 
+def heaviest(counts: dict, size: int) -> dict:
+    """Cut counters to ``size`` as Misra and Gries do: all give up the count of the first one left out."""
+    if len(counts) <= size:
+        return counts
+    over = sorted(counts.values(), reverse=True)[size]
+    return {k: c - over for k, c in counts.items() if c > over}
+
+
 def _partition_heavy_keys(key: str, share: float):
-    """A ``mapInPandas`` function: keys above ``share`` of their own partition's rows."""
+    """A ``mapInPandas`` function: a bounded set of keys with all above ``share`` of the partition's rows."""
+    size = int(1 / share) + 1
 
     def heavy(batches):
         import pandas as pd
 
         counts: dict = {}
-        rows = 0
-        nulls = 0
         for pdf in batches:
-            col = pdf[key]
-            rows += len(col)
-            nulls += int(col.isna().sum())
-            for k, c in col.dropna().value_counts().items():
+            for k, c in pdf[key].value_counts(dropna=False).items():
+                k = None if pd.isna(k) else k
                 counts[k] = counts.get(k, 0) + int(c)
-        keys = [k for k, c in counts.items() if c > share * rows]
-        if nulls > share * rows:
-            keys.append(None)
-        if keys:
-            yield pd.DataFrame({key: keys})
+            counts = heaviest(counts, size)
+        if counts:
+            yield pd.DataFrame({key: list(counts)}, dtype=object)
 
     return heavy
 

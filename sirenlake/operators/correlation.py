@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.stats import as_double, pearson, pearson_from_moments
+from sirenlake.functions.stats import as_double, is_constant, pearson, pearson_from_moments
 from sirenlake.schema import columns_of_type
 
 
@@ -21,98 +21,41 @@ def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
     return list(itertools.combinations(cols, 2))
 
 
-# Aggregate buffer fields per co-moment: count, two means and the co-moment.
-_FIELDS_PER_COMOMENT = 4
-
-
-def _session_field_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.codegen.maxFields", "100"))
-
-
 def corr_matrix(
-    df: DataFrame,
-    cols: Sequence[str] | None = None,
-    nulls: str = "zero",
-    with_count: bool = False,
-    layout: str | None = None,
+    df: DataFrame, cols: Sequence[str] | None = None, nulls: str = "zero", with_count: bool = False
 ) -> DataFrame:
     """Pearson coefficient of every unordered pair of ``cols`` (schema order, no diagonal).
 
     ``cols`` defaults to the 32-bit integer and float columns.  Returns
-    ``col_a, col_b, corr``; NULL where undefined, NaN when a NaN is used.
-    With ``with_count`` a column ``n`` gives the rows each coefficient uses.
-
-    Both layouts read the data once.  ``"wide"`` keeps every pair's buffers
-    in one aggregate row; ``"long"`` turns each row into one entry per pair
-    and aggregates by pair, which stays inside whole-stage code generation
-    however many pairs there are.  By default the wide layout is used when
-    its buffers fit the session's ``spark.sql.codegen.maxFields``.
+    ``col_a, col_b, corr`` with one row per pair, even for an empty table;
+    NULL where undefined, NaN when a NaN is used.  With ``with_count`` a column
+    ``n`` gives the rows each coefficient uses.
+
+    The data is read once: each row becomes one entry per pair, aggregated by
+    pair, which stays inside whole-stage code generation however many pairs
+    there are.
     """
     cols = list(cols) if cols is not None else columns_of_type(df)
     pairs = _pairs(cols)
+    spark = df.sparkSession
     if not pairs:
-        schema = "col_a string, col_b string, corr double" + (", n bigint" if with_count else "")
-        return df.sparkSession.createDataFrame([], schema)
-    if layout is None:
-        per_pair = 1 if nulls == "zero" else 3
-        fields = _FIELDS_PER_COMOMENT * per_pair * len(pairs) + (3 * len(cols) if nulls == "zero" else 0)
-        layout = "wide" if fields <= _session_field_limit(df) else "long"
-    if layout == "long":
-        return _corr_matrix_long(df, cols, pairs, nulls, with_count)
-    if nulls == "zero":
-        # No NULL survives coalesce, so each column's spread is the same for
-        # every pair: compute it once per column, and one co-moment per pair.
-        x = {c: as_double(c, "zero") for c in cols}
-        spread = [F.regr_sxx(x[c], x[c]).alias(f"_v{i}") for i, c in enumerate(cols)]
-        co = [F.regr_sxy(x[a], x[b]).alias(f"_c{j}") for j, (a, b) in enumerate(pairs)]
-        counts = [F.count(F.lit(1)).alias("_n")] if with_count else []
-        moments = df.agg(*spread, *co, *counts)
-        idx = {c: i for i, c in enumerate(cols)}
-        exprs = [
-            pearson_from_moments(F.col(f"_c{j}"), F.col(f"_v{idx[a]}"), F.col(f"_v{idx[b]}"))
-            for j, (a, b) in enumerate(pairs)
-        ]
-        ns = [F.col("_n")] * len(pairs)
-        row = moments
-    else:
-        aggs = [pearson(a, b, nulls).alias(f"_r{j}") for j, (a, b) in enumerate(pairs)]
-        if with_count:
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"_n{j}") for j, (a, b) in enumerate(pairs)]
-        row = df.agg(*aggs)
-        exprs = [F.col(f"_r{j}") for j in range(len(pairs))]
-        ns = [F.col(f"_n{j}") for j in range(len(pairs))]
-    structs = [
-        F.struct(
-            F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), e.alias("corr"),
-            *([n.cast("bigint").alias("n")] if with_count else []),
-        )
-        for (a, b), e, n in zip(pairs, exprs, ns)
-    ]
-    return row.select(F.inline(F.array(*structs)))
-
-
-def _corr_matrix_long(df: DataFrame, cols, pairs, nulls: str, with_count: bool) -> DataFrame:
+        return spark.createDataFrame([], "col_a string, col_b string, corr double" + (", n bigint" if with_count else ""))
     entries = F.array(*[
-        F.struct(
-            F.lit(j).alias("pair"), as_double(a, nulls).alias("x"), as_double(b, nulls).alias("y")
-        )
+        F.struct(F.lit(j).alias("pair"), as_double(a, nulls).alias("x"), as_double(b, nulls).alias("y"))
         for j, (a, b) in enumerate(pairs)
     ])
+    x, y = F.col("x"), F.col("y")
+    both = x.isNotNull() & y.isNotNull()
     per_pair = df.select(F.inline(entries)).groupBy("pair").agg(
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_count("y", "x").alias("n"),
-    )
-    names = F.element_at(
-        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs]), F.col("pair") + 1
-    )
-    return per_pair.select(
-        names["a"].alias("col_a"),
-        names["b"].alias("col_b"),
-        pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("corr"),
-        *([F.col("n").cast("bigint").alias("n")] if with_count else []),
+        pearson_from_moments(
+            F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x), is_constant(x, both) | is_constant(y, both)
+        ).alias("corr"),
+        F.regr_count(y, x).cast("bigint").alias("n"),
     )
+    names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a, b in pairs])
+    listed = spark.range(1).select(F.posexplode(names).alias("pair", "names")).select("pair", "names.*")
+    matrix = listed.join(per_pair, "pair", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return matrix.select("col_a", "col_b", "corr", *(["n"] if with_count else []))
 
 
 def corr_by_group(
@@ -164,7 +107,10 @@ def least_squares(
         aggs.append(F.regr_sxy(yy, xx[i]).alias(f"sy{i}"))
         for j in range(i, k):
             aggs.append(F.regr_sxy(xx[i], xx[j]).alias(f"s{i}_{j}"))
-    m = used.agg(*aggs)
+    constant = is_constant(xx[0])
+    for x in xx[1:]:
+        constant = constant | is_constant(x)
+    m = used.agg(*aggs, constant.alias("constant"))
 
     def s(i, j):
         return F.col(f"s{min(i, j)}_{max(i, j)}")
@@ -174,7 +120,7 @@ def least_squares(
     scale = None
     for i in range(k):
         scale = s(i, i) if scale is None else scale * s(i, i)
-    unique = (F.col("n") > k) & (F.abs(det) > F.lit(rel_tol) * scale)
+    unique = (F.col("n") > k) & ~F.col("constant") & (F.abs(det) > F.lit(rel_tol) * scale)
     betas = []
     for i in range(k):
         mi = [row[:] for row in mat]

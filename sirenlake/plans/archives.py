@@ -17,7 +17,13 @@ from sirenlake.session import new_output_path, read_table
 from sirenlake.sources.calls import field_count, split_call_records
 from sirenlake.sources.text import is_blank
 from sirenlake.sources.parquet import read_parquet, read_year, write_by_year, write_new, write_overwrite
-from sirenlake.streaming.common import BATCH_COL, read_output, read_parquet_stream, run_until_drained
+from sirenlake.streaming.common import (
+    BATCH_COL,
+    read_output,
+    read_parquet_stream,
+    run_until_drained,
+    stored_table_glob,
+)
 
 YEAR = 2018
 LISTED = ["CallNumber", "CallType", "CallDate", "City", "Neighborhood", "RowID", "Delay"]
@@ -146,8 +152,8 @@ def calls_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw CSV calls feed validated into a typed archive, bad lines quarantined; resumable."""
     base = new_output_path(spark, "calls-ingest")
     return ingest_call_lines_incremental(
-        spark, tables_dir, f"{base}/calls", f"{base}/quarantine", f"{base}/checkpoint",
-        glob="call_csv_lines.parquet",
+        spark, stored_table_glob(tables_dir, "call_csv_lines"), f"{base}/calls", f"{base}/quarantine",
+        f"{base}/checkpoint",
     )
 
 
@@ -200,13 +206,13 @@ ENTRIES = {
     "feed_quality_by_file": feed_quality_by_file,
 }
 
-# Fields are counted as commas outside double-quoted fields, plus one.
+# Fields are counted as commas outside double-quoted fields, plus one; a quote opens a field only at its start.
 FEED_QUALITY_BY_FILE_SQL = """
 WITH l AS (
   SELECT file_name, line_no, line,
          regexp_matches(line, '^\\s*$') AS blank,
-         length(regexp_replace(line, '"([^"]|"")*"', '', 'g'))
-           - length(replace(regexp_replace(line, '"([^"]|"")*"', '', 'g'), ',', '')) + 1 AS nf
+         length(regexp_replace(line, '(^|,)"([^"]|"")*"', '\\1', 'g'))
+           - length(replace(regexp_replace(line, '(^|,)"([^"]|"")*"', '\\1', 'g'), ',', '')) + 1 AS nf
   FROM call_csv_lines)
 SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (WHERE line_no > 1 AND blank) AS n_blank,

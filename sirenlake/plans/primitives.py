@@ -187,8 +187,29 @@ def parse_date_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_dates(_calls(spark, tables_dir))
 
 
+def timestamp_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call timestamps turned into calendar dates, with the ISO week; the time of day is dropped.
+
+    Timestamps carry no time zone, so the session's zone can't shift a day.
+    """
+    midnight = F.col("day").cast("timestamp_ntz")
+    timed = _calls(spark, tables_dir).withColumn("day", parse_date("CallDate")).select(
+        "RowID", midnight.alias("CallDate"), parse_12h_timestamp("AvailableDtTm").alias("available"))
+    day = call_date(timed)
+    return timed.select(
+        "RowID", "CallDate", day.alias("CallDay"), F.weekofyear(day).alias("Week"), F.to_date("available").alias("AvailableDay"))
+
+
 # ------------------------------------------------- DuckDB reference queries
 
+TIMESTAMP_TO_DATE_SQL = CALL_DAYS + """
+SELECT RowID, CAST(call_day AS TIMESTAMP) AS CallDate, CAST(call_day AS DATE) AS CallDay,
+       CAST(weekofyear(call_day) AS INT) AS Week,
+       CASE WHEN regexp_full_match(AvailableDtTm, '[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M')
+            THEN CAST(try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS AvailableDay
+FROM calls
+"""
+
 SELECT_COLUMNS_SQL = "SELECT Neighborhood, Delay, CallType FROM fire_calls"
 
 SELECT_NUMERIC_COLUMNS_SQL = """
@@ -256,6 +277,7 @@ FROM fire_calls
 
 # The analyses of this module that take (spark, tables_dir), by name.
 ENTRIES = {
+    "timestamp_to_date": timestamp_to_date,
     "select_columns": select_columns,
     "select_numeric_columns": select_numeric_columns,
     "filter_sql_year": filter_sql_year,

@@ -22,9 +22,10 @@ from sirenlake.sources.text import is_blank
 # Fields holding a comma or a quote are double-quoted, with quotes doubled.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 
-# A double-quoted field, with "" standing for one quote inside it.  Possessive
-# quantifiers keep the Java regex from recursing on long quoted notes.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# A double-quoted field, with "" standing for one quote inside it.  Only a quote
+# at the start of a field opens one.  Possessive quantifiers keep the Java regex
+# from recursing on long quoted notes.
+_QUOTED_FIELD = r'(^|\Q{sep}\E)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def read_calls_csv(spark: SparkSession, path: str, schema=CALLS_SCHEMA, sep: str = ",") -> DataFrame:
@@ -70,8 +71,9 @@ def _ddl(schema) -> str:
 
 def field_count(line: str = "line", sep: str = ","):
     """Number of fields in a CSV record: separators outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(F.col(line), _QUOTED_FIELD, "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, sep, "")) + 1
+    unquoted = F.regexp_replace(F.col(line), _QUOTED_FIELD.replace("{sep}", sep), "$1")
+    bare = F.replace(unquoted, F.lit(sep), F.lit(""))
+    return ((F.length(unquoted) - F.length(bare)) / len(sep)).cast("int") + 1
 
 
 def split_call_records(

@@ -30,13 +30,11 @@ def write_overwrite(df: DataFrame, path: str) -> DataFrame:
 def write_by_year(df: DataFrame, path: str, year_col: str = "Year") -> DataFrame:
     """Overwrite ``path`` with ``df`` split into one folder per year (NULL year its own).
 
-    No shuffle: each task writes its own rows into the year folders they
-    belong to.  Repartitioning by year first would send a whole year, which
-    can be a fifth of all calls, through a single task.  Feeds arrive
-    roughly in time order, so a task usually holds few years and writes few
-    files.
+    Rows are first rebalanced by year: a task then holds few years, so the
+    number of files follows the data's size, and Spark splits a year that is
+    too large for one task.
     """
-    df.write.mode("overwrite").partitionBy(year_col).parquet(path)
+    df.hint("rebalance", year_col).write.mode("overwrite").partitionBy(year_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

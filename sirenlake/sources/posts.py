@@ -53,7 +53,9 @@ def parse_post(line: Column) -> Column:
     when the list also holds values of other types.
     """
     v = F.try_parse_json(line)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; text behind it breaks the line as a list or as a field.
+    alone = [F.try_parse_json(F.concat(F.lit(a), line, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone[0] & alone[1], F.lit(False))
     fields = [_field(v, k, kind, tgt).alias(k) for k, (kind, tgt) in _KINDS.items()]
     fields.append(_string_list(v, "Campaigns").alias("Campaigns"))
     fields.append(_string_entries(v, "Campaigns").alias("_campaign_entries"))

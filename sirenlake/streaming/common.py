@@ -31,9 +31,14 @@ def read_parquet_stream(
 def stream_stored_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The stored table ``name`` of ``tables_dir`` read as a stream."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return read_parquet_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    """The stored table ``name`` of ``tables_dir`` read as a stream, be it one file or a folder of parts."""
+    table = stored_table_glob(tables_dir, name)
+    return read_parquet_stream(spark, table, spark.read.parquet(table).schema, None, max_files_per_trigger)
+
+
+def stored_table_glob(tables_dir: str, name: str) -> str:
+    """The path of a stored table as a glob, which streams accept for a single file as for a folder."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -59,7 +64,9 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stream's output folder, or an empty table of ``schema`` if no batch ever wrote one."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

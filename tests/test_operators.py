@@ -192,17 +192,15 @@ def test_global_position_splits_a_repeated_key(spark):
     assert list(got["v"]) == sorted(got["v"])
 
 
-def test_correlation_layouts_agree(spark, data_root):
+def test_correlation_matrix_agrees_with_single_pairs(spark, data_root):
+    from sirenlake.functions.stats import pearson
     from sirenlake.operators.correlation import corr_matrix
 
     calls = read_table(spark, os.path.join(data_root, "odd"), "fire_calls")
     for nulls in ("zero", "drop"):
-        wide = {(r[0], r[1]): (r[2], r[3]) for r in corr_matrix(calls, nulls=nulls, with_count=True,
-                                                                 layout="wide").collect()}
-        long = {(r[0], r[1]): (r[2], r[3]) for r in corr_matrix(calls, nulls=nulls, with_count=True,
-                                                                 layout="long").collect()}
-        assert wide.keys() == long.keys() and len(wide) == 21
-        for key, (c, n) in wide.items():
-            c2, n2 = long[key]
-            assert n == n2
+        matrix = {(r[0], r[1]): r[2] for r in corr_matrix(calls, nulls=nulls, with_count=True).collect()}
+        assert len(matrix) == 21
+        single = calls.agg(*[pearson(a, b, nulls) for a, b in matrix]).first()
+        for c, c2 in zip(matrix.values(), single):
             assert (c is None and c2 is None) or (c != c and c2 != c2) or math.isclose(c, c2, rel_tol=1e-9)
+

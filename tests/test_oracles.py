@@ -41,6 +41,7 @@ CASES = [
     (primitives.top_rows_by_delay, primitives.TOP_ROWS_BY_DELAY_SQL),
     (primitives.derive_calendar_columns, primitives.DERIVE_CALENDAR_COLUMNS_SQL),
     (primitives.parse_date_fields, primitives.PARSE_DATE_FIELDS_SQL),
+    (primitives.timestamp_to_date, primitives.TIMESTAMP_TO_DATE_SQL),
     (breakdowns.neighborhood_call_counts, breakdowns.NEIGHBORHOOD_CALL_COUNTS_SQL),
     (breakdowns.city_spelling_counts, breakdowns.CITY_SPELLING_COUNTS_SQL),
     (breakdowns.weekly_call_counts, breakdowns.WEEKLY_CALL_COUNTS_SQL),
