@@ -63,10 +63,9 @@ def write_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stream's output folder, or an empty table of ``schema`` if no batch ever wrote one."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        # No folder yet, or one without a data file.
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
