@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.session import new_output_path
@@ -95,13 +95,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
+def identity_of() -> tuple[Column, Column]:
+    """A document's place in the order of ``doc_id`` (null ids last), and the hash of its ``text``."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """``docs`` with ``doc`` and ``text_hash``, which tell its rows apart, and its text never null.
 
     ``doc`` is the order of documents: ``doc_id``, null ids last.  Rows that
     repeat an id and its text are one document.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumns({
-        "text": text, "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "text_hash": F.xxhash64(text),
-    })
+    doc, text_hash = identity_of()
+    return docs.withColumns({"text": F.coalesce(F.col("text"), F.lit("")), "doc": doc, "text_hash": text_hash})

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.llm.common import chunks, identified, store, text_bytes, whole_groups
+from sirenlake.llm.common import chunks, identified, identity_of, store, text_bytes, whole_groups
 from sirenlake.session import read_table
 
 ORDERS = 3
@@ -275,14 +275,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+def similarity_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc, text_hash, size, first`` for every row of ``docs``, its identity as in :func:`identified`.
 
-    Documents link when the Jaccard similarity of their sets of ``words``-word
-    shingles is at least ``percent``/100; a document with fewer words has its
-    whole sequence as one shingle.  ``component_id`` is the smallest ``doc_id``
-    that links lead to.  A null or blank text has no shingles and no links.  Null
-    ids rank last and are reported as null.
+    ``size`` counts shingles and ``first`` is the identity of the group's first
+    document, null for a document without shingles.
     """
     keyed = identified(docs).select("doc", "text_hash", "text")
     scanned = store(keyed.mapInArrow(lambda batches: _scan(batches, words), _SCANNED), "shingled")
@@ -335,19 +332,36 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     labelled_members = members.join(components, "name", "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "name")))
-    smallest = labelled_members.where("size > 0").groupBy("component").agg(F.min("doc").alias("first"))
-    result = labelled_members.join(smallest, "component", "left")
+    smallest = labelled_members.where("size > 0").groupBy("component").agg(F.min(F.struct("doc", "text_hash")).alias("first"))
+    return labelled_members.join(smallest, "component", "left").select("doc", "text_hash", "size", "first")
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+
+    Documents link when the Jaccard similarity of their sets of ``words``-word
+    shingles is at least ``percent``/100; a document with fewer words has its
+    whole sequence as one shingle.  ``component_id`` is the smallest ``doc_id``
+    that links lead to.  A null or blank text has no shingles and no links.  Null
+    ids rank last and are reported as null.
+    """
     no_id = F.lit(2**63 - 1)
-    return result.select(
+    return similarity_groups(docs, words, percent).select(
         F.nullif("doc", no_id).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
-        F.nullif(F.coalesce("first", "doc"), no_id).alias("component_id"))
+        F.nullif(F.coalesce("first.doc", "doc"), no_id).alias("component_id"))
 
 
 def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that have the smallest ``doc_id`` of their group, columns unchanged."""
-    groups = similar_documents(docs, words, percent)
-    dropped = groups.where("doc_id IS NOT NULL AND component_id <> doc_id OR doc_id IS NULL AND component_id IS NOT NULL")
-    return docs.join(dropped.select(F.col("doc_id").alias("__id")).distinct(), F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    """The first document of each group, that of the smallest ``doc_id``, with its columns unchanged.
+
+    Of different texts under one id the one of least hash comes first; rows
+    that repeat both id and text count as one document and share its fate.
+    """
+    identity = F.struct("doc", "text_hash")
+    dropped = similarity_groups(docs, words, percent).where(F.col("first") != identity).select(
+        F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash")).distinct()
+    doc, text_hash = identity_of()
+    return docs.join(dropped, (doc == F.col("__doc")) & (text_hash == F.col("__hash")), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ wrong.  Two codewords with nearly the same loss flag the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +25,15 @@ TRAINING_ROWS_PER_LANGUAGE = 600
 MAX_BITS = 63
 AMBIGUOUS_BELOW = 0.6
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case, bytes of non-ASCII characters as they are, all else a space.
 _FOLD = np.array([b | 32 if chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text holds a letter of any script; signs such as a raised two are none."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_features(text: str) -> np.ndarray:
     """Hashed counts of byte bigrams and trigrams of the whole text, square-rooted, of length 1."""
     data = _FOLD[np.frombuffer(f" {text} ".encode("utf-8", "replace"), dtype=np.uint8)]
@@ -66,7 +69,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, ambiguous); a text without a letter is ``und`` with score 0."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         margins = self.codes * (ngram_features(text) @ self.weights[:-1] + self.weights[-1])
         # Squared hinge loss of each bit against each codeword.
@@ -94,7 +97,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            keep = [i for i, text in enumerate(texts) if _LETTER.search(text)]
+            keep = [i for i, text in enumerate(texts) if has_letter(text)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("lang").take(pa.array(keep, pa.int64())),
                 pa.array([ngram_features(texts[i]).tobytes() for i in keep], pa.binary()),

@@ -22,8 +22,8 @@ from sirenlake.session import read_table
 SPAN_SENTENCES = 3
 # Spans of fewer words (such as "Yes. No. Why?") repeat by chance, so they grow until they have as many.
 MIN_WORDS = 10
-# Longer sentences are cut after so many words, so that a passage of a few long ones has spans too.
-MAX_SENTENCE_WORDS = 16
+# Longer sentences are cut after so many words: any 50 words then hold at least three whole ones.
+MAX_SENTENCE_WORDS = 10
 
 _SENTENCE = re.compile(rf"\s*(?:\S+(?<![.!?])[^\S\n]+){{0,{MAX_SENTENCE_WORDS - 1}}}\S+\s*")
 

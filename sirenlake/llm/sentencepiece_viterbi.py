@@ -30,9 +30,10 @@ _REMEMBERED = 400_000
 class PieceCoder:
     """Highest-scoring segmentation of texts into a model's pieces.
 
-    A space is written as ``SPACE`` and one is put before the text, so decoding
-    gives back the text exactly.  Characters without a piece of their own become
-    the byte pieces of their UTF-8 form.
+    A space is written as ``SPACE`` and one is put before the text.  Characters
+    without a piece of their own become the byte pieces of their UTF-8 form, and
+    so does a ``SPACE`` that the text itself holds: decoding gives back the text
+    exactly.
     """
 
     def __init__(self, model_file: str):
@@ -98,13 +99,17 @@ class PieceCoder:
         if not text:
             return np.zeros(0, dtype=np.int32)
         known, parts = self.known, []
-        for unit in self.unit.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(unit)
-            if ids is None:
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                ids = known[unit] = np.array(self.viterbi(unit), dtype=np.int32).tobytes()
-            parts.append(ids)
+        own = np.array([self.byte_ids[b] for b in SPACE.encode()], dtype=np.int32).tobytes()
+        for i, part in enumerate(f" {text}".split(SPACE)):
+            if i:
+                parts.append(own)
+            for unit in self.unit.findall(part.replace(" ", SPACE)):
+                ids = known.get(unit)
+                if ids is None:
+                    if len(known) >= _REMEMBERED:
+                        known.clear()
+                    ids = known[unit] = np.array(self.viterbi(unit), dtype=np.int32).tobytes()
+                parts.append(ids)
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
 

@@ -31,7 +31,7 @@ def _rows() -> list[tuple]:
     texts = [_prose(i, 60 + i) for i in range(10, 40)]
     texts += [base] * 3 + [base.replace("river", "rivers", n) for n in (1, 2, 30)]
     texts += [_prose(50, 30) + " " + passage + " " + _prose(51, 20), passage, _prose(52, 5) + passage[7:]]
-    texts += ["", None, " \n", "a", "ab " * 150, "x" * 700, "12 34", _prose(60, 20_000), _prose(3, 2) + "é" * 260]
+    texts += ["", None, " \n", "a", "▁ ▁a▁▁", "ab " * 150, "x" * 700, "12 34", _prose(60, 20_000), _prose(3, 2) + "é" * 260]
     rows = [(i, text, "en" if i % 3 else None, "clash", "clash") for i, text in enumerate(texts)]
     return [*rows, rows[0], rows[30], (None, passage, None, None, None)]
 
@@ -119,6 +119,15 @@ def test_similar_documents(docs, empty, words, percent):
     assert jaccard_join.drop_similar_documents(docs).columns == docs.columns
 
 
+def test_repeated_ids_are_told_apart_by_text(spark):
+    # Made-up rows: id 1 stands for a near copy of id 0 and for an unrelated text, id 2 for two near copies.
+    base, other, third = (_prose(i, 200) for i in (70, 71, 72))
+    rows = [(0, base), (1, base + " end"), (1, other), (2, third), (2, third + " end"), (None, base + " stop"), (None, "alone here")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in jaccard_join.drop_similar_documents(table).collect()]
+    assert {(0, base), (1, other), (None, "alone here")} < set(left) and [r[0] for r in left].count(2) == 1 and len(left) == 4
+
+
 def test_sentence_spans(docs, empty):
     rows = sorted(_rows(), key=lambda r: _order(r[0]))
     for _, text, *_ in rows:
@@ -207,7 +216,7 @@ def test_languages(spark, data_root, empty):
     model = language_id.fit_language_model(stored.where("doc_id % 4 <> 2"))
     held_out = language_id.predict_languages(stored.where("doc_id % 4 = 2"), model)
     assert held_out.where("lang = lang_pred").count() >= 0.97 * held_out.count()
-    assert [model.predict(text)[0] for text in (None, "", "12 34 %")] == ["und"] * 3
+    assert [model.predict(text)[0] for text in (None, "", "12 34 %", "² ½")] == ["und"] * 4
     assert language_id.fit_language_model(empty).predict("some text") == ("und", 0.0, False)
 
 
