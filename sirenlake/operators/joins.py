@@ -1,30 +1,22 @@
 """Joining a large table with a derived side of unknown size.
 
-``join_bounded`` materialises the derived side with ``checkpoint()`` (in the
-shared checkpoint folder, so it survives lost executors and its lineage is
-cut), counts it, and broadcasts it only when the count proves it small.
-Otherwise it falls back to a shuffle join, where adaptive execution splits
-skewed keys.  The large side is then never shuffled just to meet a side
-that turned out to be tiny, and either way the derived side is computed
-once: the join reads it from the checkpoint instead of recomputing it.
+``join_bounded`` stores the derived side as Parquet below the shared folder
+and joins with the stored files.  Spark then knows the side's real size: it
+broadcasts it within ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
+plans a shuffle join, where adaptive execution splits skewed keys.  Either way
+the derived side is computed once and survives lost executors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sirenlake.session import ensure_checkpoint_dir
+from sirenlake.session import new_output_path
 
-# Rows of a derived side (a few narrow columns) that may be broadcast.
-BROADCAST_MAX_ROWS = 500_000
 
-
-def join_bounded(big: DataFrame, small: DataFrame, on: Column, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``big`` joined with ``small``, broadcasting ``small`` only when its row count is within ``max_rows``."""
-    ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def join_bounded(big: DataFrame, small: DataFrame, on: Column, how: str = "inner") -> DataFrame:
+    """``big`` joined with ``small``, which is stored first so that its size decides how."""
+    spark = small.sparkSession
+    path = new_output_path(spark, "join-side")
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), on, how)

@@ -6,9 +6,9 @@ Scale notes
   plans as ``TakeOrderedAndProject``: each task keeps k rows, no full sort.
 * ``with_global_position`` numbers rows of a total order without moving every
   row into one task (what ``row_number()`` over an unpartitioned window does):
-  a range-partitioned sort spreads the rows, the sorted rows are stored once
+  a range-partitioned sort spreads the rows, the sorted rows are checkpointed
   with their partition and index, each partition's size is counted from the
-  stored files, and the per-partition offsets (one row per partition, a
+  checkpoint, and the per-partition offsets (one row per partition, a
   proven bound) are broadcast back.
 * Dense ranks rank the *distinct* (group, value) pairs, which collapses
   repeated values before any shuffle, then join the ranks back to the rows.
@@ -18,8 +18,10 @@ Scale notes
   ``dense_rank_in_group`` derives ranks from global positions, so a hot group
   is split across many range partitions instead of one task.
 * Ranks are joined back to the rows with ``join_bounded``: the ranked pairs
-  are checkpointed and counted, and broadcast only when the count is small,
-  so the full table is not shuffled to meet them.
+  are stored, and broadcast only when their size is small, so the full table
+  is not shuffled to meet them.
+* Tables that are already grouped, such as counts, hold one row per key; they
+  are ranked in place by ``top_n_ranks``, without a join.
 * ``exact_percentiles`` finds each group's nearest-rank values by their
   global position, so no group is ever gathered into one task.
 """
@@ -32,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.operators.joins import join_bounded
-from sirenlake.session import new_output_path
+from sirenlake.session import ensure_checkpoint_dir
 
 _PID = "_sl_pid"
 _MID = "_sl_mid"
@@ -72,25 +74,24 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     """Add ``name``: 1, 2, 3, ... along ``order``, computed in parallel.
 
     The sorted rows are tagged with their partition and in-partition index
-    and written once as Parquet below the shared folder.  Partition sizes
-    (one narrow column) and the final positions are both read from those
-    stored files, so they agree even if tasks are retried or executors lost;
-    two separate sorts could sample different range bounds.  Equal sort keys
+    and checkpointed.  Partition sizes and the final positions are both read
+    from the checkpoint, so they agree even if tasks are retried or executors
+    lost; two separate sorts could sample different range bounds.  With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` on, Spark removes the
+    checkpoint once the result is no longer in use.  Equal sort keys
     receive consecutive positions in an unspecified order, and a row number
     as the final sort key keeps a heavily repeated key from landing in one
     task.
     """
-    spark = df.sparkSession
-    path = new_output_path(spark, "positions")
+    ensure_checkpoint_dir(df.sparkSession)
     # The last sort key numbers the input rows, so even one value shared by a
     # third of all rows is split by the range bounds over many tasks.
     sequenced = df.select("*", F.monotonically_increasing_id().alias("_sl_seq"))
-    sequenced.orderBy(*order, F.col("_sl_seq")).select(
+    tagged = sequenced.orderBy(*order, F.col("_sl_seq")).select(
         *[F.col(c) for c in df.columns],
         F.spark_partition_id().alias(_PID),
         F.monotonically_increasing_id().alias(_MID),
-    ).write.parquet(path)
-    tagged = spark.read.parquet(path)
+    ).checkpoint()
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_sl_cnt"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_sl_cnt").over(before), F.lit(0)).alias(_OFF))
@@ -132,9 +133,15 @@ def top_n_pairs(
     df: DataFrame, group: str, value: str, n: int, name: str = "rank", descending: bool = True
 ) -> DataFrame:
     """The distinct (group, value) pairs with dense rank at most ``n`` within their group."""
-    pairs = df.select(group, value).distinct()
+    return top_n_ranks(df.select(group, value).distinct(), group, value, n, name, descending)
+
+
+def top_n_ranks(
+    df: DataFrame, group: str, value: str, n: int, name: str = "rank", descending: bool = True
+) -> DataFrame:
+    """Rows of an already grouped table with dense rank at most ``n`` within their group."""
     w = Window.partitionBy(group).orderBy(_value_order(value, descending))
-    return pairs.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= n)
+    return df.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= n)
 
 
 def dense_rank_in_group(

@@ -19,7 +19,7 @@ from sirenlake.operators.approx import (
     count_min_heavy_hitters,
 )
 from sirenlake.operators.correlation import corr_by_group, corr_matrix, least_squares
-from sirenlake.operators.ranking import dense_rank_top_n, exact_percentiles, group_count
+from sirenlake.operators.ranking import exact_percentiles, group_count, top_n_ranks
 from sirenlake.operators.rows import duplicate_key_report, units_per_call as _units_per_call
 from sirenlake.plans.sql import CALL_DAYS
 from sirenlake.schema import CALL_COLUMNS
@@ -166,14 +166,14 @@ def neighborhood_fire_rank_by_year(spark: SparkSession, tables_dir: str) -> Data
     d = call_date(calls)
     kept = calls.where(is_fire(FIRE_PATTERN) & city_in(["SF", "San Francisco"]) & d.isNotNull())
     counts = group_count(kept.select(F.year(d).alias("Year"), "Neighborhood"), ["Year", "Neighborhood"])
-    return dense_rank_top_n(counts, "Year", "n", 3)
+    return top_n_ranks(counts, "Year", "n", 3)
 
 
 def top_call_types_per_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most frequent call types (dense rank) in each neighborhood."""
     calls = _calls(spark, tables_dir).where(F.col("CallType").isNotNull())
     counts = group_count(calls, ["Neighborhood", "CallType"])
-    return dense_rank_top_n(counts, "Neighborhood", "n", 3)
+    return top_n_ranks(counts, "Neighborhood", "n", 3)
 
 
 def max_delay_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:

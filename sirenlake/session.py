@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # One-pass correlation matrices carry a few buffers per column pair;
     # above 100 fields Spark would give up whole-stage code generation.
     "spark.sql.codegen.maxFields": "1000",
+    # Sorted copies behind global positions go once their result is out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -1,7 +1,7 @@
 """Streaming ingest of the CSV calls feed.
 
 Feed files land in a folder over time, in any order.  Each micro-batch
-takes new files, splits them into numbered lines, validates every record
+takes new files, numbers their lines, validates every record
 (exactly 28 fields), and writes good rows and quarantined lines to a folder
 per batch id.  The file source's checkpoint remembers which files were
 taken and a replayed batch overwrites its own folders, so the archive holds
@@ -15,16 +15,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.schema import CALL_COLUMNS, CALLS_SCHEMA
 from sirenlake.sources.calls import split_call_records
-from sirenlake.sources.text import lines_of_files
+from sirenlake.sources.text import LINE_OPTIONS, number_lines
 from sirenlake.streaming.common import BATCH_COL, read_output, run_until_drained
 
 
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New feed files as a stream of whole files (``value`` plus ``_metadata``)."""
-    reader = spark.readStream
+    """The lines of new feed files as a stream (``value`` plus ``_metadata``)."""
+    reader = spark.readStream.options(**LINE_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder, wholetext=True).select("value", "_metadata")
+    return reader.text(folder).select("value", "_metadata")
 
 
 def feed_ingest_writer(
@@ -42,7 +42,7 @@ def feed_ingest_writer(
     files = read_feed_stream(spark, source, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = split_call_records(lines_of_files(batch))
+        rows, bad = split_call_records(number_lines(batch))
         bad.write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COL}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{archive}/{BATCH_COL}={batch_id}")
 

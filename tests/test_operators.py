@@ -145,8 +145,14 @@ def test_join_bounded_broadcasts_only_small_sides(spark):
     small = spark.range(0, 10).select(F.col("id").alias("k2"), (F.col("id") * 2).alias("v"))
     cond = F.col("k") == F.col("k2")
     fast = join_bounded(big, small, cond)
-    slow = join_bounded(big, small, cond, max_rows=5)
     assert "BroadcastHashJoin" in fast._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        slow = join_bounded(big, small, cond)
+        assert "SortMergeJoin" in slow._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sorted(fast.collect()) == sorted(slow.collect())
     assert fast.count() == 1000
 

@@ -183,3 +183,21 @@ def test_incremental_ingest_resumes_by_file(spark, scratch):
     want, bad = split_call_records(everything)
     assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{out}/q").count() == bad.count() == 1
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path):
+    # Made-up lines of uneven length, some blank, some ending in a carriage return.
+    (tmp_path / "day").mkdir()
+    wanted = {}
+    for name, n in (("one.csv", 3000), ("two.csv", 1), ("three.csv", 40)):
+        lines = [f"{name} {i} " + "x" * (i % 37) if i % 11 else "" for i in range(n)]
+        (tmp_path / "day" / name).write_bytes("".join(line + ("\r\n" if i % 3 else "\n") for i, line in enumerate(lines)).encode())
+        wanted |= {(name, i + 1): line for i, line in enumerate(lines)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        assert spark.read.text(str(tmp_path / "day")).rdd.getNumPartitions() > 5
+        rows = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == len(wanted) and {(r["file_name"], r["line_no"]): r["line"] for r in rows} == wanted
