@@ -52,6 +52,8 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     tokens = np.full(starts[-1], END, dtype=np.uint64)
     place = np.arange(len(hashes)) + row
     tokens[place] = hashes
+    # Endings ignore case as the hashes do, so that a word has one class however it is written.
+    data = np.where((data >= 65) & (data <= 90), data | 32, data)
     letter = ~np.isin(data, [9, 10, 11, 12, 13, 32])
     last = letter.copy()
     last[:-1] &= ~letter[1:]

@@ -154,8 +154,13 @@ def _held_out(fold: int, folds: int):
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in some language, columns unchanged."""
+    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in some language, columns unchanged.
+
+    Without any labelled text no language is known, and every row stays.
+    """
     model = fit_language_model(docs.where(~_held_out(2, 4)))
+    if not model.languages:
+        return docs
     return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

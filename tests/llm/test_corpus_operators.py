@@ -218,6 +218,8 @@ def test_languages(spark, data_root, empty):
     assert held_out.where("lang = lang_pred").count() >= 0.97 * held_out.count()
     assert [model.predict(text)[0] for text in (None, "", "12 34 %", "² ½")] == ["und"] * 4
     assert language_id.fit_language_model(empty).predict("some text") == ("und", 0.0, False)
+    unlabelled = empty.sparkSession.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    assert language_id.drop_unidentified(unlabelled).count() == 1
 
 
 def test_language_model(spark, data_root, docs, empty):
@@ -230,3 +232,9 @@ def test_language_model(spark, data_root, docs, empty):
         len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) + 1 for _, text, *_ in _rows())
     assert all(np.isfinite(r["score"]) and r["n_known"] == r["n_tokens"] for r in rows)
     assert gated_lm.score_documents(empty.select("doc_id", "text"), empty).count() == 0
+
+
+def test_language_model_ignores_case(spark):
+    table = spark.createDataFrame([(1, "Stone WALKS under the river"), (2, "stone walks UNDER The riveR")], "doc_id long, text string")
+    first, second = gated_lm.score_documents(table, table).orderBy("doc_id").collect()
+    assert first["score"] == pytest.approx(second["score"], abs=1e-4) and first["base_score"] == second["base_score"]
