@@ -8,6 +8,8 @@ cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,20 @@ def archive_by_year(calls: DataFrame, path: str, year: int) -> DataFrame:
     return read_year(calls.sparkSession, path, year, "Year")
 
 
+def scan_archived_days(
+    calls: DataFrame, path: str, year: int, start: datetime.date, end: datetime.date
+) -> DataFrame:
+    """Write all calls with their date as CallDay, split by Year; read the days of ``year`` from ``start`` to before ``end``.
+
+    The year selects one folder, and the range of days reaches the Parquet scan
+    as a pushed filter.
+    """
+    day = call_date(calls)
+    write_by_year(calls.withColumns({"CallDay": day, "Year": F.year(day)}), path, "Year")
+    in_range = (F.col("CallDay") >= F.lit(start)) & (F.col("CallDay") < F.lit(end))
+    return read_year(calls.sparkSession, path, year, "Year").where(in_range)
+
+
 def ingest_call_lines(lines: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw CSV lines in one batch and store good rows and quarantined lines.
 
@@ -148,6 +164,14 @@ def calls_archive_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*LISTED, "Year", "Month", "Week")
 
 
+def fire_calls_by_year_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls of the third quarter of 2018, read from an archive split by Year."""
+    stored = scan_archived_days(
+        _calls(spark, tables_dir), new_output_path(spark, "calls-by-day"), YEAR,
+        datetime.date(YEAR, 7, 1), datetime.date(YEAR, 10, 1))
+    return stored.select("CallNumber", "CallType", "CallDate", "CallDay", "City", "Neighborhood", "RowID", "Delay", "Year")
+
+
 def calls_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw CSV calls feed validated into a typed archive, bad lines quarantined; resumable."""
     base = new_output_path(spark, "calls-ingest")
@@ -194,6 +218,16 @@ SELECT CallNumber, CallType, CallDate, City, Neighborhood, RowID, Delay,
 FROM calls WHERE year(call_day) = 2018
 """
 
+FIRE_CALLS_BY_YEAR_ARCHIVE_SCAN_SQL = """
+WITH calls AS (
+  SELECT *, CASE WHEN regexp_full_match(CallDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                 THEN CAST(try_strptime(CallDate, '%m/%d/%Y') AS DATE) END AS call_day
+  FROM fire_calls)
+SELECT CallNumber, CallType, CallDate, call_day AS CallDay, City, Neighborhood, RowID, Delay,
+       CAST(year(call_day) AS INT) AS Year
+FROM calls WHERE call_day >= DATE '2018-07-01' AND call_day < DATE '2018-10-01'
+"""
+
 # The analyses of this module that take (spark, tables_dir), by name.
 ENTRIES = {
     "parquet_scan": parquet_scan,
@@ -202,6 +236,7 @@ ENTRIES = {
     "parquet_roundtrip_enriched": parquet_roundtrip_enriched,
     "parquet_roundtrip_raw": parquet_roundtrip_raw,
     "calls_archive_by_year": calls_archive_by_year,
+    "fire_calls_by_year_archive_scan": fire_calls_by_year_archive_scan,
     "calls_csv_ingest": calls_csv_ingest,
     "feed_quality_by_file": feed_quality_by_file,
 }

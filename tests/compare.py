@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("fire_calls", "call_csv_lines", "product_revenue", "post_json_lines")
+TABLES = ("fire_calls", "call_csv_lines", "product_revenue", "post_json_lines", "call_arrivals")
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from sirenlake.plans import archives, breakdowns, primitives, questions, revenue
-from sirenlake.streaming import calls as streaming_calls
+from sirenlake.plans import archives, breakdowns, incidents, patterns, primitives, questions, revenue
+from sirenlake.streaming import calls as streaming_calls, corrections
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -72,6 +72,12 @@ CASES = [
     (streaming_calls.stream_fire_month_counts, streaming_calls.STREAM_FIRE_MONTH_COUNTS_SQL),
     (streaming_calls.stream_call_type_frequency, streaming_calls.STREAM_CALL_TYPE_FREQUENCY_SQL),
     (streaming_calls.stream_distinct_rows, streaming_calls.STREAM_DISTINCT_ROWS_SQL),
+    (archives.fire_calls_by_year_archive_scan, archives.FIRE_CALLS_BY_YEAR_ARCHIVE_SCAN_SQL),
+    (patterns.weekly_fire_report_job, patterns.WEEKLY_FIRE_REPORT_JOB_SQL),
+    (patterns.fire_hotspot_cells, patterns.FIRE_HOTSPOT_CELLS_SQL),
+    (incidents.corrected_calls_latest_version, incidents.CORRECTED_CALLS_LATEST_VERSION_SQL),
+    (incidents.incident_report_job, incidents.INCIDENT_REPORT_JOB_SQL),
+    (corrections.current_calls_archive_job, corrections.CURRENT_CALLS_ARCHIVE_JOB_SQL),
 ]
 
 
