@@ -7,7 +7,6 @@ removed; the first occurrence of a passage stays where it is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,21 +21,59 @@ from sirenlake.session import read_table
 SPAN_SENTENCES = 3
 # Spans of fewer words (such as "Yes. No. Why?") repeat by chance, so they grow until they have as many.
 MIN_WORDS = 10
-# Longer sentences are cut after so many words: any 50 words then hold at least three whole ones.
-MAX_SENTENCE_WORDS = 10
+# Longer sentences are cut so that any so many words in a row hold the end of a sentence.  The same
+# 50 words then hold the same three whole sentences wherever they stand.
+MAX_SENTENCE_WORDS = 12
 
-_SENTENCE = re.compile(rf"\s*(?:\S+(?<![.!?])[^\S\n]+){{0,{MAX_SENTENCE_WORDS - 1}}}\S+\s*")
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+
+
+def _word_keys(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A number from 1 to 2**32 - 1 for each word, mixed from the characters of the word and of the next one."""
+    mixed = codes * np.uint32(0x9E3779B1)
+    mixed ^= mixed >> np.uint32(15)
+    words = np.add.reduceat(mixed, start)
+    keys = words * np.uint32(0x85EBCA6B)
+    keys[:-1] += words[1:]
+    keys ^= keys >> np.uint32(13)
+    keys *= np.uint32(0xC2B2AE35)
+    keys ^= keys >> np.uint32(16)
+    return np.maximum(keys, np.uint32(1))
 
 
 def split_sentences(text: str) -> list[str]:
     """Cut a text into sentences that join up to the text again.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, at a line
-    break, or after ``MAX_SENTENCE_WORDS`` words.
+    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line
+    break.  Where ``MAX_SENTENCE_WORDS`` words in a row hold no such end, the one
+    of least key ends a sentence too, so cuts depend on nearby words alone and
+    not on how many words stand before them.
     """
-    if not text.strip():
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    space = _SPACE[np.minimum(codes, len(_SPACE) - 1)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
+    start, last = edges[::2], edges[1::2] - 1
+    n = len(start)
+    if not n:
         return [text] if text else []
-    return _SENTENCE.findall(text)
+    final = codes[last]
+    ends = (final == ord(".")) | (final == ord("!")) | (final == ord("?"))
+    before = np.searchsorted(last, np.flatnonzero(codes == ord("\n"))) - 1
+    ends[before[before >= 0]] = True
+    ends[-1] = True
+    if n > MAX_SENTENCE_WORDS:
+        keys = _word_keys(codes * ~space, start)
+        keys[ends] = 0
+        # The place, counted from the end, makes the last of equal keys the least.
+        least = keys.astype(np.uint64) << np.uint64(32) | np.arange(n, 0, -1, dtype=np.uint64)
+        width = 1
+        while width < MAX_SENTENCE_WORDS:
+            step = min(width, MAX_SENTENCE_WORDS - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        ends[n - (least & np.uint64(2**32 - 1)).astype(np.int64)] = True
+    bounds = [0, *start[np.flatnonzero(ends[:-1]) + 1].tolist(), len(text)]
+    return [text[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def span_bounds(words: np.ndarray) -> list[tuple[int, int]]:

@@ -139,6 +139,16 @@ def test_sentence_spans(docs, empty):
     assert sentence_spans.remove_repeated_passages(empty).count() == 0
 
 
+def test_shared_passage_is_found_at_any_place(spark):
+    # Made-up words: the same 51 without a stop or line break, after 0 to 12 others and before 60 more.
+    passage = " ".join(f"shared{i}" for i in range(51))
+    texts = [" ".join([*(f"d{n}w{i}" for i in range(n)), passage, *(f"d{n}x{i}" for i in range(60))]) for n in range(13)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    result = sentence_spans.remove_repeated_passages(table).orderBy("doc_id").collect()
+    assert result[0]["text"] == texts[0] and all(r["n_removed"] >= 3 and passage not in r["text"] for r in result[1:])
+    assert all(f"d{n}x59" in r["text"] for n, r in enumerate(result))
+
+
 def test_packing(docs, empty):
     file = packing.default_tokenizer()
     from tokenizers import Tokenizer
