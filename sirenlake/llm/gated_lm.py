@@ -5,18 +5,23 @@ whole document, predicts the word's class by one softmax and, for frequent
 words, the word within its class by another.  Rare words are classed by their
 ending, and within a class follow their counts in all training documents.
 
-The recurrent weights are fitted by truncated backpropagation on a bounded
-sample; word counts cover every training document.
+The recurrent weights are fitted by truncated backpropagation.  A small sample
+gives them a start; then tasks read every training document, each in one of a
+few rounds, and their weights are averaged after each round.  Word counts cover
+every training document too.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +36,17 @@ CLASS_WORDS = 64
 ENDING_CLASSES = 32
 # Counts sent to every task; counts of other words are joined.
 SHARED_COUNTS = 1 << 19
-# Documents that the recurrent weights are fitted on, at most, and steps of fitting.
+# Documents that give the recurrent weights their start, at most, and steps of fitting on them.
 SAMPLE_DOCUMENTS = 1000
 STEPS = 500
 LANES, WINDOW = 64, 24
+# Rounds that all training documents are dealt to, and the rates of learning in the first and after the last.
+ROUNDS = 4
+FIRST_RATE, LAST_RATE = 0.004, 0.0005
+MAX_LANES = 512
 CHUNK_BYTES = 16 << 20
+# Text that a task lays in lanes at a time while fitting.
+FIT_BYTES = 4 << 20
 END = np.uint64(1)
 
 _FREQUENT_CLASSES = FREQUENT_WORDS // CLASS_WORDS
@@ -166,6 +177,11 @@ class GatedModel:
             "word": small(_FREQUENT_CLASSES, STATE, CLASS_WORDS) * 0,
             "word_bias": np.log(frequencies[:FREQUENT_WORDS]).astype(np.float32).reshape(-1, CLASS_WORDS),
         }
+        self.begin(FIRST_RATE)
+
+    def begin(self, rate: float) -> None:
+        """Forget the course of earlier fitting and learn at ``rate`` from now on."""
+        self.moments, self.steps, self.rate = None, 0, rate
 
     def step(self, state: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after reading one token per lane, and the gates that gave it."""
@@ -208,18 +224,27 @@ class GatedModel:
                     back[own] += error @ w["word"][c].T
         return result, back
 
-    def fit(self, documents: list[np.ndarray]) -> None:
-        """Truncated backpropagation over the documents laid end to end in lanes; states run on between windows."""
+    def fit(self, numbers: np.ndarray, lanes: int, rates: np.ndarray | None = None) -> None:
+        """Truncated backpropagation over documents laid end to end in lanes; states run on between windows.
+
+        There is one step for each of ``rates``, going round the documents; by
+        default as many as read them once, at the rate ``self.rate``.
+        """
         end = FREQUENT_WORDS + ENDING_CLASSES
-        stream = np.concatenate([[end], *documents])
-        length = (len(stream) - 1) // LANES
-        if length < 1:
+        if not len(numbers):
             return
-        inputs, targets = (stream[i : i + length * LANES].reshape(LANES, length) for i in (0, 1))
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        state, at = np.zeros((LANES, STATE), dtype=np.float32), 0
+        length = -(-len(numbers) // lanes)
+        # The last lane is filled up from the start.
+        targets = np.resize(numbers, lanes * length)
+        inputs, targets = (x.reshape(lanes, length) for x in (np.append(end, targets[:-1]), targets))
+        if rates is None:
+            rates = np.full(-(-length // WINDOW), self.rate)
+        if self.moments is None:
+            self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
+        state, at = np.zeros((lanes, STATE), dtype=np.float32), 0
         w = self.weights
-        for iteration in range(1, STEPS + 1):
+        for rate in rates.tolist():
+            self.steps += 1
             if at >= length:
                 state, at = np.zeros_like(state), 0
             x, y = inputs[:, at : at + WINDOW].T, targets[:, at : at + WINDOW].T
@@ -232,8 +257,9 @@ class GatedModel:
                 trace.append((before, *gates, state))
             gradients = {k: np.zeros_like(v) for k, v in w.items()}
             _, outer = self.log_probabilities(np.concatenate([t[-1] for t in trace]), y.ravel(), gradients)
-            outer = outer.reshape(len(x), LANES, STATE)
+            outer = outer.reshape(len(x), lanes, STATE)
             later = np.zeros_like(state)
+            read = np.empty((*x.shape, 3 * STATE), dtype=np.float32)
             for t in range(len(x) - 1, -1, -1):
                 before, keep, reset, inner, new, _ = trace[t]
                 error = outer[t] + later
@@ -242,16 +268,18 @@ class GatedModel:
                 d_reset = d_new * inner * reset * (1 - reset)
                 d_x = np.hstack([d_keep, d_reset, d_new])
                 d_h = np.hstack([d_keep, d_reset, d_new * reset])
-                np.add.at(gradients["input"], x[t], d_x)
-                gradients["gate"] += d_x.sum(axis=0)
+                read[t] = d_x
                 gradients["state"] += before.T @ d_h
                 later = (error * keep + d_h @ w["state"].T) * (x[t] != end)[:, None]
-            rate = 0.01 * (1 - 0.9 * iteration / STEPS)
-            for k, (first, second) in moments.items():
+            order = np.argsort(x, axis=None, kind="stable")
+            words, first = np.unique(x.ravel()[order], return_index=True)
+            gradients["input"][words] = np.add.reduceat(read.reshape(-1, 3 * STATE)[order], first)
+            gradients["gate"] += gradients["input"].sum(axis=0)
+            for k, (first, second) in self.moments.items():
                 g = np.clip(gradients[k] / y.size, -0.1, 0.1)
                 first += 0.1 * (g - first)
                 second += 0.01 * (g * g - second)
-                w[k] -= (rate * (first / (1 - 0.9**iteration)) / (np.sqrt(second / (1 - 0.99**iteration)) + 1e-6)).astype(np.float32)
+                w[k] -= (rate * (first / (1 - 0.9**self.steps)) / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-6)).astype(np.float32)
 
     def score(self, numbers: np.ndarray, starts: np.ndarray, lanes: int = 512) -> np.ndarray:
         """Natural log probability of every token; each document is read whole, its state carried to its end."""
@@ -294,7 +322,10 @@ class GatedModel:
 
 
 def fit_model(training: DataFrame, vocabulary: Vocabulary) -> GatedModel:
-    """Fit the recurrent weights on the ``SAMPLE_DOCUMENTS`` documents with the smallest hash of their id."""
+    """Fit the recurrent weights on all documents.
+
+    They start from the ``SAMPLE_DOCUMENTS`` documents with the smallest hash of their id.
+    """
     rank = F.xxhash64(F.lit("sample"), F.col("doc"))
     limit = training.select(rank.alias("rank")).orderBy("rank").limit(SAMPLE_DOCUMENTS).agg(F.max("rank")).first()[0]
     frequencies = np.zeros(FREQUENT_WORDS + ENDING_CLASSES + 1)
@@ -314,10 +345,60 @@ def fit_model(training: DataFrame, vocabulary: Vocabulary) -> GatedModel:
 
     if limit is not None:
         rows = training.where(rank <= limit).select("text").mapInArrow(number, "numbers binary").limit(SAMPLE_DOCUMENTS).collect()
-        model.fit([np.frombuffer(row["numbers"], dtype=np.int16).astype(np.int64) for row in rows])
+        sample = np.concatenate([np.frombuffer(row["numbers"], dtype=np.int16) for row in rows] or [[]]).astype(np.int64)
+        model.fit(sample, LANES, 0.01 * (1 - 0.9 * np.arange(1, STEPS + 1) / STEPS))
+    for number_of_round in range(ROUNDS):
+        model.begin(FIRST_RATE * (LAST_RATE / FIRST_RATE) ** (number_of_round / ROUNDS))
+        own = F.pmod(F.xxhash64("doc", "text"), F.lit(ROUNDS)) == number_of_round
+        fit_round(training.where(own), shared, model)
     return model
 
 
+def fit_round(training: DataFrame, vocabulary: Broadcast, model: GatedModel) -> None:
+    """Let every task fit the model on its own documents, and give it the average of their weights by tokens read."""
+    start = training.sparkSession.sparkContext.broadcast(model)
+    schema = "tokens long, weights binary"
+
+    def row(tokens: int, weights: np.ndarray) -> pa.RecordBatch:
+        data = pa.array([weights.astype(np.float32).tobytes()], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), data], names=["tokens", "weights"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks of one Python worker share the broadcast model.
+        own, read = copy.deepcopy(start.value), 0
+        for table in chunks(batches, "text", FIT_BYTES):
+            tokens, endings, _ = _tokens(*text_bytes(table["text"]))
+            numbers = vocabulary.value.look_up(tokens, endings)[0]
+            # Few documents go in few lanes, so that they still make some steps.
+            own.fit(numbers, int(np.clip(len(numbers) // (50 * WINDOW), 8, MAX_LANES)))
+            read += len(numbers)
+        if read:
+            yield row(read, np.concatenate([w.ravel() for w in own.weights.values()]))
+
+    def average(rows: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
+        tokens, total = 0, np.zeros(sum(w.size for w in model.weights.values()))
+        for n, weights in rows:
+            tokens += n
+            total += n * np.frombuffer(weights, dtype=np.float32).astype(np.float64)
+        return tokens, total / max(tokens, 1)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, weights = average((r["tokens"], r["weights"]) for batch in batches for r in batch.to_pylist())
+        if tokens:
+            yield row(tokens, weights)
+
+    # Averages of groups of tasks keep what the driver gathers small.
+    groups = math.isqrt(max(training.rdd.getNumPartitions(), 1))
+    merged = training.select("text").mapInArrow(fit, schema).repartition(groups).mapInArrow(merge, schema)
+    tokens, weights = average((r["tokens"], r["weights"]) for r in merged.collect())
+    if tokens:
+        at = 0
+        for k, w in model.weights.items():
+            model.weights[k] = weights[at : at + w.size].astype(np.float32).reshape(w.shape)
+            at += w.size
+    model.begin(model.rate)
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` scored by a model of ``training``; both hold ``doc_id`` and ``text``.
 

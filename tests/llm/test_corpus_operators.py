@@ -244,6 +244,15 @@ def test_language_model(spark, data_root, docs, empty):
     assert gated_lm.score_documents(empty.select("doc_id", "text"), empty).count() == 0
 
 
+def test_language_model_learns_from_documents_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(gated_lm, "SAMPLE_DOCUMENTS", 0)
+    # Made-up texts that go round the same eight words, which equal counts cannot foresee.
+    texts = [" ".join(WORDS[(i + k) % 8] for k in range(400)) for i in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    score, base = gated_lm.score_documents(table.where("doc_id < 20"), table).selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > 0.7 * base
+
+
 def test_language_model_ignores_case(spark):
     table = spark.createDataFrame([(1, "Stone WALKS under the river"), (2, "stone walks UNDER The riveR")], "doc_id long, text string")
     first, second = gated_lm.score_documents(table, table).orderBy("doc_id").collect()
