@@ -1,6 +1,7 @@
 """Best-fit packing of documents into training sequences.
 
-Documents are tokenised once into pieces of at most one sequence.  Packing is
+Documents are tokenised once into pieces of at most one sequence, which are
+spread so that every partition has the corpus's mix of lengths.  Packing is
 hierarchical: every partition packs its pieces best-fit, longest first, and
 emits the bins that are nearly full; the underfull bins travel on as items to
 a partition that serves several, until one partition is left.
@@ -139,7 +140,8 @@ def pack_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         "bin": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "done": F.lit(False),
     }), "pieces")
     parts = max(1, pieces.rdd.getNumPartitions())
-    level, finished, rest = 1, None, pieces
+    # The checksum spreads documents without an id too.
+    level, finished, rest = 1, None, pieces.repartition(parts, "doc_id", "piece", "ids_crc32")
     while True:
         last = parts == 1
         rest = rest.coalesce(1) if last and level == 1 else rest

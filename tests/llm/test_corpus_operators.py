@@ -139,6 +139,15 @@ def test_sentence_spans(docs, empty):
     assert sentence_spans.remove_repeated_passages(empty).count() == 0
 
 
+def test_packing_joins_lengths_of_different_partitions(spark):
+    lengths = [1100] * 300 + [900] * 300
+    pieces = spark.createDataFrame(
+        spark.sparkContext.parallelize([(i, 0, 0, n, i) for i, n in enumerate(lengths)], 2),
+        "doc_id long, piece int, start long, length long, ids_crc32 long")
+    packed = packing.pack_sequences(pieces)
+    assert packed.count() == 600 and packed.select("sequence_id").distinct().count() < 1.1 * 300
+
+
 def test_shared_passage_is_found_at_any_place(spark):
     # Made-up words: the same 51 without a stop or line break, after 0 to 12 others and before 60 more.
     passage = " ".join(f"shared{i}" for i in range(51))
