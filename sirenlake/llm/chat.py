@@ -19,15 +19,19 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Number each conversation's turns from 1 and add ``h1, h2``: a hash of all turns up to each.
 
     Turns are ordered by turn number (null first), then role and text, so
-    repeated turn numbers have one order.  The rolling hash is the XOR of
+    repeated turn numbers have one order.  A row that repeats another one's
+    conversation, turn number, role and text is the same turn stored again and
+    is dropped.  The rolling hash is the XOR of
     position-tagged turn hashes (2 x 64 bits), which a running window keeps.
     """
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = F.row_number().over(ordered)
+    row = F.struct("turn", "role", "text")
     tagged = [F.col("position"), F.col("role").isNull(), "role", F.col("text").isNull(), "text"]
     return (
         turns.select("conv_id", "turn", "role", "text")
+        .withColumn("again", F.lag(row).over(ordered).eqNullSafe(row)).where("NOT again").drop("again")
         .withColumn("position", position.cast("long"))
         .withColumns({"t1": F.xxhash64(F.lit(1), *tagged), "t2": F.xxhash64(F.lit(2), *tagged)})
         .withColumns({"h1": F.bit_xor("t1").over(so_far), "h2": F.bit_xor("t2").over(so_far)})

@@ -195,6 +195,14 @@ def test_maximal_conversations(spark):
     assert chat.render_chats(table.limit(0)).count() == 0
 
 
+def test_turns_stored_twice_count_once(spark):
+    # Made-up chat turns: conversation 2 continues 1, and its first turn was stored twice.
+    turns = [(1, 0, "user", "hi"), (1, 1, None, "hello"), (2, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, None, "hello"),
+             (2, 2, "user", "hi")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert [(r["conv_id"], r["n_turns"], r["chat"].count("hi<")) for r in chat.render_chats(table).collect()] == [(2, 3, 2)]
+
+
 def test_piece_encoding(docs):
     model = sentencepiece_viterbi.default_model()
     coder = sentencepiece_viterbi.PieceCoder(model)
