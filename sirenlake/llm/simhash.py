@@ -113,6 +113,23 @@ def links(marks: DataFrame) -> DataFrame:
     return twos.unionByName(pairs).where(_close("a", "b")).unionByName(met).distinct()
 
 
+def _connected(pairs: DataFrame) -> DataFrame:
+    """``x, component`` for every fingerprint in ``pairs`` (``a < b``).
+
+    Following only the least partner of each joins most of a group, so that few
+    of its many pairs are left for the repeated joins of the second search.
+    """
+    def labelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        found = labels.select(F.col("name").alias(column), "component")
+        return rows.join(found, column, "left").withColumn(column, F.coalesce("component", column)).drop("component")
+
+    first = connected_components(pairs.groupBy("b").agg(F.min("a").alias("a")))
+    between = store(labelled(labelled(pairs, "a", first), "b", first).where("a <> b").distinct(), "pairs-between")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct()
+    members = labelled(members.withColumn("label", F.col("x")), "label", first)
+    return labelled(members, "label", connected_components(between)).withColumnRenamed("label", "component")
+
+
 def similar_fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -124,7 +141,7 @@ def similar_fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     """
     marked = store(fingerprints(docs, words), "fingerprints")
     marks = marked.groupBy(F.col("fingerprint").alias("x")).agg(F.min("doc").alias("doc"))
-    components = connected_components(store(links(marks.select("x")), "near-fingerprints")).withColumnRenamed("name", "x")
+    components = _connected(store(links(marks.select("x")), "near-fingerprints"))
     named = store(marks.join(components, "x", "left").withColumn("component", F.coalesce("component", "x")), "components")
     first = named.groupBy("component").agg(F.min("doc").alias("first"))
     groups = named.join(first, "component").select(F.col("x").alias("fingerprint"), "first")
