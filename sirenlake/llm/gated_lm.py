@@ -14,6 +14,7 @@ every training document too.
 from __future__ import annotations
 
 import copy
+import hashlib
 import heapq
 import math
 from collections.abc import Iterator
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.common import chunks, identified, store, text_bytes
-from sirenlake.llm.jaccard_join import _word_hashes
 from sirenlake.session import read_table
 
 STATE = 32
@@ -48,34 +48,63 @@ CHUNK_BYTES = 16 << 20
 # Text that a task lays in lanes at a time while fitting.
 FIT_BYTES = 4 << 20
 END = np.uint64(1)
+_SEARCH_BITS = 19
 
+_LETTER = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+# Masks for the first 0 to 8 bytes of a word of memory.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], dtype=np.uint64)
 _FREQUENT_CLASSES = FREQUENT_WORDS // CLASS_WORDS
 _CLASSES = _FREQUENT_CLASSES + ENDING_CLASSES + 1
 
 
+def _scramble(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _word_hashes(lowered: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A hash of each word, read eight bytes at a time for all words at once."""
+    wide = np.ndarray(len(lowered) + 1, dtype="<u8", buffer=np.append(lowered, np.zeros(8, dtype=np.uint8)), strides=(1,))
+    hashes, at, step = length.astype(np.uint64), np.arange(len(start)), 0
+    while len(at):
+        left = length[at] - step
+        hashes[at] = _scramble(hashes[at] + (wide[start[at] + step] & _FIRST_BYTES[np.minimum(left, 8)]))
+        step += 8
+        at = at[left > 8]
+        if step == 64:
+            for i in at.tolist():
+                rest = lowered[start[i] + step : start[i] + length[i]].tobytes()
+                hashes[i] ^= np.uint64(int.from_bytes(hashlib.blake2b(rest, digest_size=8).digest(), "little"))
+            break
+    return hashes
+
+
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of all rows, each row closed by END; the ending class of each; and where rows start."""
-    hashes, row = _word_hashes(data, offsets)
-    hashes = hashes | np.uint64(2)  # no word is END
-    rows = len(offsets) - 1
-    counts = np.bincount(row, minlength=rows)
-    starts = np.append(0, np.cumsum(counts + 1))
-    tokens = np.full(starts[-1], END, dtype=np.uint64)
-    place = np.arange(len(hashes)) + row
-    tokens[place] = hashes
-    # Endings ignore case as the hashes do, so that a word has one class however it is written.
-    data = np.where((data >= 65) & (data <= 90), data | 32, data)
-    letter = ~np.isin(data, [9, 10, 11, 12, 13, 32])
-    last = letter.copy()
-    last[:-1] &= ~letter[1:]
+    """Word hashes of all rows, each row closed by END; the ending class of each; and where rows start.
+
+    ASCII letters count in lower case, in hashes and in endings.
+    """
+    letter = _LETTER[data]
+    starts, ends = letter.copy(), letter.copy()
+    starts[1:] &= ~letter[:-1]
+    ends[:-1] &= ~letter[1:]
     inner = offsets[1:-1]
-    inner = inner[(inner > 0) & (inner <= len(data))] - 1
-    last[inner] = letter[inner]
-    end = np.flatnonzero(last)
-    before = np.where((end > 0) & letter[end - 1], data[end - 1], 0).astype(np.int64)
+    first, last = inner[inner < len(data)], inner[inner > 0] - 1
+    starts[first], ends[last] = letter[first], letter[last]
+    start, end = np.flatnonzero(starts), np.flatnonzero(ends)
+    lowered = _LOWER[data]
+    before = np.searchsorted(start, offsets)
+    counts = np.diff(before)
+    row_starts = before + np.arange(len(offsets))
+    tokens = np.full(row_starts[-1], END, dtype=np.uint64)
     endings = np.zeros(len(tokens), dtype=np.int64)
-    endings[place] = (data[end].astype(np.int64) * 7 + before * 13) % ENDING_CLASSES
-    return tokens, endings, starts
+    place = np.arange(len(start)) + np.repeat(np.arange(len(counts)), counts)
+    tokens[place] = _word_hashes(lowered, start, end - start + 1) | np.uint64(2)  # no word is END
+    second = np.where(end > start, lowered[end - 1], 0).astype(np.int64)
+    endings[place] = (lowered[end].astype(np.int64) * 7 + second * 13) % ENDING_CLASSES
+    return tokens, endings, row_starts
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -104,13 +133,22 @@ class Vocabulary:
     ending_totals: np.ndarray
     ending_distinct: np.ndarray
 
+    def __post_init__(self):
+        # A last word above all others ends every search; its count is that of unshared words.
+        self.words = np.append(self.words, np.uint64(2**64 - 1))
+        self.counts, self.numbers = np.append(self.counts, -1), np.append(self.numbers, -1)
+        # Where words with each value of their highest bits begin: few steps are left from there.
+        self.begins = np.searchsorted(self.words, np.arange(1 << _SEARCH_BITS, dtype=np.uint64) << np.uint64(64 - _SEARCH_BITS))
+
     def look_up(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number, count) of each token; the count is -1 where it is not among the shared ones."""
-        unique, back = np.unique(tokens, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, unique), max(len(self.words) - 1, 0))
-        found = self.words[at] == unique if len(self.words) else np.zeros(len(unique), dtype=bool)
-        count = np.where(found, self.counts[at] if len(self.words) else 0, -1)[back]
-        number = np.where(found, self.numbers[at] if len(self.words) else -1, -1)[back]
+        at = self.begins[tokens >> np.uint64(64 - _SEARCH_BITS)]
+        behind = np.flatnonzero(self.words[at] < tokens)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < tokens[behind]]
+        found = self.words[at] == tokens
+        count, number = np.where(found, self.counts[at], -1), np.where(found, self.numbers[at], -1)
         number = np.where(number < 0, FREQUENT_WORDS + endings, number)
         number[tokens == END] = FREQUENT_WORDS + ENDING_CLASSES
         return number, count
@@ -148,9 +186,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray, error: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each row's chosen column; with ``error``, also the gradient of its negative.  Overwrites ``x``."""
+    rows = np.arange(len(x))
+    # Rows are shifted only where exponentials could leave the range of floats.
+    if len(x) and max(x.max(), -x.min()) > 60:
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], dtype=x.dtype)
+    if error:
+        x /= total[:, None]
+        x[rows, chosen] -= 1
+    return picked - np.log(total), x if error else None
 
 
 def word_class(numbers: np.ndarray) -> np.ndarray:
@@ -198,28 +246,22 @@ class GatedModel:
         """Natural log probability of each number after its state; with ``gradients``, also the states' gradient."""
         w = self.weights
         classes = word_class(numbers)
-        rows = np.arange(len(numbers))
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        result = logs[rows, classes]
+        result, error = _softmax(states @ w["class"] + w["class_bias"], classes, gradients is not None)
         back = None
         if gradients is not None:
-            error = np.exp(logs)
-            error[rows, classes] -= 1
             gradients["class"] += states.T @ error
             gradients["class_bias"] += error.sum(axis=0)
             back = error @ w["class"].T
-        order = np.argsort(classes, kind="stable")
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(_FREQUENT_CLASSES + 1))
         for c in range(_FREQUENT_CLASSES):
             own = order[bounds[c] : bounds[c + 1]]
             if len(own):
-                inside = _log_softmax(states[own] @ w["word"][c] + w["word_bias"][c])
-                word = numbers[own] % CLASS_WORDS
-                result[own] += inside[np.arange(len(own)), word]
+                held = states[own]
+                inside, error = _softmax(held @ w["word"][c] + w["word_bias"][c], numbers[own] % CLASS_WORDS, gradients is not None)
+                result[own] += inside
                 if gradients is not None:
-                    error = np.exp(inside)
-                    error[np.arange(len(own)), word] -= 1
-                    gradients["word"][c] += states[own].T @ error
+                    gradients["word"][c] += held.T @ error
                     gradients["word_bias"][c] += error.sum(axis=0)
                     back[own] += error @ w["word"][c].T
         return result, back
@@ -258,23 +300,28 @@ class GatedModel:
             gradients = {k: np.zeros_like(v) for k, v in w.items()}
             _, outer = self.log_probabilities(np.concatenate([t[-1] for t in trace]), y.ravel(), gradients)
             outer = outer.reshape(len(x), lanes, STATE)
+            before, keep, reset, inner, new = (np.stack([t[i] for t in trace]) for i in range(5))
+            # How the gates' inputs move the state, for the whole window at once.
+            by_new = (1 - keep) * (1 - new * new)
+            by_keep = (before - new) * keep * (1 - keep)
+            by_reset = by_new * inner * reset * (1 - reset)
+            by_inner = by_new * reset
+            runs_on = (x != end)[:, :, None]
             later = np.zeros_like(state)
-            read = np.empty((*x.shape, 3 * STATE), dtype=np.float32)
+            d_h = np.empty((*x.shape, 3 * STATE), dtype=np.float32)
             for t in range(len(x) - 1, -1, -1):
-                before, keep, reset, inner, new, _ = trace[t]
-                error = outer[t] + later
-                d_new = error * (1 - keep) * (1 - new**2)
-                d_keep = error * (before - new) * keep * (1 - keep)
-                d_reset = d_new * inner * reset * (1 - reset)
-                d_x = np.hstack([d_keep, d_reset, d_new])
-                d_h = np.hstack([d_keep, d_reset, d_new * reset])
-                read[t] = d_x
-                gradients["state"] += before.T @ d_h
-                later = (error * keep + d_h @ w["state"].T) * (x[t] != end)[:, None]
-            order = np.argsort(x, axis=None, kind="stable")
-            words, first = np.unique(x.ravel()[order], return_index=True)
-            gradients["input"][words] = np.add.reduceat(read.reshape(-1, 3 * STATE)[order], first)
-            gradients["gate"] += gradients["input"].sum(axis=0)
+                error = outer[t]
+                error += later
+                np.multiply(error, by_keep[t], out=d_h[t, :, :STATE])
+                np.multiply(error, by_reset[t], out=d_h[t, :, STATE : 2 * STATE])
+                np.multiply(error, by_inner[t], out=d_h[t, :, 2 * STATE :])
+                later = (error * keep[t] + d_h[t] @ w["state"].T) * runs_on[t]
+            d_h = d_h.reshape(-1, 3 * STATE)
+            gradients["state"] += before.reshape(-1, STATE).T @ d_h
+            d_h[:, 2 * STATE :] = (outer * by_new).reshape(-1, STATE)
+            gradients["gate"] += d_h.sum(axis=0)
+            column = x.ravel()[:, None] * (3 * STATE) + np.arange(3 * STATE)
+            gradients["input"] += np.bincount(column.ravel(), d_h.ravel(), w["input"].size).reshape(-1, 3 * STATE).astype(np.float32)
             for k, (first, second) in self.moments.items():
                 g = np.clip(gradients[k] / y.size, -0.1, 0.1)
                 first += 0.1 * (g - first)

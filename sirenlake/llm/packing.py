@@ -15,9 +15,9 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +27,11 @@ from sirenlake.session import read_table
 SEQUENCE_TOKENS = 2048
 # Bins with at most this share of free space count as nearly full.
 NEARLY_FULL_SLACK = 0.01
-# Underfull bins a partition hands on at most.  After best-fit no two bins of a
-# partition fit together and at most one is half empty, so others are finished.
-MAX_CARRIED = 512
 FAN_IN = 8
+# Underfull bins a partition hands on at most, the emptiest.  After best-fit at most
+# one bin of a partition is half empty, and only such bins still fit into others: the
+# next round has FAN_IN of them, so more than FAN_IN others from a partition are never used.
+MAX_CARRIED = 512
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = f"{_PIECE}, bin long, offset long, done boolean"
@@ -64,21 +65,29 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE_TOKE
     remainder.  A null text is empty and so one piece of length 1.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_json)
+        encoding, whole = byte_level_encoding(tokenizer_json), None
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+            for row, text in enumerate(batch.column(1)):
+                text = text.as_py() or ""
+                try:
+                    ids = encoding.encode(text, allowed_special="all")
+                except ValueError:
+                    # Its pattern gives up on a million white-space characters in a row; the slower one gives the same ids.
+                    whole = whole or tokenizers.Tokenizer.from_file(tokenizer_json)
+                    ids = whole.encode(text, add_special_tokens=False).ids
+                ids = np.array([*ids, end_id], dtype="<u4")
                 first = len(ids) % size or size
                 bounds = [0, *range(first, len(ids) + 1, size)]
                 rows += [
-                    (doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+                    (row, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                     for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))
                 ]
-            yield pa.RecordBatch.from_pandas(
-                pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]),
-                schema=pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                                  ("length", pa.int64()), ("ids_crc32", pa.int64())]), preserve_index=False)
+            if rows:
+                row, piece, *others = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), *(pa.array(c, pa.int64()) for c in others)],
+                    names=_names(_PIECE))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
 
@@ -107,26 +116,28 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_round(level: int, size: int, last: bool):
+def _pack_round(level: int, size: int, last: bool, most_carried: int):
     """One best-fit round over a partition's pieces; bins of an earlier round are its items."""
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        held = [frame for frame in frames if len(frame)]
+        held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
-        pieces = pd.concat(held, ignore_index=True)
-        items, _ = pd.factorize(pieces["bin"])
-        lengths = np.bincount(items, pieces["length"]).astype(np.int64)
+        pieces = pa.Table.from_batches(held)
+        _, items = np.unique(pieces["bin"].to_numpy(), return_inverse=True)
+        lengths = np.bincount(items, pieces["length"].to_numpy()).astype(np.int64)
         bins, offsets = best_fit(lengths, size)
         fill = np.bincount(bins, lengths).astype(np.int64)
         carried = np.flatnonzero(fill < size * (1 - NEARLY_FULL_SLACK))
-        carried = carried[np.argsort(fill[carried], kind="stable")[:MAX_CARRIED]]
+        carried = carried[np.argsort(fill[carried], kind="stable")[:most_carried]]
         done = np.ones(len(fill), dtype=bool)
         done[carried] = last
         base = (level << 56) | (TaskContext.get().partitionId() << 32)
         placed = bins[items]
-        yield pieces.assign(bin=base + placed, offset=pieces["offset"] + offsets[items], done=done[placed])
+        own = [pieces[c] for c in _names(_PIECE)]
+        new = [base + placed, pieces["offset"].to_numpy() + offsets[items], done[placed]]
+        yield from pa.Table.from_arrays([*own, *map(pa.array, new)], names=_names(_PLACED)).to_batches(100_000)
     return pack
 
 
@@ -145,7 +156,7 @@ def pack_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     while True:
         last = parts == 1
         rest = rest.coalesce(1) if last and level == 1 else rest
-        packed = store(rest.mapInPandas(_pack_round(level, size, last), _PLACED), "packed")
+        packed = store(rest.select(_names(_PLACED)).mapInArrow(_pack_round(level, size, last, MAX_CARRIED), _PLACED), "packed")
         emitted = packed.where("done")
         finished = emitted if finished is None else finished.unionByName(emitted)
         if last:

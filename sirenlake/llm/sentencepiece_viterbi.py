@@ -3,12 +3,17 @@
 An Aho-Corasick automaton holds all pieces.  One pass over the text finds, by
 its output links, every piece that ends at each position; each of them relaxes
 the best score there.  The best path back from the end is the encoding.
+
+Scores are log probabilities of the pieces, counted over the corpus as the model
+itself would split its words.  A model of merges holds only the order in which
+its pieces were merged, and sums of that would favour short pieces.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -36,12 +41,13 @@ class PieceCoder:
     exactly.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, scores: np.ndarray | None = None):
+        """``scores`` holds the log probability of every piece; by default all are alike, and few pieces are best."""
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.automaton = ahocorasick.Automaton()
         self.pieces: list[bytes] = []
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        scores = []
+        scores = np.full(model.get_piece_size(), -10.0) if scores is None else scores
         joined = False
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -51,11 +57,10 @@ class PieceCoder:
                 self.pieces.append(b"")
             else:
                 self.pieces.append(piece.replace(SPACE, " ").encode())
-                scores.append(model.get_score(i))
-                self.automaton.add_word(piece, (len(piece), scores[-1], i))
+                self.automaton.add_word(piece, (len(piece), float(scores[i]), i))
                 joined |= re.search(f"[^{SPACE}]{SPACE}", piece) is not None
         self.automaton.make_automaton()
-        self.unknown = min(scores) - UNKNOWN_PENALTY
+        self.unknown = float(min(scores)) - UNKNOWN_PENALTY
         # No piece runs from a word into the space behind it, so words are encoded one by one.
         self.unit = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
@@ -113,10 +118,43 @@ class PieceCoder:
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, ids`` for every row; a null or empty text has no ids."""
+def piece_log_probabilities(docs: DataFrame, model_file: str) -> np.ndarray:
+    """The log probability of every piece, from its count in all of ``docs`` as the model itself splits their words."""
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Counter()
+            for text in batch.column(0):
+                words.update((text.as_py() or "").split())
+            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        counts = np.zeros(model.get_piece_size(), dtype=np.int64)
+        for batch in batches:
+            ids = model.encode(batch.column(0).to_pylist())
+            repeats = np.repeat(batch.column(1).to_numpy(), [len(x) for x in ids])
+            np.add.at(counts, np.concatenate([np.array(x, dtype=np.int64) for x in ids] or [np.zeros(0, dtype=np.int64)]), repeats)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["piece", "n"])
+
+    words = docs.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = words.mapInArrow(split, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    counts = np.ones(sentencepiece.SentencePieceProcessor(model_file=model_file).get_piece_size())
+    for row in counted:
+        counts[row["piece"]] += row["n"]
+    return np.log(counts / counts.sum())
+
+
+def encode_texts(docs: DataFrame, model_file: str, scores: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, ids`` for every row; a null or empty text has no ids.
+
+    ``scores`` are the log probabilities of the pieces, by default those of
+    :func:`piece_log_probabilities` over ``docs``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(piece_log_probabilities(docs, model_file) if scores is None else scores)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model_file)
+        coder = PieceCoder(model_file, shared.value)
         for batch in batches:
             # A few hundred rows at a time keep the arrays of ids small.
             for start in range(0, batch.num_rows, 500):
