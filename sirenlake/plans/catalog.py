@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.plans import archives, breakdowns, cleaning, incidents, patterns, posts, primitives, questions, revenue
+from sirenlake.plans import (
+    archives, breakdowns, cleaning, histories, incidents, neighbours, patterns, posts, primitives, questions, revenue,
+)
 from sirenlake.streaming import calls as streaming_calls, corrections
 
 Analysis = Callable[[SparkSession, str], DataFrame]
@@ -14,7 +16,10 @@ Analysis = Callable[[SparkSession, str], DataFrame]
 
 def analyses() -> dict[str, Analysis]:
     """Every analysis that takes ``(spark, tables_dir)``, by name."""
-    modules = [questions, primitives, breakdowns, revenue, posts, archives, incidents, cleaning, patterns, streaming_calls, corrections]
+    modules = [
+        questions, primitives, breakdowns, revenue, posts, archives, incidents, cleaning, patterns, neighbours, histories,
+        streaming_calls, corrections,
+    ]
     found: dict[str, Analysis] = {}
     for module in modules:
         found.update(module.ENTRIES)

@@ -70,10 +70,14 @@ def _ddl(schema) -> str:
 
 
 def field_count(line: str = "line", sep: str = ","):
-    """Number of fields in a CSV record: separators outside quoted fields, plus one."""
+    """Number of fields in a CSV record: separators outside quoted fields, plus one.
+
+    A record with a quoted field that is never closed has no countable fields: 0.
+    """
     unquoted = F.regexp_replace(F.col(line), _QUOTED_FIELD.replace("{sep}", sep), "$1")
     bare = F.replace(unquoted, F.lit(sep), F.lit(""))
-    return ((F.length(unquoted) - F.length(bare)) / len(sep)).cast("int") + 1
+    never_closed = unquoted.startswith('"') | F.contains(unquoted, F.lit(f'{sep}"'))
+    return F.when(never_closed, 0).otherwise(((F.length(unquoted) - F.length(bare)) / len(sep)).cast("int") + 1)
 
 
 def split_call_records(
@@ -88,8 +92,8 @@ def split_call_records(
 
     Each file's first ``header_lines`` lines and blank lines are skipped.  A
     record with exactly as many fields as ``schema`` becomes one typed row
-    (empty or invalid fields NULL, text kept exactly).  Other records go to
-    quarantine as ``file_name, line_no, line, n_fields``.
+    (empty or invalid fields NULL, text kept exactly).  Other records, and those
+    with a quote that is never closed, go to quarantine as ``file_name, line_no, line, n_fields``.
     """
     width = len(schema.fields)
     records = lines.where((F.col(line_no_col) > header_lines) & ~is_blank(line_col)).select(

@@ -20,7 +20,9 @@ LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 def number_lines(lines: DataFrame, name_col: str = "file_name") -> DataFrame:
     """``(file_name, line_no, line)`` of lines read with ``LINE_OPTIONS`` (``value`` plus ``_metadata``).
 
-    The lines are checkpointed first: blocks are then counted and numbered from
+    A file in a folder ``file_name=x``, as a table of lines split by that column is
+    stored, is named ``x``; any other has its own name.  The lines are
+    checkpointed first: blocks are then counted and numbered from
     the same rows, even if executors are lost in between.
     """
     ensure_checkpoint_dir(lines.sparkSession)
@@ -36,7 +38,9 @@ def number_lines(lines: DataFrame, name_col: str = "file_name") -> DataFrame:
     before = Window.partitionBy("_sl_file").orderBy("_sl_block").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_sl_n").over(before), F.lit(0)) - F.col("_sl_first") + 1
     return read.join(sizes.select(*block, shift.alias("_sl_shift")), block).select(
-        F.element_at(F.split("_sl_file", "/"), -1).alias(name_col),
+        F.coalesce(
+            F.nullif(F.regexp_extract("_sl_file", f"/{name_col}=([^/]+)/[^/]+$", 1), F.lit("")),
+            F.element_at(F.split("_sl_file", "/"), -1)).alias(name_col),
         (F.col("_sl_id") + F.col("_sl_shift")).alias("line_no"),
         "line",
     )

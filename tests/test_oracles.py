@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from sirenlake.plans import archives, breakdowns, incidents, patterns, primitives, questions, revenue
+from sirenlake.plans import archives, breakdowns, histories, incidents, neighbours, patterns, primitives, questions, revenue
 from sirenlake.streaming import calls as streaming_calls, corrections
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -75,6 +75,10 @@ CASES = [
     (archives.fire_calls_by_year_archive_scan, archives.FIRE_CALLS_BY_YEAR_ARCHIVE_SCAN_SQL),
     (patterns.weekly_fire_report_job, patterns.WEEKLY_FIRE_REPORT_JOB_SQL),
     (patterns.fire_hotspot_cells, patterns.FIRE_HOTSPOT_CELLS_SQL),
+    (neighbours.fire_prior_alarm, neighbours.FIRE_PRIOR_ALARM_SQL),
+    (neighbours.calls_map_archive_job, neighbours.CALLS_MAP_ARCHIVE_JOB_SQL),
+    (histories.calls_subtotals, histories.CALLS_SUBTOTALS_SQL),
+    (histories.unit_work_spells, histories.UNIT_WORK_SPELLS_SQL),
     (incidents.corrected_calls_latest_version, incidents.CORRECTED_CALLS_LATEST_VERSION_SQL),
     (incidents.incident_report_job, incidents.INCIDENT_REPORT_JOB_SQL),
     (corrections.current_calls_archive_job, corrections.CURRENT_CALLS_ARCHIVE_JOB_SQL),
