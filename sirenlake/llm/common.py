@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -108,3 +108,16 @@ def identified(docs: DataFrame) -> DataFrame:
     """
     doc, text_hash = identity_of()
     return docs.withColumns({"text": F.coalesce(F.col("text"), F.lit("")), "doc": doc, "text_hash": text_hash})
+
+
+def with_own_columns(docs: DataFrame, operate: Callable[[DataFrame], DataFrame], added: Sequence[str] = ()) -> DataFrame:
+    """``operate`` on ``doc_id`` and ``text`` of ``docs``, whatever its other columns are called.
+
+    Returns the columns of ``docs`` unchanged but for ``text``, which is as
+    ``operate`` left it, and behind them those that it ``added``; these replace
+    columns of the same name.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    done = operate(docs.select("doc_id", "text", F.struct(*others).alias("__own")))
+    kept = [F.col(c) if c == "text" else F.col("__own")[c].alias(c) for c in docs.columns if c not in added]
+    return done.select(*kept, *added)

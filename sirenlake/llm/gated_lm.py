@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.llm.common import chunks, identified, store, text_bytes
+from sirenlake.llm.common import chunks, identified, store, text_bytes, with_own_columns
 from sirenlake.session import read_table
 
 STATE = 32
@@ -452,13 +452,19 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by smoothed word counts alone) and
     ``score`` (by the model).  A null text is empty and has one token, its end.
+    Other columns of ``docs`` stay, ``text`` does not.
     """
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return with_own_columns(docs, lambda texts: _scored(texts, training), added).drop("text")
+
+
+def _scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     training = identified(training).select("doc", "text")
     counts = count_words(training)
     vocabulary = build_vocabulary(counts)
     model = fit_model(training, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
-    own = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    own = [c for c in docs.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
@@ -498,7 +504,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     more = F.coalesce("more", F.lit(0.0))
     joined = keyed.select(*own, *key).join(scored.where("word IS NULL").drop("word"), key).join(rest, key, "left")
     return joined.select(
-        *own, F.col("n").alias("n_tokens"), (F.col("known").cast("long") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        *own, F.lit(None).cast("string").alias("text"), F.col("n").alias("n_tokens"), (F.col("known").cast("long") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n") * float(np.log10(total))).alias("base_score"), (F.col("logs") + more).alias("score"))
 

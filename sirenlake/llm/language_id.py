@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirenlake.llm.common import with_own_columns
 from sirenlake.session import read_table
 
 UNKNOWN = "und"
@@ -24,6 +25,9 @@ FEATURES = 4096
 TRAINING_ROWS_PER_LANGUAGE = 600
 MAX_BITS = 63
 AMBIGUOUS_BELOW = 0.6
+# Mean loss against the nearest codeword above which a text is in no known language; 1 is a text that says
+# nothing.  Texts in a known language stay below 0.62, others are above 0.7.  Very short texts say too little.
+FAR_ABOVE, FAR_LENGTH = 0.68, 20
 
 # ASCII letters in lower case, bytes of non-ASCII characters as they are, all else a space.
 _FOLD = np.array([b | 32 if chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)], dtype=np.uint32)
@@ -67,17 +71,21 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """(language, score from 0 to 1, ambiguous); a text without a letter is ``und`` with score 0."""
+    def predict(self, text: str | None) -> tuple[str, float, bool, bool]:
+        """(language, score from 0 to 1, ambiguous, far from every language).
+
+        A text without a letter is ``und`` with score 0.
+        """
         if not text or not self.languages or not has_letter(text):
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, False, False
         margins = self.codes * (ngram_features(text) @ self.weights[:-1] + self.weights[-1])
         # Squared hinge loss of each bit against each codeword.
         losses = np.mean(np.maximum(0, 1 - margins) ** 2, axis=1)
         odds = np.exp(-8 * (losses - losses.min()))
         best = int(losses.argmin())
         score = float(odds[best] / odds.sum())
-        return self.languages[best], score, score < AMBIGUOUS_BELOW
+        far = len(text) >= FAR_LENGTH and bool(losses[best] > FAR_ABOVE)
+        return self.languages[best], score, score < AMBIGUOUS_BELOW, far
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PER_LANGUAGE) -> LanguageModel:
@@ -126,25 +134,25 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``ambiguous``; only ``text`` is looked at.
+    """``docs`` with ``lang_pred``, ``score``, ``ambiguous`` and ``far``; only ``text`` is looked at.
 
     A null text, or one without a letter, is ``und`` with score 0.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.predict(text.as_py()) for text in batch.column(text_at)]
-            names, scores, doubts = zip(*found, strict=True) if found else ((), (), ())
+            names, scores, doubts, far = zip(*found, strict=True) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in range(batch.num_columns) if i not in dropped),
-                 pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_())],
+                 pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_()), pa.array(far, pa.bool_())],
                 names=[f.name for f in schema.fields])
 
-    added = ["lang_pred", "score", "ambiguous"]
+    added = ["lang_pred", "score", "ambiguous", "far"]
     text_at = docs.columns.index("text")
     dropped = {i for i, name in enumerate(docs.columns) if name in added}
     kept = docs.drop(*added)
     schema = kept.withColumns({
-        "lang_pred": F.lit(""), "score": F.lit(0.0), "ambiguous": F.lit(False)
+        "lang_pred": F.lit(""), "score": F.lit(0.0), "ambiguous": F.lit(False), "far": F.lit(False)
     }).schema
     return docs.mapInArrow(predict, schema)
 
@@ -154,14 +162,15 @@ def _held_out(fold: int, folds: int):
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in some language, columns unchanged.
+    """The rows of ``docs`` (``doc_id, text, lang``) whose text is in a known language, columns unchanged.
 
+    Texts without a letter go, and those whose bits are far from every codeword.
     Without any labelled text no language is known, and every row stays.
     """
     model = fit_language_model(docs.where(~_held_out(2, 4)))
     if not model.languages:
         return docs
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return with_own_columns(docs, lambda texts: predict_languages(texts, model).where((F.col("lang_pred") != UNKNOWN) & ~F.col("far")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

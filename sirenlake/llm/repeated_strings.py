@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.llm.common import chunks, identified, store, text_bytes, whole_groups
+from sirenlake.llm.common import chunks, identified, store, text_bytes, whole_groups, with_own_columns
 from sirenlake.session import read_table
 
 LENGTH = 100
@@ -314,9 +314,13 @@ def remove_repeated_strings(docs: DataFrame, large_bucket: int = LARGE_BUCKET) -
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left of each text.
 
     Strings are judged on the texts as they came in, not on what is left.
-    Columns of ``docs`` that have one of these names are replaced.
+    Columns of ``docs`` that have one of these names are replaced; all others stay.
     """
-    own = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
+    return with_own_columns(docs, lambda texts: _with_kept_bytes(texts, large_bucket), ["n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def _with_kept_bytes(docs: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
+    own = docs.columns
     keyed = identified(docs)
     key = ["doc", "text_hash"]
     runs = repeated_runs(keyed, large_bucket).groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("__runs"))
@@ -361,9 +365,8 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     In texts that lose something, replacement characters (U+FFFD) go as well.
     """
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeated_strings(docs.withColumnRenamed("n_removed", "__n") if "n_removed" in docs.columns else docs)
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*[F.col("__n").alias(c) if c == "n_removed" else c for c in docs.columns])
+    return with_own_columns(docs, lambda texts: _with_kept_bytes(texts).withColumn("text", text))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

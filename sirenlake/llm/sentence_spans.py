@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.llm.common import identified, store
+from sirenlake.llm.common import identified, store, with_own_columns
 from sirenlake.session import read_table
 
 SPAN_SENTENCES = 3
@@ -134,7 +134,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     its text count as one document.  Columns of ``docs`` named ``n_sentences``
     or ``n_removed`` are replaced.
     """
-    own = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
+    return with_own_columns(docs, _without_repeats, ["n_sentences", "n_removed"])
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    own = docs.columns
     keyed = identified(docs)
     key = ["doc", "text_hash"]
     found = repeated_spans(keyed).groupBy(key).agg(F.collect_list(F.struct("at", "size")).alias("__spans"))

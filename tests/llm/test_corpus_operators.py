@@ -244,7 +244,7 @@ def test_languages(spark, data_root, empty):
     held_out = language_id.predict_languages(stored.where("doc_id % 4 = 2"), model)
     assert held_out.where("lang = lang_pred").count() >= 0.97 * held_out.count()
     assert [model.predict(text)[0] for text in (None, "", "12 34 %", "² ½")] == ["und"] * 4
-    assert language_id.fit_language_model(empty).predict("some text") == ("und", 0.0, False)
+    assert language_id.fit_language_model(empty).predict("some text") == ("und", 0.0, False, False)
     unlabelled = empty.sparkSession.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.drop_unidentified(unlabelled).count() == 1
 

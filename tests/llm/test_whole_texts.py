@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from sirenlake.llm import gated_lm, packing, sentencepiece_viterbi
+from sirenlake.llm import (
+    exact_dedup, gated_lm, jaccard_join, language_id, packing, repeated_strings, sentence_spans, sentencepiece_viterbi,
+)
 from sirenlake.session import read_table
 
 
@@ -69,3 +71,34 @@ def test_words_are_told_apart_wherever_they_stand():
     words = [w for text in texts for w in [*text.lower().split(), None]]
     assert len(tokens) == len(words) == starts[-1]
     assert len(set(zip(tokens.tolist(), words, strict=True))) == len(set(words)) == len(set(tokens.tolist()))
+
+
+def test_texts_in_no_known_language_go(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents").select("doc_id", "text", "lang")
+    # Made up: a language without labelled texts, keys hit at random, and no letters at all.
+    strange = [(-1, "привет как дела сегодня хорошо", None), (-2, "日本語のテキストはここにあります。それだけです。", None), (-3, "12 34 % 56", None)]
+    kept = {row[0] for row in language_id.drop_unidentified(docs.unionByName(spark.createDataFrame(strange, docs.schema))).collect()}
+    lettered = {row["doc_id"] for row in docs.collect() if row["text"] and language_id.has_letter(row["text"])}
+    assert kept == lettered
+
+
+CLASHING = ["doc", "text_hash", "n", "n_bytes", "kept", "base", "known", "score", "far", "__x"]
+
+
+@pytest.mark.parametrize("operate", [
+    language_id.drop_unidentified, exact_dedup.drop_exact_duplicates, jaccard_join.drop_similar_documents,
+    repeated_strings.drop_repeated_strings, repeated_strings.remove_repeated_strings, sentence_spans.remove_repeated_passages,
+    lambda docs: gated_lm.score_documents(docs, docs),
+])
+def test_own_columns_keep_their_values(spark, operate):
+    texts = ["The stone walks under the river every morning " * 9, "Quickly seven lamps fall over the old wall.", None]
+    rows = [(i, text, "en", *(f"{c}{i}" for c in CLASHING)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"`{c}` string" for c in CLASHING))
+    result = operate(docs)
+    found = result.collect()
+    assert found
+    for column in CLASHING:
+        if result.schema[column].dataType.simpleString() == "string":
+            assert all(row[column] == f"{column}{row['doc_id']}" for row in found)
+        else:
+            assert column in ("n_bytes", "kept", "score") and result.columns != docs.columns
