@@ -8,6 +8,7 @@ wrong.  Two codewords with nearly the same loss flag the text as ambiguous.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,11 @@ FEATURES = 4096
 TRAINING_ROWS_PER_LANGUAGE = 600
 MAX_BITS = 63
 AMBIGUOUS_BELOW = 0.6
-# Mean loss against the nearest codeword above which a text is in no known language; 1 is a text that says
-# nothing.  Texts in a known language stay below 0.62, others are above 0.7.  Very short texts say too little.
-FAR_ABOVE, FAR_LENGTH = 0.68, 20
+# Mean loss against the nearest codeword above which a text may be in no known language; 1 is a text that says
+# nothing.  Odd texts in a known language get there too, so its letters decide then.
+FAR_ABOVE = 0.5
+# The share of a language's texts that hold each of its letters, at least.
+COMMON_LETTER = 0.05
 
 # ASCII letters in lower case, bytes of non-ASCII characters as they are, all else a space.
 _FOLD = np.array([b | 32 if chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)], dtype=np.uint32)
@@ -70,6 +73,13 @@ class LanguageModel:
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
+    # Letters of the known languages, in lower case.
+    letters: frozenset = frozenset()
+
+    def _is_foreign(self, text: str) -> bool:
+        """Whether most letters of a text are none of the known languages'."""
+        letters = [c for c in text.lower() if c.isalpha()]
+        return 2 * sum(c not in self.letters for c in letters) > len(letters)
 
     def predict(self, text: str | None) -> tuple[str, float, bool, bool]:
         """(language, score from 0 to 1, ambiguous, far from every language).
@@ -84,7 +94,7 @@ class LanguageModel:
         odds = np.exp(-8 * (losses - losses.min()))
         best = int(losses.argmin())
         score = float(odds[best] / odds.sum())
-        far = len(text) >= FAR_LENGTH and bool(losses[best] > FAR_ABOVE)
+        far = bool(losses[best] > FAR_ABOVE) and self._is_foreign(text)
         return self.languages[best], score, score < AMBIGUOUS_BELOW, far
 
 
@@ -109,19 +119,24 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
             yield pa.RecordBatch.from_arrays([
                 batch.column("lang").take(pa.array(keep, pa.int64())),
                 pa.array([ngram_features(texts[i]).tobytes() for i in keep], pa.binary()),
-            ], names=["lang", "features"])
+                pa.array(["".join(filter(str.isalpha, set(texts[i].lower()))) for i in keep], pa.string()),
+            ], names=["lang", "features", "letters"])
 
     sample = (
         usable.join(F.broadcast(limits), "lang").where(F.col("rank") <= F.col("limit")).select("lang", "text")
-        .mapInArrow(features, "lang string, features binary")
+        .mapInArrow(features, "lang string, features binary, letters string")
     )
     # Rows that repeat a doc_id share its rank, so the bound is applied once more here.
     by_language: dict[str, list[np.ndarray]] = {}
+    letters: dict[str, Counter] = {}
     for row in sample.toLocalIterator():
         rows = by_language.setdefault(row["lang"], [])
         if len(rows) < per_language:
             rows.append(np.frombuffer(row["features"], dtype=np.float32))
+            letters.setdefault(row["lang"], Counter()).update(row["letters"])
     languages = sorted(by_language)
+    # A letter that few texts of a language hold is no letter of it.
+    common = frozenset(c for lang in languages for c, n in letters[lang].items() if n >= COMMON_LETTER * len(by_language[lang]))
     codes = codewords(len(languages))
     if not languages:
         return LanguageModel([], codes, np.zeros((FEATURES + 1, 1), dtype=np.float32))
@@ -130,7 +145,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
     y = np.repeat(codes, [len(by_language[lang]) for lang in languages], axis=0)
     # Ridge regression in its dual form: the system is as large as the sample.
     weights = x.T @ np.linalg.solve(x @ x.T + 0.02 * np.eye(len(x), dtype=np.float32), y)
-    return LanguageModel(languages, codes, weights.astype(np.float32))
+    return LanguageModel(languages, codes, weights.astype(np.float32), common)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,7 +179,8 @@ def _held_out(fold: int, folds: int):
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id, text, lang``) whose text is in a known language, columns unchanged.
 
-    Texts without a letter go, and those whose bits are far from every codeword.
+    Texts without a letter go, and those whose bits are far from every codeword and
+    most of whose letters are none of the known languages'.
     Without any labelled text no language is known, and every row stays.
     """
     model = fit_language_model(docs.where(~_held_out(2, 4)))
