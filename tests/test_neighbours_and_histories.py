@@ -7,9 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.plans import histories, neighbours
 from sirenlake.session import new_output_path, read_table
+from sirenlake.sources.calls import split_call_records
 from sirenlake.sources.text import read_text_lines
 from tests.compare import assert_same_rows, duck_rows
 from tests.fixtures import calls_from
@@ -80,7 +82,7 @@ def test_fire_series(spark, spread, centre):
     assert found.keys() == series.keys()
 
 
-def test_map_archive_skips_most_files(spark, data_root, monkeypatch):
+def test_map_archive_skips_most_files(spark, data_root):
     calls = read_table(spark, os.path.join(data_root, "sf0.01"), "fire_calls")
     path = new_output_path(spark, "map-test")
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
@@ -90,7 +92,7 @@ def test_map_archive_skips_most_files(spark, data_root, monkeypatch):
         archive = neighbours.archive_by_map(calls, path)
         # What file statistics tell: the least and greatest value of each axis.
         boxes = archive.selectExpr("_metadata.file_name AS f", "CallDay", "lat", "lon").groupBy("f").agg(
-            *[f(c) for c in ("CallDay", "lat", "lon") for f in (_least, _most)]).collect()
+            *[f(c) for c in ("CallDay", "lat", "lon") for f in (F.min, F.max)]).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -100,18 +102,6 @@ def test_map_archive_skips_most_files(spark, data_root, monkeypatch):
     assert 0 < len(read) <= len(boxes) / 3
 
 
-def _least(column):
-    from pyspark.sql import functions as F
-
-    return F.min(column)
-
-
-def _most(column):
-    from pyspark.sql import functions as F
-
-    return F.max(column)
-
-
 def _cheapest_split(values: list[int]) -> list[tuple[int, int]]:
     """All splits, tried one after another."""
     splits = []
@@ -172,8 +162,6 @@ def test_lines_split_by_file_keep_the_files_name(spark, tmp_path):
 
 
 def test_a_quote_that_is_never_closed_goes_to_quarantine(spark):
-    from sirenlake.sources.calls import split_call_records
-
     # Made-up records: a quote never closed at the start, in the middle, and one that is fine.
     lines = [("f", 2, '1,"E27,' + "," * 25), ("f", 3, '"1,E27,' + "," * 25), ("f", 4, '1,"E""2,7",' + "," * 25)]
     rows, bad = split_call_records(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
