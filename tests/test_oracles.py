@@ -6,7 +6,7 @@ import os
 import pytest
 
 from sirenlake.plans import archives, breakdowns, histories, incidents, neighbours, patterns, primitives, questions, revenue
-from sirenlake.streaming import calls as streaming_calls, corrections
+from sirenlake.streaming import calls as streaming_calls, corrections, late_corrections
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -82,6 +82,7 @@ CASES = [
     (incidents.corrected_calls_latest_version, incidents.CORRECTED_CALLS_LATEST_VERSION_SQL),
     (incidents.incident_report_job, incidents.INCIDENT_REPORT_JOB_SQL),
     (corrections.current_calls_archive_job, corrections.CURRENT_CALLS_ARCHIVE_JOB_SQL),
+    (late_corrections.stream_late_corrections, late_corrections.STREAM_LATE_CORRECTIONS_SQL),
 ]
 
 
