@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirenlake.functions.dates import parse_loose_mdy_date
+from sirenlake.functions.dates import parse_date, parse_loose_mdy_date
 from sirenlake.operators.joins import join_bounded
 from sirenlake.operators.rows import drop_duplicate_rows
 from sirenlake.schema import CALL_COLUMNS
@@ -25,7 +25,8 @@ def clean_text(column: str) -> Column:
 
 def clean_date(column: str) -> Column:
     """A date from month/day/year, with or without leading zeros, or from yyyy-MM-dd; NULL otherwise."""
-    return parse_loose_mdy_date(F.regexp_replace(column, r"^(\d{4})-(\d{2})-(\d{2})\z", "$2/$3/$1"))
+    other_forms = parse_loose_mdy_date(F.regexp_replace(column, r"^(\d{4})-(\d{2})-(\d{2})\z", "$2/$3/$1"))
+    return F.coalesce(parse_date(column), other_forms)
 
 
 def one_spelling(calls: DataFrame, column: str) -> DataFrame:

@@ -56,7 +56,9 @@ class CurrentArchive:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the archive up to date with the arrivals of one batch."""
-        changes = latest_versions(batch).withColumn("Year", F.year(call_date(batch)))
+        stored_changes = f"{self.path}/changes/{BATCH_COL}={batch_id}"
+        latest_versions(batch).withColumn("Year", F.year(call_date(batch))).write.mode("overwrite").parquet(stored_changes)
+        changes = self.spark.read.schema(self.schema).parquet(stored_changes)
         places = self._places(batch_id - 1)
         older = self._read_years(places).join(changes.select("RowID"), "RowID", "left_semi")
         touched = {row[0] for row in changes.select(_part()).union(older.select(_part())).distinct().collect()}
