@@ -2,8 +2,9 @@
 
 The index is a table of SHA-256 digests, bucketed and sorted by digest.  A new
 batch is grouped by digest, sort-merge anti-joined with the index, and the
-digests that are new are appended; the index side of that join is neither
-shuffled nor sorted again.  Everything runs on DataFrame operations.
+digests that are new are appended.  The index is never shuffled: its rows for a
+batch are picked bucket by bucket, and only these are joined with the documents.
+Everything runs on DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.llm.common import releasing_shuffles
+from sirenlake.llm.common import releasing_shuffles, store
 from sirenlake.session import new_output_path, read_table
 
 _COLUMNS = "digest binary, keep_id bigint, group_size bigint, keep_rows bigint, batch string"
@@ -36,14 +37,18 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
         )
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> str:
-        """Index the texts of ``docs`` that are new; returns the name of this batch."""
+    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[str, DataFrame]:
+        """Index the texts of ``docs`` that are new.
+
+        Returns the name of this batch and the index rows of all its texts,
+        new or not; ``batch`` says which batch brought a text.
+        """
         batch = uuid.uuid4().hex
         per_id = _digests(docs, id_col, text_col).groupBy("digest", "id").agg(F.count("*").alias("n"))
-        groups = per_id.groupBy("digest").agg(
+        groups = store(per_id.groupBy("digest").agg(
             F.max(F.struct("id", "n")).alias("last"), F.sum("n").alias("group_size")
-        )
-        fresh = groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti").select(
+        ), "batch-digests")
+        fresh = groups.join(self.rows().hint("merge"), "digest", "left_anti").select(
             "digest", F.col("last.id").alias("keep_id"), "group_size",
             F.col("last.n").alias("keep_rows"), F.lit(batch).alias("batch"),
         )
@@ -51,11 +56,12 @@ class DigestIndex:
             (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
              .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path)
              .saveAsTable(self.table))
-        return batch
+        # Stored apart from the buckets, so that joins with documents may split skewed digests.
+        return batch, store(self.rows().hint("merge").join(groups.select("digest"), "digest", "left_semi"), "batch-index-rows")
 
     def rows(self) -> DataFrame:
-        """All indexed digests, read as plain files so that joins with them may split skewed digests."""
-        return self.spark.read.schema(_COLUMNS).parquet(self.path)
+        """All indexed digests, by bucket."""
+        return self.spark.table(self.table)
 
 
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -77,11 +83,11 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None,
     text.  An empty table gives an empty result.
     """
     index = index or DigestIndex(docs.sparkSession)
-    batch = index.add(docs, id_col, text_col)
-    joined = _digests(docs, id_col, text_col).join(index.rows(), "digest")
+    batch, known = index.add(docs, id_col, text_col)
+    joined = _digests(docs, id_col, text_col).join(known, "digest")
     last = (F.col("batch") == batch) & F.col("id").eqNullSafe(F.col("keep_id"))
     # Rows that repeat the largest id are alike: the index counts them, and one is marked as kept.
-    repeated = index.rows().where((F.col("batch") == batch) & (F.col("keep_rows") > 1))
+    repeated = known.where((F.col("batch") == batch) & (F.col("keep_rows") > 1))
     repeated = repeated.withColumns({
         "id": F.col("keep_id"), "copy": F.explode(F.sequence(F.lit(1), F.col("keep_rows"))),
     }).withColumn("kept", F.col("copy") == 1)
@@ -97,8 +103,8 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
     index = index or DigestIndex(docs.sparkSession)
-    batch = index.add(docs, id_col, text_col)
-    keys = index.rows().where(F.col("batch") == batch).select(
+    batch, known = index.add(docs, id_col, text_col)
+    keys = known.where(F.col("batch") == batch).select(
         F.col("digest").alias("__digest"), F.col("keep_id").alias("__keep"), F.col("keep_rows").alias("__rows")
     )
     digest = F.unhex(F.sha2(F.coalesce(docs[text_col], F.lit("")), 256))

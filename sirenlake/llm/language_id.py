@@ -106,9 +106,14 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
     """
     rank = F.xxhash64(F.lit("sample"), F.col("doc_id"))
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").withColumn("rank", rank)
+    # Ranking needs about twice the sample only: hashes are spread evenly, so each language's count says how far
+    # they can be cut.  The least hash always stays, as rows that repeat one id share theirs.
+    share = F.least(F.lit(1.0), (2.0 * per_language + 50) / F.count("*"))
+    cuts = usable.groupBy("lang").agg(F.greatest(share * 2.0**64 - 2.0**63, F.min("rank").cast("double")).alias("cut"))
     order = Window.partitionBy("lang").orderBy("rank")
     limits = (
-        usable.select("lang", "rank").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+        usable.select("lang", "rank").join(F.broadcast(cuts), "lang").where(F.col("rank").cast("double") <= F.col("cut"))
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
         .groupBy("lang").agg(F.max("rank").alias("limit"))
     )
 
@@ -127,25 +132,56 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
         .mapInArrow(features, "lang string, features binary, letters string")
     )
     # Rows that repeat a doc_id share its rank, so the bound is applied once more here.
-    by_language: dict[str, list[np.ndarray]] = {}
+    seen: Counter = Counter()
     letters: dict[str, Counter] = {}
+    system = _BitSystem()
     for row in sample.toLocalIterator():
-        rows = by_language.setdefault(row["lang"], [])
-        if len(rows) < per_language:
-            rows.append(np.frombuffer(row["features"], dtype=np.float32))
+        if seen[row["lang"]] < per_language:
+            seen[row["lang"]] += 1
             letters.setdefault(row["lang"], Counter()).update(row["letters"])
-    languages = sorted(by_language)
+            system.add(row["lang"], np.frombuffer(row["features"], dtype=np.float32))
+    languages = sorted(seen)
     # A letter that few texts of a language hold is no letter of it.
-    common = frozenset(c for lang in languages for c, n in letters[lang].items() if n >= COMMON_LETTER * len(by_language[lang]))
+    common = frozenset(c for lang in languages for c, n in letters[lang].items() if n >= COMMON_LETTER * seen[lang])
     codes = codewords(len(languages))
     if not languages:
         return LanguageModel([], codes, np.zeros((FEATURES + 1, 1), dtype=np.float32))
-    x = np.concatenate([np.stack(by_language[lang]) for lang in languages])
-    x = np.hstack([x, np.ones((len(x), 1), dtype=np.float32)])
-    y = np.repeat(codes, [len(by_language[lang]) for lang in languages], axis=0)
-    # Ridge regression in its dual form: the system is as large as the sample.
-    weights = x.T @ np.linalg.solve(x @ x.T + 0.02 * np.eye(len(x), dtype=np.float32), y)
-    return LanguageModel(languages, codes, weights.astype(np.float32), common)
+    return LanguageModel(languages, codes, system.solve(languages, codes), common)
+
+
+class _BitSystem:
+    """Ridge regression of all bits, added up row by row: as large as the features, however many rows there are."""
+
+    BLOCK = 1024
+
+    def __init__(self):
+        self.products = np.zeros((FEATURES + 1, FEATURES + 1), dtype=np.float32)
+        self.sums: dict[str, np.ndarray] = {}
+        self.block = np.ones((self.BLOCK, FEATURES + 1), dtype=np.float32)
+        self.held = self.rows = 0
+
+    def add(self, lang: str, features: np.ndarray) -> None:
+        row = self.block[self.held]
+        row[:-1] = features
+        self.sums.setdefault(lang, np.zeros(FEATURES + 1))
+        self.sums[lang] += row
+        self.held += 1
+        self.rows += 1
+        if self.held == self.BLOCK:
+            self._add_block()
+
+    def _add_block(self) -> None:
+        rows = self.block[: self.held]
+        self.products += rows.T @ rows
+        self.held = 0
+
+    def solve(self, languages: list[str], codes: np.ndarray) -> np.ndarray:
+        """A column of weights for each bit of ``codes``, which has a codeword per language."""
+        self._add_block()
+        # The ridge grows with very large samples, so that single precision suffices.
+        self.products[np.diag_indices(FEATURES + 1)] += max(0.02, 1e-5 * self.rows)
+        targets = np.stack([self.sums[lang] for lang in languages]).T @ codes
+        return np.linalg.solve(self.products, targets.astype(np.float32))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

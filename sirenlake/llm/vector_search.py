@@ -5,7 +5,8 @@ term's contribution is counted from its least value in the shard, so it is
 never negative and has an upper bound.  Terms with large bounds are essential:
 their postings are traversed for all candidates.  The others are probed one by
 one, only for candidates that the remaining bounds still let into the top k.
-Shards are searched independently and their results merged.
+Shards are searched independently and their results merged.  A task reads its
+shard first and then lets the queries pass by, so it never holds them all.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirenlake.llm.common import store
 from sirenlake.session import read_table
 
-QUERY_BLOCK = 4096
-SHARD_ROWS = 50_000
+SHARD_ROWS = 20_000
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -68,66 +69,64 @@ class _Shard:
         self.bounds = self.postings.min(axis=1), self.postings.max(axis=1)
 
 
-def _vectors(rows: pd.Series) -> np.ndarray:
-    return np.stack(rows.to_numpy()).astype(np.float64)
-
-
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """For each query the ``k`` candidates with the largest inner product, all if there are fewer.
 
     Both tables hold ``vec_id`` and ``vector``, an array of whole numbers small
     enough for exact products in double precision (below 2**53 in sum).
-    Vectors of another length than the query's are no candidates of it.  Queries
-    go out in blocks of bounded size; each block is searched against every
-    candidate.  Returns ``query_id, rank, vec_id, score``.
+    Vectors of another length than the query's are no candidates of it.  Of
+    rows that share an id, only the one with the least vector counts; rows
+    without an id or a vector take no part.  Returns
+    ``query_id, rank, vec_id, score``; an empty table gives an empty result.
     """
-    found = None
-    block: list = []
-    results = []
-    for row in queries.select("vec_id", "vector").toLocalIterator():
-        block.append((row["vec_id"], np.array(row["vector"], dtype=np.float64)))
-        if len(block) == QUERY_BLOCK:
-            results.append(_search_block(block, candidates, k))
-            block = []
-    results.append(_search_block(block, candidates, k))
-    for part in results:
-        found = part if found is None else found.unionByName(part)
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "vec_id"))), 1, k)
-    return (
-        found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "hit"))
-        .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.vec_id"), (-F.col("hit.loss")).alias("score"))
+    stored = store(_one_per_id(candidates), "search-candidates")
+    shards = max(1, -(-stored.count() // SHARD_ROWS))
+    length = F.size("vector").alias("length")
+    rows = stored.select(
+        length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "vec_id", "vector"
+    ).unionByName(_one_per_id(queries).select(
+        length, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "vec_id", "vector"))
+    found = (
+        rows.repartition("length", "shard").sortWithinPartitions("length", "shard", "is_query")
+        .mapInArrow(lambda batches: _search(batches, k), _FOUND)
     )
-
-
-def _search_block(block: list, candidates: DataFrame, k: int) -> DataFrame:
-    shared = candidates.sparkSession.sparkContext.broadcast(block)
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard in _shards(frames):
-            for length, part in shard.groupby(shard["vector"].map(len)):
-                ids, vectors = part["vec_id"].to_numpy(), _Shard(_vectors(part["vector"]))
-                hits = [(q, *search_shard(ids, vectors, q, v, k)) for q, v in shared.value if len(v) == length]
-                if hits:
-                    yield pd.DataFrame({
-                        "query_id": np.repeat([h[0] for h in hits], [len(h[1]) for h in hits]).astype(np.int64),
-                        "vec_id": ids[np.concatenate([h[1] for h in hits])],
-                        "score": np.concatenate([h[2] for h in hits]).astype(np.int64),
-                    })
-
-    return candidates.select("vec_id", "vector").mapInPandas(search, _FOUND)
-
-
-def _shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join a partition's batches into shards of about ``SHARD_ROWS`` rows."""
-    held, rows = [], 0
-    for frame in frames:
-        held.append(frame)
-        rows += len(frame)
-        if rows >= SHARD_ROWS:
-            yield pd.concat(held, ignore_index=True)
-            held, rows = [], 0
-    if rows:
-        yield pd.concat(held, ignore_index=True)
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search shards one after another; the candidates of each come before its queries."""
+    current, held, shard, ids = None, [], None, None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "shard", "is_query")])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if a == b:
+                continue
+            length, number, is_query = keys[:, a].tolist()
+            if (length, number) != current:
+                current, held, shard = (length, number), [], None
+            part = batch.slice(a, b - a)
+            part_ids = part.column("vec_id").to_numpy()
+            vectors = part.column("vector").flatten().to_numpy().astype(np.float64).reshape(b - a, length)
+            if not is_query:
+                held.append((part_ids, vectors))
+                continue
+            if held:
+                ids, shard = np.concatenate([h[0] for h in held]), _Shard(np.concatenate([h[1] for h in held]))
+                held = []
+            if shard is None:
+                continue
+            hits = [search_shard(ids, shard, q, v, k) for q, v in zip(part_ids, vectors, strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(part_ids, [len(at) for at, _ in hits])),
+                pa.array(ids[np.concatenate([at for at, _ in hits])]),
+                pa.array(np.concatenate([scores for _, scores in hits]).astype(np.int64)),
+            ], names=["query_id", "vec_id", "score"])
 
 
 def whole_number_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
