@@ -25,6 +25,8 @@ FEATURES = 4096
 # Labelled rows per language that the classifiers are fitted on, at most.
 TRAINING_ROWS_PER_LANGUAGE = 600
 MAX_BITS = 63
+# The fit mostly ends after a few dozen steps.
+MAX_STEPS = 500
 AMBIGUOUS_BELOW = 0.6
 # Mean loss against the nearest codeword above which a text may be in no known language; 1 is a text that says
 # nothing.  Odd texts in a known language get there too, so its letters decide then.
@@ -152,7 +154,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = TRAINING_ROWS_PE
 class _BitSystem:
     """Ridge regression of all bits, added up row by row: as large as the features, however many rows there are."""
 
-    BLOCK = 1024
+    BLOCK = 512
 
     def __init__(self):
         self.products = np.zeros((FEATURES + 1, FEATURES + 1), dtype=np.float32)
@@ -172,16 +174,34 @@ class _BitSystem:
 
     def _add_block(self) -> None:
         rows = self.block[: self.held]
-        self.products += rows.T @ rows
+        for at in range(0, FEATURES + 1, self.BLOCK):
+            self.products[at : at + self.BLOCK] += rows[:, at : at + self.BLOCK].T @ rows
         self.held = 0
 
     def solve(self, languages: list[str], codes: np.ndarray) -> np.ndarray:
-        """A column of weights for each bit of ``codes``, which has a codeword per language."""
+        """A column of weights for each bit of ``codes``, which has a codeword per language.
+
+        Conjugate gradients need no second matrix of this size, which the driver may not have room for.
+        """
         self._add_block()
         # The ridge grows with very large samples, so that single precision suffices.
         self.products[np.diag_indices(FEATURES + 1)] += max(0.02, 1e-5 * self.rows)
-        targets = np.stack([self.sums[lang] for lang in languages]).T @ codes
-        return np.linalg.solve(self.products, targets.astype(np.float32))
+        scale = self.products.diagonal()[:, None].astype(np.float64)
+        left = np.stack([self.sums[lang] for lang in languages]).T @ codes
+        weights = np.zeros_like(left)
+        ahead = left / scale
+        size = first = (left * ahead).sum(axis=0)
+        for _ in range(MAX_STEPS):
+            if (size <= 1e-9 * first).all():
+                break
+            change = self.products @ ahead.astype(np.float32)
+            step = size / np.maximum((ahead * change).sum(axis=0), 1e-30)
+            weights += step * ahead
+            left -= step * change
+            scaled = left / scale
+            before, size = size, (left * scaled).sum(axis=0)
+            ahead = scaled + size / np.maximum(before, 1e-30) * ahead
+        return weights.astype(np.float32)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
