@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.common import chunks, identified, identity_of, store, text_bytes, whole_groups
-from sirenlake.session import read_table
+from sirenlake.session import read_table, shuffled
 
 ORDERS = 3
 CHUNK_BYTES = 16 << 20
@@ -265,10 +265,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = store(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
     labels = store(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "name"), "labels")
     while True:
-        near = both.join(labels.withColumnRenamed("name", "b"), "b").groupBy(F.col("a").alias("name")).agg(F.min("component").alias("near"))
-        spread = labels.join(near, "name").select("name", "component", F.least("component", "near").alias("label"))
+        near = both.join(shuffled(labels.withColumnRenamed("name", "b")), "b").groupBy(F.col("a").alias("name")).agg(F.min("component").alias("near"))
+        spread = labels.join(shuffled(near), "name").select("name", "component", F.least("component", "near").alias("label"))
         jump = labels.select(F.col("name").alias("label"), F.col("component").alias("further"))
-        moved = store(spread.join(jump, "label").select(
+        moved = store(spread.join(shuffled(jump), "label").select(
             "name", F.least("label", "further").alias("component"), (F.least("label", "further") < F.col("component")).alias("moved")), "labels")
         labels = moved.select("name", "component")
         if moved.where("moved").isEmpty():

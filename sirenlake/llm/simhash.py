@@ -28,7 +28,7 @@ from xxhash import xxh64_digest
 
 from sirenlake.llm.common import store
 from sirenlake.llm.jaccard_join import connected_components
-from sirenlake.session import read_table
+from sirenlake.session import read_table, shuffled
 
 SEED = 42
 MAX_DISTANCE = 4
@@ -103,13 +103,13 @@ def links(marks: DataFrame) -> DataFrame:
     shared = store(
         entries.groupBy("key").agg(F.count("*").alias("n"), F.min("x").alias("a"), F.max("x").alias("b")).where("n > 1"), "shared-entries")
     twos = shared.where("n = 2").select("a", "b")
-    filed = store(entries.join(shared.where("n > 2").select("key", "n"), "key"), "filed")
+    filed = store(entries.join(shuffled(shared.where("n > 2").select("key", "n")), "key"), "filed")
     few = filed.where(F.col("n") <= CROWD).select("key", F.col("x").alias("a"))
-    pairs = few.join(few.withColumnRenamed("a", "b"), "key").where("a < b").select("a", "b")
+    pairs = few.join(shuffled(few.withColumnRenamed("a", "b")), "key").where("a < b").select("a", "b")
     crowd = filed.where(F.col("n") > CROWD).select("x").distinct()
     near = crowd.select("x", F.explode(F.array(*map(F.lit, _NEAR))).alias("flip")).select(F.expr("x ^ flip").alias("middle"), F.col("x").alias("b"))
     least = near.groupBy("middle").agg(F.min("b").alias("a"), F.max("b").alias("most")).where("a < most").select("middle", "a")
-    met = near.join(least, "middle").where("a < b").select("a", "b")
+    met = near.join(shuffled(least), "middle").where("a < b").select("a", "b")
     return twos.unionByName(pairs).where(_close("a", "b")).unionByName(met).distinct()
 
 
@@ -121,7 +121,7 @@ def _connected(pairs: DataFrame) -> DataFrame:
     """
     def labelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         found = labels.select(F.col("name").alias(column), "component")
-        return rows.join(found, column, "left").withColumn(column, F.coalesce("component", column)).drop("component")
+        return rows.join(shuffled(found), column, "left").withColumn(column, F.coalesce("component", column)).drop("component")
 
     first = connected_components(pairs.groupBy("b").agg(F.min("a").alias("a")))
     between = store(labelled(labelled(pairs, "a", first), "b", first).where("a <> b").distinct(), "pairs-between")
@@ -142,10 +142,10 @@ def similar_fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     marked = store(fingerprints(docs, words), "fingerprints")
     marks = marked.groupBy(F.col("fingerprint").alias("x")).agg(F.min("doc").alias("doc"))
     components = _connected(store(links(marks.select("x")), "near-fingerprints"))
-    named = store(marks.join(components, "x", "left").withColumn("component", F.coalesce("component", "x")), "components")
+    named = store(marks.join(shuffled(components), "x", "left").withColumn("component", F.coalesce("component", "x")), "components")
     first = named.groupBy("component").agg(F.min("doc").alias("first"))
-    groups = named.join(first, "component").select(F.col("x").alias("fingerprint"), "first")
-    return marked.join(groups, "fingerprint").select(
+    groups = named.join(shuffled(first), "component").select(F.col("x").alias("fingerprint"), "first")
+    return marked.join(shuffled(groups), "fingerprint").select(
         F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.nullif("first", F.lit(_NO_ID)).alias("component_id"))
 

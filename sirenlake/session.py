@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment of these jobs should carry.  They are applied by the
 # caller when building the session; the library never overrides a setting
@@ -94,6 +94,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{folder}/sirenlake/rdd-checkpoints")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that is never collected on the driver.
+
+    Spark sends a side to every task by way of the driver when its files are
+    small.  Packed numbers take many times their file size there, and a join that
+    is repeated in rounds keeps several such copies.
+    """
+    return df.hint("merge")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` stored in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

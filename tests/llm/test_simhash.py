@@ -56,6 +56,13 @@ def test_groups_of_near_copies(spark, monkeypatch, crowd):
     assert [tuple(row) for row in found if row[0] is None] == [(None, f"{marks[one]:016x}", groups[one])]
 
 
+def test_growing_tables_do_not_pass_through_the_driver(spark, capsys):
+    texts = [(i, text, None, None, None) for i, text in enumerate(_texts()[:200])]
+    simhash.similar_fingerprints(spark.createDataFrame(texts, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_documents(spark):
     assert simhash.similar_fingerprints(spark.createDataFrame([], SCHEMA)).collect() == []
 
