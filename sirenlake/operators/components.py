@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.session import new_output_path
+from sirenlake.session import new_output_path, shuffled
 from sirenlake.sources.parquet import write_new
 
 
@@ -23,11 +23,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     number = 0
     while True:
         number += 1
-        near = both.join(labels.withColumnRenamed("member", "b"), "b").groupBy(F.col("a").alias("member")).agg(F.min("least").alias("near"))
+        near = both.join(shuffled(labels.withColumnRenamed("member", "b")), "b").groupBy(F.col("a").alias("member")).agg(F.min("least").alias("near"))
         jump = labels.select(F.col("member").alias("label"), F.col("least").alias("further"))
         least = F.least("label", "further")
         moved = write_new(
-            labels.join(near, "member").withColumn("label", F.least("least", "near")).join(jump, "label")
+            labels.join(shuffled(near), "member").withColumn("label", F.least("least", "near")).join(shuffled(jump), "label")
             .select("member", least.alias("least"), (least < F.col("least")).alias("moved")), f"{path}/{number}")
         labels = moved.select("member", "least")
         if moved.where("moved").isEmpty():

@@ -12,7 +12,7 @@ from sirenlake.functions.predicates import is_fire
 from sirenlake.operators.components import connected_groups
 from sirenlake.operators.places import EARTH_RADIUS_M, cells_around, distance_m, latitude, longitude, map_cell
 from sirenlake.plans.sql import CALL_DAYS
-from sirenlake.session import new_output_path, read_table
+from sirenlake.session import new_output_path, read_table, shuffled
 from sirenlake.sources.parquet import write_new, write_overwrite
 
 YEAR = 2018
@@ -75,11 +75,20 @@ def nearest_earlier(fires: DataFrame, year: int, path: str) -> DataFrame:
 def fire_series(fires: DataFrame, metres: float = SERIES_METRES, days: int = SERIES_DAYS) -> DataFrame:
     """Series of fires linked by at most ``metres`` and ``days``, one row per call.
 
-    Fires of one place and day are linked to the least call there, and only
-    places and days are compared with those in the cells around.
+    Within a small plot, days with fires that follow closely form a run, whose
+    fires are all linked to its least call.  Places and days are compared with
+    those in the cells around, and only links between different runs are kept:
+    where fires are dense there are many pairs of fires, but few runs.
     """
-    spots = fires.groupBy("lat", "lon", "CallDay").agg(F.min("CallNumber").alias("call"))
-    same = fires.join(spots, ["lat", "lon", "CallDay"]).select(F.col("CallNumber").alias("a"), F.col("call").alias("b"))
+    days_there = fires.groupBy("lat", "lon", "CallDay").agg(F.min("CallNumber").alias("least")).withColumn("plot", map_cell("lat", "lon", metres / 2))
+    in_turn = Window.partitionBy("plot").orderBy("CallDay", "lat", "lon")
+    before = {f"{c}_before": F.lag(c).over(in_turn) for c in ("CallDay", "lat", "lon")}
+    follows = (F.date_diff("CallDay", "CallDay_before") <= days) & (distance_m("lat_before", "lon_before", "lat", "lon") <= metres)
+    runs = days_there.withColumns(before).withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("starts").over(in_turn))
+    path = new_output_path(fires.sparkSession, "fire-runs")
+    spots = write_new(runs.select(
+        "lat", "lon", "CallDay", F.min("least").over(Window.partitionBy("plot", "run")).alias("call")), path)
+    same = fires.join(shuffled(spots), ["lat", "lon", "CallDay"]).select(F.col("CallNumber").alias("a"), F.col("call").alias("b"))
     span = F.floor(F.unix_date("CallDay") / (days + 1))
     here = spots.select(map_cell("lat", "lon", metres).alias("cell"), span.alias("span"), "lat", "lon", "CallDay", "call")
     # A later fire lies in the same span of days or the next.
@@ -88,13 +97,13 @@ def fire_series(fires: DataFrame, metres: float = SERIES_METRES, days: int = SER
         F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), F.col("CallDay").alias("day_a"), F.col("call").alias("a"),
     ).withColumn("span", F.explode(F.array(F.col("own_span"), F.col("own_span") + 1)))
     later = F.date_diff("CallDay", "day_a").between(0, days)
-    near = around.join(here, ["cell", "span"]).where(
-        later & (F.col("a") != F.col("call")) & (distance_m("lat_a", "lon_a", "lat", "lon") <= metres)).select("a", F.col("call").alias("b"))
+    near = around.join(shuffled(here), ["cell", "span"]).where(
+        later & (F.col("a") != F.col("call")) & (distance_m("lat_a", "lon_a", "lat", "lon") <= metres)).select("a", F.col("call").alias("b")).distinct()
     groups = connected_groups(same.unionByName(near))
     calls = fires.groupBy("CallNumber").agg(F.min("CallDay").alias("first"), F.max("CallDay").alias("last"))
-    series = calls.join(groups.withColumnsRenamed({"member": "CallNumber", "least": "series_id"}), "CallNumber")
+    series = calls.join(shuffled(groups.withColumnsRenamed({"member": "CallNumber", "least": "series_id"})), "CallNumber")
     whole = series.groupBy("series_id").agg(F.count("*").alias("n_calls"), F.min("first").alias("first_day"), F.max("last").alias("last_day"))
-    return series.select("CallNumber", "series_id").join(whole, "series_id").select(
+    return series.select("CallNumber", "series_id").join(shuffled(whole), "series_id").select(
         "CallNumber", "series_id", "n_calls", "first_day", "last_day")
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake.operators.components import connected_groups
 from sirenlake.plans import histories, neighbours
 from sirenlake.session import new_output_path, read_table
 from sirenlake.sources.calls import split_call_records
@@ -82,6 +83,27 @@ def test_fire_series(spark, spread, centre):
     assert found.keys() == series.keys()
 
 
+def test_dense_fires_form_few_links(spark, monkeypatch):
+    pick = random.Random(4)
+    # Invented: 600 fires within 40 metres and 30 days, each near a large part of the others.
+    fires = [(call, datetime.date(2018, 1, 1) + datetime.timedelta(call % 30), (37.7 + pick.randrange(36) / 1e5, -122.4)) for call in range(600)]
+    seen = []
+
+    def counted(links):
+        seen.append(links.count())
+        return connected_groups(links)
+
+    monkeypatch.setattr(neighbours, "connected_groups", counted)
+    series = neighbours.fire_series(_table(spark, fires)).collect()
+    assert {tuple(row)[1:3] for row in series} == {(0, 600)}
+    assert seen[0] < 2 * len(fires)
+
+
+def test_series_do_not_pass_through_the_driver(spark, capsys):
+    neighbours.fire_series(_table(spark, _fires(5, 0.004, (37.7, -122.4)))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_map_archive_skips_most_files(spark, data_root):
     calls = read_table(spark, os.path.join(data_root, "sf0.01"), "fire_calls")
     path = new_output_path(spark, "map-test")
