@@ -17,8 +17,10 @@ from sirenlake.sources.parquet import write_new, write_overwrite
 
 YEAR = 2018
 ALARM_TYPE = "Alarms"
-# The first ring that the search for a nearest fire looks at, and how much wider each next one is.
+# The widest first ring of the search for a nearest fire, and how much wider each next one is.
 FIRST_RING_M, RING_GROWTH = 150, 4
+# In the first ring's map cells, a place may share its cell with so many on average, itself included.
+COMPANY = 4
 SERIES_METRES, SERIES_DAYS = 100, 7
 # Each of day, latitude and longitude is cut into this many parts of equal size, a power of two.
 CURVE_PARTS = 64
@@ -33,20 +35,29 @@ def located_fires(calls: DataFrame) -> DataFrame:
     )
 
 
+def first_ring(places: DataFrame) -> float:
+    """The widest ring, at most ``FIRST_RING_M``, whose map cells hold few places where places are dense."""
+    rings = [FIRST_RING_M / RING_GROWTH**i for i in range(6)]
+    cells = F.array(*[F.struct(F.lit(m).alias("metres"), map_cell("near_lat", "near_lon", m).alias("cell")) for m in rings])
+    filled = places.select(F.explode(cells).alias("c")).groupBy("c.metres", "c.cell").agg(F.count("*").cast("double").alias("n"))
+    company = filled.groupBy("metres").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("company"))
+    return max((row["metres"] for row in company.collect() if row["company"] <= COMPANY), default=rings[-1])
+
+
 def nearest_earlier(fires: DataFrame, year: int, path: str) -> DataFrame:
     """The nearest fire of an earlier day and another call, for every fire of ``year``.
 
     What counts of a place is only its first fire, and the first of another call
     for the case that the first is the asking call itself.  So fires are compared
     with places, however many fires a place has had.  Fires look around in map
-    cells; those that find nothing within the ring searched look in wider cells,
+    cells, the smaller the denser places are; those that find nothing within the ring searched look in wider cells,
     in the end over the whole globe.  Rounds are stored below ``path``.
     """
     fires = write_new(fires, f"{path}/fires")
     by_day = Window.partitionBy("lat", "lon").orderBy("near_day", "near_call")
     places = write_new(
         fires.groupBy("lat", "lon", F.col("CallNumber").alias("near_call")).agg(F.min("CallDay").alias("near_day"))
-        .withColumn("n", F.row_number().over(by_day)).where("n <= 2").drop("n")
+        .withColumn("n", F.row_number().over(by_day)).where("n <= 2").drop("n").where(F.year("near_day") <= year)
         .withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"}), f"{path}/places")
     first_day = places.agg(F.min("near_day")).first()[0]
     own = ["CallNumber", "CallDay", "Location"]
@@ -54,7 +65,7 @@ def nearest_earlier(fires: DataFrame, year: int, path: str) -> DataFrame:
     nothing = [F.lit(None).cast(t).alias(c) for c, t in (("distance_m", "double"), ("near_call", "int"), ("near_day", "date"))]
     found = asked.where(F.col("CallDay") <= F.lit(first_day)).select(*own, *nothing)
     left = asked.where(F.col("CallDay") > F.lit(first_day))
-    metres = FIRST_RING_M
+    metres = first_ring(places)
     while True:
         last = metres > 4 * EARTH_RADIUS_M
         near = (
@@ -64,7 +75,7 @@ def nearest_earlier(fires: DataFrame, year: int, path: str) -> DataFrame:
             .groupBy(own).agg(F.min(F.struct(distance_m("lat", "lon", "near_lat", "near_lon").alias("distance_m"), "near_call", "near_day")).alias("near"))
         )
         searched = write_new(left.join(near, own, "left").withColumn(
-            "sure", F.lit(last) | F.coalesce(F.col("near.distance_m") <= metres, F.lit(False))), f"{path}/within-{metres}")
+            "sure", F.lit(last) | F.coalesce(F.col("near.distance_m") <= metres, F.lit(False))), f"{path}/within-{metres:g}")
         found = found.unionByName(searched.where("sure").select(*own, "near.*"))
         left = searched.where("NOT sure").select(*own, "lat", "lon")
         if last or left.isEmpty():

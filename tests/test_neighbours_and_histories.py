@@ -83,6 +83,14 @@ def test_fire_series(spark, spread, centre):
     assert found.keys() == series.keys()
 
 
+def test_first_ring_narrows_where_places_are_dense(spark):
+    def places(step):
+        return spark.range(2500).selectExpr(f"37.7 + id % 50 * {step} AS near_lat", f"-122.4 + floor(id / 50) * {step} AS near_lon")
+
+    assert neighbours.first_ring(places(0.01)) == neighbours.FIRST_RING_M
+    assert neighbours.first_ring(places(0.0001)) < 20
+
+
 def test_dense_fires_form_few_links(spark, monkeypatch):
     pick = random.Random(4)
     # Invented: 600 fires within 40 metres and 30 days, each near a large part of the others.
