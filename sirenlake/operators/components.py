@@ -12,23 +12,27 @@ from sirenlake.sources.parquet import write_new
 def connected_groups(links: DataFrame) -> DataFrame:
     """``member, least`` for every value in ``links`` (``a, b``): the least value that links lead to.
 
-    In each round a member takes the least label around it and then that label's
-    own label, so the rounds grow with the logarithm of a group's width.  Rounds are
-    stored, which cuts the lineage and survives lost executors.
+    Each round ties the greater neighbours of every member to the least value
+    around it, then its lesser neighbours and itself to the least of these.  This
+    keeps groups connected and never adds links, and soon leaves one link from
+    each member to the least of its group, also in long winding groups.  Rounds
+    are stored, which cuts the lineage and survives lost executors.
     """
     path = new_output_path(links.sparkSession, "groups")
-    ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = write_new(links.select(ends.alias("l")).select("l.*").distinct(), f"{path}/links")
-    labels = write_new(both.groupBy(F.col("a").alias("member")).agg(F.least("member", F.min("b")).alias("least")), f"{path}/0")
-    number = 0
+    given = write_new(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{path}/links")
+    left, number = given.where("a > b"), 0
     while True:
         number += 1
-        near = both.join(shuffled(labels.withColumnRenamed("member", "b")), "b").groupBy(F.col("a").alias("member")).agg(F.min("least").alias("near"))
-        jump = labels.select(F.col("member").alias("label"), F.col("least").alias("further"))
-        least = F.least("label", "further")
-        moved = write_new(
-            labels.join(shuffled(near), "member").withColumn("label", F.least("least", "near")).join(shuffled(jump), "label")
-            .select("member", least.alias("least"), (least < F.col("least")).alias("moved")), f"{path}/{number}")
-        labels = moved.select("member", "least")
-        if moved.where("moved").isEmpty():
-            return labels
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        tied = write_new(
+            both.join(shuffled(around), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), f"{path}/{number}-greater")
+        below = tied.groupBy("a").agg(F.min("b").alias("least"))
+        lesser = tied.join(shuffled(below), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        left = write_new(lesser.unionByName(below.withColumnRenamed("least", "b")).distinct(), f"{path}/{number}-lesser")
+        several = left.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high")
+        onward = left.join(shuffled(left.select(F.col("b").alias("a"))), "a", "left_semi")
+        if several.isEmpty() and onward.isEmpty():
+            members = given.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+            return members.join(shuffled(left.withColumnsRenamed({"a": "member", "b": "least"})), "member", "left").select(
+                "member", F.coalesce("least", "member").alias("least"))

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake.operators import components
 from sirenlake.operators.components import connected_groups
 from sirenlake.plans import histories, neighbours
 from sirenlake.session import new_output_path, read_table
 from sirenlake.sources.calls import split_call_records
+from sirenlake.sources.parquet import write_new
 from sirenlake.sources.text import read_text_lines
 from tests.compare import assert_same_rows, duck_rows
 from tests.fixtures import calls_from
@@ -107,6 +109,17 @@ def test_dense_fires_form_few_links(spark, monkeypatch):
     assert seen[0] < 2 * len(fires)
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    # Invented: a chain of 1,000 members in random order, and one that is linked with itself only.
+    chain = random.Random(6).sample(range(1000), 1000)
+    stored = []
+    monkeypatch.setattr(components, "write_new", lambda df, path: stored.append(path) or write_new(df, path))
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (2000, 2000)], "a int, b int")
+    found = {tuple(row) for row in components.connected_groups(links).collect()}
+    assert found == {(member, 0) for member in chain} | {(2000, 2000)}
+    assert len(stored) < 20
+
+
 def test_series_do_not_pass_through_the_driver(spark, capsys):
     neighbours.fire_series(_table(spark, _fires(5, 0.004, (37.7, -122.4)))).explain()
     assert "Broadcast" not in capsys.readouterr().out
