@@ -6,9 +6,10 @@ arrived before it.  Records may be delivered in any order, so either fact can
 come to light after the correction itself.  Both only ever turn true, which lets
 every batch report what has become late and never look at it again:
 
-* a stateful join puts each record beside the one that was delivered first for its
-  row id.  If its number is greater, it is a correction.  The few records that were
-  delivered after a later version are compared with each other as well;
+* a running aggregate keeps the least number and the count of deliveries for each row
+  id, and nothing else of the records.  Records of a batch with a greater number are
+  corrections.  Older records are read again only where a batch brought an earlier
+  version of them;
 * a small table with one row per calendar day says from which arrival number on
   corrections to that day are late.  Corrections of older batches are read again
   only where a batch moved that number.
@@ -30,34 +31,30 @@ from sirenlake.streaming.common import BATCH_COL, read_output, run_until_drained
 _RECORD = ["ArrivalNo", "RowID", "CallNumber", "CallType", "CallDay", "Delay"]
 _REPORT = "ArrivalNo bigint, RowID string, CallNumber int, CallType string, CallDay date, Delay float"
 _DAYS = "CallDay date, first_no bigint, late_from bigint, late_before bigint"
-# How a record's number compares with that of the record delivered first for its row id.
-EARLIER, SAME, LATER = -1, 0, 1
+_FIRSTS = "RowID string, first_no bigint, n_delivered bigint"
 
 
 def beside_first_delivered(arrivals: DataFrame) -> DataFrame:
-    """Each record of the stream ``arrivals`` once, with ``place`` and, where it is EARLIER, the ``delivered`` record.
+    """The records of the stream ``arrivals``, and beside them one row for each of their row ids.
 
-    Rows with equal ArrivalNo are copies.  Records without a row id have no other versions.
+    In that row ArrivalNo is the least number delivered so far for the row id, and
+    ``n_delivered``, which is missing in records, the number of deliveries, copies included.
     """
-    # The arrival number stands in for a missing row id, which spreads such records over the tasks.
-    keys = {"key": F.coalesce("RowID", F.lit("")), "unkeyed": F.when(F.col("RowID").isNull(), F.col("ArrivalNo")).otherwise(-1)}
-    records = arrivals.withColumn("CallDay", call_date(arrivals)).select(*_RECORD).withColumns(keys)
-    delivered = records.dropDuplicates(list(keys)).select(*keys, F.struct(*_RECORD).alias("delivered"))
-    place = F.signum(F.col("ArrivalNo") - F.col("delivered.ArrivalNo")).cast("int")
-    return (
-        records.dropDuplicates(["ArrivalNo"]).join(delivered, list(keys)).withColumn("place", place)
-        .select(*_RECORD, "place", F.when(F.col("place") == EARLIER, F.col("delivered")).alias("delivered"))
-    )
+    records = arrivals.withColumn("CallDay", call_date(arrivals)).select(*_RECORD)
+    firsts = arrivals.where("RowID IS NOT NULL").groupBy("RowID").agg(
+        F.min("ArrivalNo").alias("ArrivalNo"), F.count("*").alias("n_delivered"))
+    return records.unionByName(firsts, allowMissingColumns=True)
+
+
+def _earlier_versions(repeated: DataFrame) -> DataFrame:
+    """Row ids whose first version is in a batch's ``repeated`` records while others came in older batches."""
+    delivered = repeated.groupBy("RowID", "first_no", "n_delivered").agg(F.min("ArrivalNo").alias("least"), F.count("*").alias("n"))
+    return delivered.where("least = first_no AND n < n_delivered").select("RowID", "first_no")
 
 
 def _turned_corrections(earlier: DataFrame, known: DataFrame) -> DataFrame:
-    """Corrections that come to light with a batch's EARLIER records; ``known`` are those of older batches."""
-    known = known.join(earlier.select("RowID"), "RowID", "left_semi").select(*_RECORD)
-    first = F.min_by(F.struct(*_RECORD), "ArrivalNo").alias("first")
-    firsts = earlier.select("delivered.*").unionByName(known).groupBy("RowID").agg(first).select("first.*")
-    versions = firsts.unionByName(earlier.select(*_RECORD))
-    least = versions.groupBy("RowID").agg(F.min("ArrivalNo").alias("least"))
-    return versions.join(least, "RowID").where("ArrivalNo > least").select(*_RECORD)
+    """Those of the older records ``known`` that are corrections now that ``earlier`` versions have come."""
+    return known.join(earlier, "RowID").where("ArrivalNo > first_no").select(*_RECORD)
 
 
 class LateCorrections:
@@ -89,13 +86,24 @@ class LateCorrections:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Report what one batch of ``beside_first_delivered`` made late."""
         this, older = F.col(BATCH_COL) == batch_id, F.col(BATCH_COL) < batch_id
-        batch.write.mode("overwrite").partitionBy("place").parquet(f"{self.path}/records/{BATCH_COL}={batch_id}")
-        records = self._read("records", f"{_REPORT}, delivered struct<{_REPORT}>, place int")
+        # A row id that was delivered once has no corrections.
+        batch.where("n_delivered IS NULL OR n_delivered > 1").write.mode("overwrite").parquet(f"{self.path}/records/{BATCH_COL}={batch_id}")
+        written = self._read("records", f"{_REPORT}, n_delivered bigint")
+        records = written.where("n_delivered IS NULL").drop("n_delivered")
+        # Stored on their own, so that their size decides how they are joined.
+        (written.where(this).where("n_delivered > 1").select("RowID", F.col("ArrivalNo").alias("first_no"), "n_delivered")
+         .write.mode("overwrite").parquet(f"{self.path}/firsts/{BATCH_COL}={batch_id}"))
+        firsts = self._read("firsts", _FIRSTS).where(this).drop(BATCH_COL)
         days = self._move_days(records.where(this), batch_id)
-        earlier = records.where(F.col("place") == EARLIER)
-        turned = _turned_corrections(earlier.where(this), earlier.where(older))
-        (records.where(this & (F.col("place") == LATER)).select(*_RECORD).unionByName(turned)
+        repeated = records.where(this).join(firsts, "RowID").persist()
+        found = repeated.where("ArrivalNo > first_no").select(*_RECORD)
+        earlier = _earlier_versions(repeated)
+        if not earlier.isEmpty():
+            found = found.unionByName(_turned_corrections(earlier, records.where(older)))
+        known = self._read("corrections", _REPORT).where(older).select("ArrivalNo")
+        (found.dropDuplicates(["ArrivalNo"]).join(known, "ArrivalNo", "left_anti")
          .write.mode("overwrite").parquet(f"{self.path}/corrections/{BATCH_COL}={batch_id}"))
+        repeated.unpersist()
         corrections = self._read("corrections", _REPORT)
         late = corrections.where(this).join(days, "CallDay").where("ArrivalNo > late_from")
         moved = days.where("late_from < late_before OR (late_from IS NOT NULL AND late_before IS NULL)")
@@ -114,7 +122,7 @@ class LateCorrections:
 
 def late_corrections_writer(arrivals: DataFrame, reports: LateCorrections) -> DataStreamWriter:
     """A stream writer that reports the late corrections of ``arrivals`` batch by batch."""
-    return beside_first_delivered(arrivals).writeStream.foreachBatch(reports.apply)
+    return beside_first_delivered(arrivals).writeStream.outputMode("update").foreachBatch(reports.apply)
 
 
 def stream_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,21 @@ def test_reports_follow_records_in_any_order(spark):
     # The last batch, which held only copies, is applied again, as after a stop before the stream noted its end.
     reports.apply(beside_first_delivered(spark.createDataFrame([], schema)), 3)
     assert {(r["ArrivalNo"], r["RowID"]) for r in reports.read().collect()} == set(got)
+
+
+def test_state_holds_one_row_per_row_id(spark):
+    """Neither records without a row id nor copies and later versions add to what the stream keeps."""
+    base = new_output_path(spark, "late-state-test")
+    schema = spark.createDataFrame([], ARRIVALS).schema
+    reports = LateCorrections(spark, f"{base}/reports")
+    first = [(3, "b", 1, None, "06/01/2018", 0.0), (5, "a", 2, "Alarms", "01/01/2018", None), (6, None, 3, None, "01/01/2018", 1.0),
+             (6, None, 3, None, "01/01/2018", 1.0), (7, "", 4, None, None, 1.0), (8, "a", 5, None, "bad", 1.0)]
+    # An earlier version of "a" makes number 5, delivered before it, a correction; number 8 comes again.
+    second = [(1, "a", 6, None, "01/02/2018", 2.0), (8, "a", 5, None, "bad", 1.0)]
+    for batch, expected in ((first, []), (second, [(5, "a", 2, "Alarms", datetime.date(2018, 1, 1), None)])):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        writer = late_corrections_writer(read_parquet_stream(spark, f"{base}/in", schema), reports)
+        query = writer.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 3
+        assert [tuple(row) for row in reports.read().collect()] == expected
