calls_subtotals: count calls of a single group before forming the subtotals

Symptom: the query spilled to disk, as each task held every call once for each of the eight combinations of year, battalion and call type.
Evidence: 736,810 calls became 5,863,102 rows to be counted apart; the largest task held 155 MB. With 800 MB of heap for six tasks, 181 MB were spilled to disk.
Fix: a call with a single year, battalion and type adds one to each of its totals, so such calls are added up by group first. Only calls that are in several groups are still told apart by number in the eight combinations.
Effect: at 1 GB of input CPU 450 -> 211 s, shuffle 1.24 -> 0.47 GB, spill 0.86 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 705 -> 135 MB; at 6 GB of input CPU 1976 -> 489 s, shuffle 7.14 -> 2.80 GB, spill 5.25 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 93 -> 9 s, peak JVM execution memory of a task 2349 -> 436 MB; with hot keys, at 1 GB of input CPU 460 -> 191 s, shuffle 1.13 -> 0.42 GB, spill 0.78 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 705 -> 135 MB.

@@ -24,16 +24,21 @@ def subtotals(calls: DataFrame) -> DataFrame:
     """Calls and mean delay by year, battalion and call type, each also totalled over.
 
     ``all_years``, ``all_battalions`` and ``all_types`` tell a total from a group
-    of missing values.  Rows are added up per call first, so that the eight
-    combinations are formed from fewer rows.
+    of missing values.  Rows are added up per call first.  A call with a single year,
+    battalion and type adds one to each total, so such calls are counted by group, and
+    only the others are kept apart when the eight combinations are formed.
     """
     delay = F.when(~F.isnan("Delay"), F.col("Delay").cast("double"))
     by = ["Year", "Battalion", "CallType"]
     per_call = calls.withColumn("Year", F.year(call_date(calls))).groupBy(*by, "CallNumber").agg(
         F.count("*").alias("n"), F.sum(delay).alias("total"), F.count(delay).alias("timed"))
+    shared = F.count("*").over(Window.partitionBy("CallNumber")) > 1
+    groups = per_call.withColumn("shared", shared).groupBy(*by, F.when(F.col("shared"), F.col("CallNumber")).alias("shared_call")).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("timed").alias("timed"),
+        F.count(F.when(~F.col("shared"), F.col("CallNumber"))).alias("own_calls"))
     flags = [(F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_years", "all_battalions", "all_types"), strict=True)]
-    return per_call.cube(*by).agg(
-        *flags, F.sum("n").alias("n_rows"), F.count_distinct("CallNumber").alias("n_calls"),
+    return groups.cube(*by).agg(
+        *flags, F.sum("n").alias("n_rows"), (F.sum("own_calls") + F.count_distinct("shared_call")).alias("n_calls"),
         F.try_divide(F.sum("total"), F.sum("timed")).alias("mean_delay")).where("n_rows > 0")
 
 

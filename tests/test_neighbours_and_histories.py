@@ -1,9 +1,11 @@
 """Nearest fires, series, the map archive, level shifts and record histories against plain versions (invented rows)."""
 
 import datetime
+import itertools
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -209,3 +211,26 @@ def test_a_quote_that_is_never_closed_goes_to_quarantine(spark):
     lines = [("f", 2, '1,"E27,' + "," * 25), ("f", 3, '"1,E27,' + "," * 25), ("f", 4, '1,"E""2,7",' + "," * 25)]
     rows, bad = split_call_records(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
     assert [r["UnitID"] for r in rows.collect()] == ['E"2,7'] and {r["line_no"] for r in bad.collect()} == {2, 3}
+
+
+def test_subtotals_keep_apart_only_calls_of_several_groups(spark):
+    pick = random.Random(7)
+    dates = ["01/05/2018", "03/01/2018", "01/05/2019", "bad", None]
+    single = [(number, pick.choice(["Alarms", None]), pick.choice(dates), pick.choice(["B01", "B02"]), 1.0) for number in range(30)]
+    rows = single * 2 + [
+        (pick.choice([None, *range(25, 40)]), pick.choice(["Alarms", "Other", "", None]), pick.choice(dates), pick.choice(["B01", "b01", None]),
+         pick.choice([None, float("nan"), 0.5, 2.0])) for _ in range(120)]
+    expected = {}
+    for number, kind, date, battalion, delay in rows:
+        year = int(date[-4:]) if date and date != "bad" else None
+        for totals in itertools.product((False, True), repeat=3):
+            key = (*(None if total else value for total, value in zip(totals, (year, battalion, kind), strict=True)), *totals)
+            count, calls, delays = expected.setdefault(key, ([], set(), []))
+            count.append(1)
+            calls |= {number} - {None}
+            delays += [delay] if delay is not None and not math.isnan(delay) else []
+    found = histories.subtotals(calls_from(spark, rows, ["CallNumber", "CallType", "CallDate", "Battalion", "Delay"]))
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in found.collect()} == {
+        key: (len(count), len(calls), sum(delays) / len(delays) if delays else None) for key, (count, calls, delays) in expected.items()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "spark_grouping_id" in plan and not re.search(r"spark_grouping_id#\w+, CallNumber", plan)
