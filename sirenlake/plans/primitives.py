@@ -149,10 +149,10 @@ def filter_call_type_not_null(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def drop_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct full row once."""
-    return _drop_duplicate_rows(_calls(spark, tables_dir)).select(
+    return _drop_duplicate_rows(_calls(spark, tables_dir), [
         "CallNumber", "UnitID", "CallType", "CallDate", "CallFinalDisposition",
         "City", "Neighborhood", "RowID", "Delay",
-    )
+    ])
 
 
 def calls_sorted_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

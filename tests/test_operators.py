@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from sirenlake.operators.approx import (
 )
 from sirenlake.operators.correlation import least_squares
 from sirenlake.operators.ranking import dense_rank_in_group, dense_rank_top_n, with_global_position
-from sirenlake.operators.rows import duplicate_key_report, units_per_call
+from sirenlake.operators.rows import drop_duplicate_rows, duplicate_key_report, units_per_call
 from sirenlake.session import read_table
 
 
@@ -138,6 +139,20 @@ def test_duplicate_and_unit_reports(spark):
     assert dist == {2: 1, 1: 2}
 
 
+def test_rows_are_compared_whole_when_few_columns_are_asked_for(spark):
+    nan = float("nan")
+    rows = [("r1", 1.0, "x", None, 0.0), ("r1", 1.0, "x", None, -0.0), ("r1", 1.0, None, "x", 0.0), ("r1", 1.0, "X", None, 0.0),
+            ("r2", nan, "", None, nan), ("r2", nan, "", None, nan), ("r2", nan, None, None, nan), (None, None, None, None, None), (None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "RowID string, Delay float, a string, b string, c double")
+    found = drop_duplicate_rows(df, ["Delay", "RowID"])
+    assert found.columns == ["Delay", "RowID"]
+    assert sorted(str(r["RowID"]) for r in found.collect()) == ["None", "r1", "r1", "r1", "r2", "r2"]
+    assert drop_duplicate_rows(df).count() == 6
+    # Of the other columns only the fingerprint is shuffled.
+    dealt = re.search(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())[1]
+    assert [name.split("#")[0] for name in dealt.split(", ")] == ["Delay", "RowID", "_sl_rest"]
+
+
 def test_join_bounded_broadcasts_only_small_sides(spark):
     from sirenlake.operators.joins import join_bounded
 
